@@ -45,18 +45,19 @@ def split_fields(line: str) -> str:
 def field_value(field: str) -> str:
     """The field trimmed of spaces, or null if it is empty or says NA, N/A or null."""
     trimmed = f"trim({field})"
-    return f"if(length({trimmed}) <= 4 AND {matches(trimmed, MISSING)}, NULL, {trimmed})"
+    return f"if(octet_length({trimmed}) <= 4 AND {matches(trimmed, MISSING)}, NULL, {trimmed})"
 
 
 def fits_type(value: str, data_type: str) -> str:
     """True if the text spells a value of ``data_type`` plainly and within the type's range."""
-    in_range = f"try_cast({value} AS {data_type}) IS NOT NULL"
+    whole = f"{matches(value, WHOLE_NUMBER)} AND try_cast({value} AS bigint)"
     tests = {
-        "int": f"({matches(value, WHOLE_NUMBER)} AND {in_range})",
-        "bigint": f"({matches(value, WHOLE_NUMBER)} AND {in_range})",
+        # A failing cast is slow, and ids beyond 32 bits are common, so the range is compared.
+        "int": f"coalesce({whole} BETWEEN {-(2**31)} AND {2**31 - 1}, false)",
+        "bigint": f"({whole} IS NOT NULL)",
         "double": matches(value, DECIMAL_NUMBER),
         "boolean": matches(value, BOOLEAN),
-        "date": f"({matches(value, ISO_DATE)} AND {in_range})",
+        "date": f"({matches(value, ISO_DATE)} AND try_cast({value} AS date) IS NOT NULL)",
         "string": "true",
     }
     if data_type not in tests:

@@ -1,4 +1,4 @@
-"""Shares, and tests for missing or unusable numbers."""
+"""Shares, weighted moments, and tests for missing or unusable numbers."""
 
 from collections.abc import Iterable
 
@@ -12,6 +12,22 @@ def percentage(part: str, total: str) -> str:
     return f"try_divide({part}, {total}) * 100"
 
 
+def weighted_mean(value: str, weight: str) -> str:
+    """The aggregate mean of rows that each stand for ``weight`` observations."""
+    return f"try_divide(sum({weight} * {value}), sum({weight}))"
+
+
+def weighted_covariance(a: str, b: str, weight: str) -> str:
+    """The aggregate population covariance of weighted rows; of ``a`` with itself, its variance.
+
+    Spark has no weighted form. This one is put together from its stable unweighted covariance,
+    because the textbook mean of products less product of means loses digits far from zero.
+    """
+    spread = f"covar_pop({weight} * {a}, {b})"
+    lean = f"{weighted_mean(a, weight)} * covar_pop({weight}, {b})"
+    return f"try_divide(count({weight}) * ({spread} - {lean}), sum({weight}))"
+
+
 def is_finite(value: str) -> str:
     """True for a number that is neither NaN nor infinite; null for null."""
     return f"abs(double({value})) < double('inf')"

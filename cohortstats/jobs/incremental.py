@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.operators.distribution import Summary, summarize
-from cohortstats.operators.frames import project
-from cohortstats.operators.frequencies import value_frequencies
+from cohortstats.operators.frames import aggregate, project
 from cohortstats.operators.statistics import statistic_columns
 from cohortstats.sources.filesystem import Location, child
+from cohortstats.sources.parquet_files import replace_parquet
 
 APPLIED = "_APPLIED"
 
@@ -16,10 +16,10 @@ APPLIED = "_APPLIED"
 class IncrementalStats:
     """The seven statistics of one measure per group, over all batches applied so far.
 
-    Exact medians and modes need the frequency of every value, so that is what a batch leaves
-    behind, in ``counts/<batch>``. Earlier counts are never rewritten. A batch counts as applied
-    once ``report/<batch>`` is written and marked; what a stopped refresh left is ignored until
-    that batch is offered again. There must be one writer at a time.
+    Exact medians and modes need the frequency of every value, so that is what is kept. It is
+    written to two folders in turn, so a refresh never overwrites the counts that it starts from.
+    A batch counts as applied once ``report/<batch>`` is written and marked; what a stopped refresh
+    left is ignored. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], measure: str):
@@ -38,21 +38,27 @@ class IncrementalStats:
         applied = self.applied_batches()
         if batch_no in applied:
             return False
-        counts = value_frequencies(batch, self._keys, self._measure, "frequency")
-        counts.write.parquet(self._path("counts", batch_no), mode="overwrite")
-        folders = [self._path("counts", number) for number in [*applied, batch_no]]
-        so_far = self._spark.read.schema(counts.schema).parquet(*folders)
-        stats = summarize(so_far, self._keys, Summary(self._measure, mode=True, weight="frequency"))
+        by_value = [*self._keys, self._measure]
+        rows = project(batch, by_value, _count="1L")
+        if applied:
+            earlier = self._spark.read.schema(rows.schema).parquet(self._counts(len(applied)))
+            rows = earlier.unionByName(rows)
+        counts = aggregate(rows, by_value, _count="sum(_count)")
+        so_far = replace_parquet(counts, self._counts(len(applied) + 1))
+        stats = summarize(so_far, self._keys, Summary(self._measure, mode=True, frequency="_count"))
         report = project(stats, [*self._keys, "row_count"], **statistic_columns(self._measure))
-        report.write.parquet(self._path("report", batch_no), mode="overwrite")
-        Location(self._spark, child(self._path("report", batch_no), APPLIED)).write_text("")
+        report.write.parquet(self._report(batch_no), mode="overwrite")
+        Location(self._spark, child(self._report(batch_no), APPLIED)).write_text("")
         return True
 
     def report(self, batch_no: int) -> DataFrame:
         """The report as it stood after this batch was applied."""
         if batch_no not in self.applied_batches():
             raise FileNotFoundError(f"batch {batch_no} has not been applied to {self._folder}")
-        return self._spark.read.parquet(self._path("report", batch_no))
+        return self._spark.read.parquet(self._report(batch_no))
 
-    def _path(self, part: str, batch_no: int) -> str:
-        return child(self._folder, part, str(batch_no))
+    def _counts(self, batch_count: int) -> str:
+        return child(self._folder, "counts", "odd" if batch_count % 2 else "even")
+
+    def _report(self, batch_no: int) -> str:
+        return child(self._folder, "report", str(batch_no))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from cohortstats.conventions import VALID_RANGES
 from cohortstats.operators.duplicates import latest_entries
-from cohortstats.operators.thresholds import with_failed_columns
+from cohortstats.operators.thresholds import split_by_validity
 from cohortstats.operators.uploads import read_into_schema
+from cohortstats.session import concurrently
 from cohortstats.sources.filesystem import child
 from cohortstats.sources.parquet_files import replace_parquet
 from cohortstats.sources.workspace import stored
@@ -40,12 +41,7 @@ def ingest_uploads(lines: DataFrame, output: str) -> Screened:
 
 def validate_records(records: DataFrame, output: str) -> Screened:
     """Store the rows within the valid ranges, and quarantine the rest with the columns at fault."""
-    checked = with_failed_columns(records, VALID_RANGES)
-    return _store(
-        checked.where("failed_columns = ''").drop("failed_columns"),
-        checked.where("failed_columns != ''"),
-        output,
-    )
+    return _store(*split_by_validity(records, VALID_RANGES), output)
 
 
 def deduplicate_records(records: DataFrame, output: str) -> DataFrame:
@@ -55,7 +51,9 @@ def deduplicate_records(records: DataFrame, output: str) -> DataFrame:
 
 
 def _store(accepted: DataFrame, quarantine: DataFrame, output: str) -> Screened:
-    return Screened(
-        replace_parquet(accepted, child(output, "accepted")),
-        replace_parquet(quarantine, child(output, "quarantine")),
-    )
+    tables = {"accepted": accepted, "quarantine": quarantine}
+
+    def write(name: str) -> DataFrame:
+        return replace_parquet(tables[name], child(output, name))
+
+    return Screened(*concurrently(accepted.sparkSession, write, tables))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortstats.session import concurrently
 from cohortstats.sources.filesystem import Location, child
 from cohortstats.sources.json_files import replace_json
 
@@ -16,21 +17,23 @@ def write_outputs(
     spark: SparkSession,
     output: str,
     tables: Mapping[str, DataFrame],
-    on_written: Callable[[str], None] | None = None,
+    before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace one folder per table below ``output``, and return the folders as tables.
 
     The status is set to running before the first folder changes, and to complete after the last.
     So a stopped run never looks finished, and the next run simply replaces every folder.
-    ``on_written`` is told the name of each folder as soon as it is written.
+    ``before_write`` is told the name of each folder that is about to be replaced.
     """
+
+    def write(name: str) -> DataFrame:
+        if before_write:
+            before_write(name)
+        return replace_json(tables[name], child(output, name))
+
     status = Location(spark, child(output, STATUS_FILE))
     status.write_text(json.dumps({"state": RUNNING}))
-    written = {}
-    for name, table in tables.items():
-        written[name] = replace_json(table, child(output, name))
-        if on_written:
-            on_written(name)
+    written = dict(zip(tables, concurrently(spark, write, tables)))
     status.write_text(json.dumps({"state": COMPLETE, "folders": list(tables)}))
     return written
 

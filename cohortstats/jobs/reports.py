@@ -12,6 +12,7 @@ from cohortstats.operators.mean_split import mean_split
 from cohortstats.operators.rates import target_rate
 from cohortstats.operators.statistics import group_stats
 from cohortstats.operators.thresholds import Threshold, threshold_filter
+from cohortstats.session import concurrently
 from cohortstats.sources.csv_files import read_student_csv
 from cohortstats.sources.workspace import reusable, stored
 
@@ -28,7 +29,7 @@ def student_report(
     thresholds: Sequence[Threshold] = (),
     groups: Sequence[str] = (),
     schema: str | None = None,
-    on_written: Callable[[str], None] | None = None,
+    before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the folders ``threshold``, ``group`` and ``GPA_by_GoOut``.
 
@@ -39,7 +40,7 @@ def student_report(
     def tables(dataset: DataFrame) -> dict[str, DataFrame]:
         return report_tables(dataset, thresholds, groups)
 
-    return _run(spark, dataset_file, output, tables, schema, on_written)
+    return _run(spark, dataset_file, output, tables, schema, before_write)
 
 
 def split_median_report(
@@ -86,8 +87,11 @@ def _split_median_tables(dataset: DataFrame) -> dict[str, DataFrame]:
 
 def _age_tables(dataset: DataFrame) -> dict[str, DataFrame]:
     columns = _parsed_once(dataset, [AGE, GO_OUT, GPA])
-    split = stored(mean_split(columns, AGE, GPA))
-    by_goout = stored(aggregate(columns, [GO_OUT], _avg=f"avg({GPA})", **PERFECT_GPA.formulas))
+    totals = [
+        mean_split(columns, AGE, GPA),
+        aggregate(columns, [GO_OUT], _avg=f"avg({GPA})", **PERFECT_GPA.formulas),
+    ]
+    split, by_goout = concurrently(dataset.sparkSession, stored, totals)
     return {
         "average_age": project(split, [], **{f"avg({AGE})": "split_mean"}),
         "average_gpa": project(
@@ -118,11 +122,11 @@ def _run(
     output: str,
     tables: Callable[[DataFrame], dict[str, DataFrame]],
     schema: str | None,
-    on_written: Callable[[str], None] | None = None,
+    before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     started = time.monotonic()
     dataset = read_student_csv(spark, dataset_file, schema)
     dataset.printSchema()
-    written = write_outputs(spark, output, tables(dataset), on_written)
+    written = write_outputs(spark, output, tables(dataset), before_write)
     print(f"Wrote {', '.join(written)} to {output} in {time.monotonic() - started:.2f} s")
     return written

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortstats.functions.sql import array_of, literal, quoted, quoted_all
-from cohortstats.operators.frames import aggregate, find_field, literal_table
+from cohortstats.operators.frames import aggregate, find_field, literal_table, project
 
 # Directions in which the standardised features vary less than this count as redundant.
 RANK_TOLERANCE = 1e-12
@@ -26,19 +26,21 @@ class LinearFit:
 
 
 def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
-    """Ordinary least squares from one pass for the means and covariances of finite values.
+    """Least squares on finite values: one pass for the means, one for the covariances.
 
     Constant and redundant features are allowed; one of the equally good fits is returned.
     """
     columns = [f"double({name})" for name in quoted_all([*features, label])]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    means = aggregate(df, [], means=array_of(f"avg({column})" for column in columns)).scalar()
+    offsets = {f"_{i}": f"{column} - _means[{i}]" for i, column in enumerate(columns)}
     (sums,) = aggregate(
-        df,
+        project(df.withColumn("_means", means), ["_means"], **offsets),
         [],
         row_count="count(*)",
-        means=array_of(f"avg({column})" for column in columns),
-        varies=array_of(f"min({column}) < max({column})" for column in columns),
-        covariances=array_of(f"covar_pop({columns[i]}, {columns[j]})" for i, j in pairs),
+        means=array_of(f"first(_means[{i}])" for i in range(len(columns))),
+        varies=array_of(f"min({offset}) < max({offset})" for offset in offsets),
+        covariances=array_of(f"sum(_{i} * _{j}) / count(*)" for i, j in pairs),
     ).collect()
     if not sums.row_count:
         return LinearFit(0.0, dict.fromkeys(features, 0.0), 0, None)

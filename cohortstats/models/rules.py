@@ -97,7 +97,7 @@ def _range_rules(cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """The extremes of the values that are not wild. Rare codes at either end are wild too."""
     numbers = cells.where(f"{_is_one_of(fields)} AND {is_finite('number')}")
     tail = 100 * USUAL_SHARE
-    summary = Summary("number", (tail, 5, 25, 75, 95, 100 - tail), weight="row_count")
+    summary = Summary("number", (tail, 5, 25, 75, 95, 100 - tail), frequency="row_count")
     rare_low, low, q1, q3, high, rare_high = (f"percentiles[{i}]" for i in range(6))
     is_code = _is_one_of([field for field in fields if isinstance(field.dataType, IntegralType)])
     fence = f"{FENCE_WIDTH} * ({q3} - {q1})"

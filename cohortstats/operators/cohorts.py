@@ -23,7 +23,7 @@ def funnel(
     """
     stages = []
     for index, rule in enumerate(thresholds):
-        entered, met = meets_all(df, thresholds[:index]), f"({rule.condition(df)})"
+        entered, met = meets_all(df, thresholds[:index]), rule.condition(df)
         stages.append(
             record(
                 rule_no=literal(index + 1),
@@ -131,7 +131,8 @@ def sensitivity_grid(
     summary = Summary(measure, target=target)
     stats = summarize_overlapping(rows, list(reach), into_cohorts, list(axes), summary)
     full_reach = {met: literal(len(ladder)) for met, ladder in zip(reach, ladders.values())}
-    every_cohort = into_cohorts(project(df.sparkSession.range(1, numPartitions=1), [], **full_reach))
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    every_cohort = into_cohorts(project(one_row, [], **full_reach))
     return aggregate(
         stats.unionByName(every_cohort, allowMissingColumns=True),
         list(axes),

@@ -58,21 +58,21 @@ def correction_impact(
 ) -> DataFrame:
     """Figures before and after the corrections, for each group that holds a corrected record.
 
-    ``records`` has one row per id. Gives ``count``, ``target`` (rows with the target value),
-    ``avg`` and the exact ``median``, each as ``_before`` and ``_after``.
+    Copies of a record count once. Gives ``count``, ``target`` (records with the target value),
+    ``avg`` and the exact ``median``, each as ``_before`` and ``_after``. The groups are narrowed
+    down first, so the cost of the statistics follows the reach of the corrections.
     """
     values = [*keys, measure]
     winners = reusable(winning_corrections(corrections, values))
-    before = records.join(project(winners, [RECORD_ID], _named="true"), RECORD_ID, "left")
-    versions = reusable(
-        project(before, values, _old="true", _new="_named IS NULL").unionByName(
-            project(winners.where(IS_CURRENT), values, _old="false", _new="true")
-        )
-    )
-    affected = reusable(project(versions.where("_old != _new"), keys).distinct())
+    named_ids = project(winners, [RECORD_ID], _named="true")
+    arrivals = project(winners.where(IS_CURRENT), values, _old="false", _new="true")
+    departures = attach(project(records, [RECORD_ID, *keys]), named_ids, [RECORD_ID], "left_semi")
+    affected = reusable(project(union_all([departures, arrivals]), keys).distinct())
+    members = attach(project(records, [RECORD_ID, *values]), affected, keys, "left_semi").distinct()
+    before = members.join(named_ids, RECORD_ID, "left")
+    versions = project(before, values, _old="true", _new="_named IS NULL").unionByName(arrivals)
     states = derive(
-        reusable(attach(versions, affected, keys, "left_semi")),
-        _after="explode(if(_old AND _new, array(false, true), array(_new)))",
+        reusable(versions), _after="explode(if(_old AND _new, array(false, true), array(_new)))"
     )
     stats = summarize(states, [*keys, "_after"], Summary(measure, target=target))
     figures = {

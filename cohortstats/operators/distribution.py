@@ -7,6 +7,9 @@ In an ordinary group each distinct value is a run. A hot group is cut into value
 One pass summarises each slice, which shows the few slices that hold a wanted rank, and a second
 pass fetches the distinct values of those slices alone. So a hot group is never sorted or
 gathered in one task, and the results are still exact.
+
+A run covers ``_rows`` rows with values from ``_low`` to ``_high``, their ``_mean`` and
+``_variance``. ``_hits`` of them equal the target, and each value occurs ``_repeats`` times.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import ALL_ROWS, ROWS_SO_FAR, array_of, literal, over, quoted
-from cohortstats.operators.frames import aggregate, derive, join_groups, numeric_field, project
+from cohortstats.operators.frames import (
+    aggregate,
+    derive,
+    join_groups,
+    numeric_field,
+    project,
+    union_all,
+)
 from cohortstats.operators.skew import Slices, find_hot_groups
 from cohortstats.sources.workspace import stored
 
-# A run covers _rows rows with values from _low to _high, _hits of which equal the target.
-# Each of its distinct values occurs _repeats times.
-RUN_COLUMNS = ("_low", "_high", "_rows", "_repeats", "_hits", "_mean", "_variance")
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -34,7 +40,7 @@ class Summary:
     distinct values of a hot group.
     ``null_mode``: let null compete for the mode; it loses ties.
     ``target``: also count the rows with exactly this value.
-    ``weight``: a column that says how many rows each input row stands for.
+    ``frequency``: if the input already has one row per group and value, its column of counts.
     """
 
     measure: str
@@ -42,7 +48,7 @@ class Summary:
     mode: bool = False
     null_mode: bool = False
     target: float | None = None
-    weight: str | None = None
+    frequency: str | None = None
 
     def __post_init__(self):
         if not self.percents or not all(0 <= percent <= 100 for percent in self.percents):
@@ -58,11 +64,12 @@ def summarize(df: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame
     """
     rows = _weighted_values(df, keys, summary)
     hot = find_hot_groups(rows, keys, sliced_by="_value")
-    if not hot:
-        return _statistics(_value_runs(rows, keys, summary), keys, summary)
-    hot_rows, other_rows = hot.split(rows)
-    hot_runs = _condensed_runs(hot_rows, keys, hot.slices, summary)
-    return _statistics(hot_runs.unionByName(_value_runs(other_rows, keys, summary)), keys, summary)
+    parts = []
+    if hot:
+        parts.append(_condensed_runs(rows.where(hot.condition), keys, hot.slices, summary))
+    if keys or not hot:
+        parts.append(_value_runs(hot.gather_others(rows), keys, summary))
+    return union_all([_statistics(runs, keys, summary) for runs in parts])
 
 
 def summarize_overlapping(
@@ -98,13 +105,13 @@ def summarize_overlapping(
 
 def _weighted_values(df: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
     measure = numeric_field(df, summary.measure).name
-    weight = f"bigint({quoted(summary.weight)})" if summary.weight else "1L"
-    rows = project(df, keys, _value=quoted(measure), _rows=weight)
-    return rows.where("_rows > 0") if summary.weight else rows
+    count = f"bigint({quoted(summary.frequency)})" if summary.frequency else "1L"
+    return project(df, keys, _value=quoted(measure), _rows=count).where("_rows > 0")
 
 
-def _tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return aggregate(rows, [*keys, "_value"], _rows="sum(_rows)")
+def _tally(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    """One row per group and value."""
+    return rows if summary.frequency else aggregate(rows, [*keys, "_value"], _rows="sum(_rows)")
 
 
 def _hits(summary: Summary) -> str:
@@ -114,7 +121,7 @@ def _hits(summary: Summary) -> str:
 def _value_runs(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
     """One run per distinct value."""
     return project(
-        _tally(rows, keys),
+        _tally(rows, keys, summary),
         [*keys, "_rows"],
         _low="_value",
         _high="_value",
@@ -144,14 +151,13 @@ def _condensed_runs(
 ) -> DataFrame:
     """The runs of hot groups: single values where a wanted rank falls, whole slices elsewhere."""
     group_slice = [*keys, "_slice"]
-    counted = _tally(rows, keys) if summary.mode else rows
+    counted = _tally(rows, keys, summary) if summary.mode else rows
     coarse = stored(_slice_runs(slices.assign(counted, "_value"), keys, summary))
     # At most two slices per percent for each of a bounded number of hot groups.
     wanted = F.broadcast(_slices_with_ranks(coarse, keys, summary))
     opened = join_groups(slices.assign(rows, "_value"), wanted, group_slice, "left_semi")
     closed = join_groups(coarse, wanted, group_slice, "left_anti")
-    runs = closed.unionByName(_value_runs(opened, group_slice, summary))
-    return project(runs, [*keys, *RUN_COLUMNS])
+    return closed.unionByName(_value_runs(opened, group_slice, summary))
 
 
 def _place(count: str, percent: float) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cohortstats.functions.sql import all_present, over, quoted, quoted_all
 from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.ranking import top_row
+from cohortstats.operators.skew import within_groups
 
 COPIES_PER_CHUNK = 100_000
 
@@ -35,19 +36,20 @@ def conflicting_entries(
     of different ``<measure>_variants`` (null is one) and the measure's extremes.
     """
     value = quoted(measure)
-    entries = aggregate(df.where(all_present(keys)), [*keys, measure, identity], _rows="count(*)")
-    conflicts = aggregate(
-        aggregate(entries, [*keys, measure], _records="count(*)", _rows="sum(_rows)"),
-        keys,
-        record_count="sum(_records)",
-        row_count="sum(_rows)",
-        **{
-            f"{measure}_variants": "count(*)",
-            f"min_{measure}": f"min({value})",
-            f"max_{measure}": f"max({value})",
-        },
-    )
-    return conflicts.where("record_count > 1")
+    figures = {
+        "record_count": "sum(_records)",
+        "row_count": "sum(_rows)",
+        f"{measure}_variants": "count(*)",
+        f"min_{measure}": f"min({value})",
+        f"max_{measure}": f"max({value})",
+    }
+
+    def count_entries(rows: DataFrame) -> DataFrame:
+        entries = aggregate(rows, [*keys, measure, identity], _rows="count(*)")
+        variants = aggregate(entries, [*keys, measure], _records="count(*)", _rows="sum(_rows)")
+        return aggregate(variants, keys, **figures)
+
+    return within_groups(df.where(all_present(keys)), keys, count_entries).where("record_count > 1")
 
 
 def latest_entries(df: DataFrame, keys: Sequence[str], identity: str, time: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """How a measure relates to other columns: rates by level, effect sizes and correlations."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.numbers import is_finite
+from cohortstats.functions.numbers import is_finite, weighted_covariance
 from cohortstats.functions.sql import array_of, literal, literals, quoted, quoted_all, record
-from cohortstats.operators.frames import aggregate, derive, named, project
+from cohortstats.operators.frames import aggregate, derive, named, project, union_all
 from cohortstats.operators.rates import Target, target_rate
+from cohortstats.operators.skew import attach
+from cohortstats.sources.workspace import stored
+
+MAX_CORRELATED_COLUMNS = 63
 
 
 def by_factor_level(df: DataFrame, factors: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregate by each factor in turn, in one scan: ``factor_name`` and ``factor_level`` as text."""
+    """Aggregate by each factor in turn, in one scan, keyed by its name and its level as text."""
     # Copies serve as keys, so that an aggregate can still read a column that is also a factor.
     copies = {f"_factor_{i}": quoted(factor) for i, factor in enumerate(factors)}
     names = " ".join(f"WHEN grouping({c}) = 0 THEN {literal(f)}" for c, f in zip(copies, factors))
@@ -55,7 +59,7 @@ def factor_effects(df: DataFrame, factors: Sequence[str], target: Target) -> Dat
         row_count="coalesce(sum(size), 0)",
         level_count="count(size)",
         within_variance="sum(if(low = high, 0, size * variance)) / sum(size)",
-        between_variance="sum(size * mean * mean) / sum(size) - pow(sum(size * mean) / sum(size), 2)",
+        between_variance=weighted_covariance("mean", "mean", "size"),
         varies="min(low) < max(high)",
         rate="sum(hits) / sum(size)",
         hit_squares="sum(hits * hits / size) - sum(hits) * sum(hits) / sum(size)",
@@ -70,34 +74,65 @@ def factor_effects(df: DataFrame, factors: Sequence[str], target: Target) -> Dat
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Population covariance and Pearson correlation of every two columns, in one scan.
+    """Population covariance and Pearson correlation of every two columns.
 
-    Each pair of columns uses the rows where both are finite. The correlation is null where
-    either is constant.
+    Each two columns use the rows where both are finite. The correlation is null where either is
+    constant. Rows are summed once per pattern of gaps, and only those sums are copied to the
+    pairs of columns that they count for.
     """
-    finite = {
-        f"_{i}": f"if({is_finite(quoted(column))}, double({quoted(column)}), NULL)"
-        for i, column in enumerate(columns)
-    }
-    couples = array_of(
-        record(pair=literal(number), a=a, b=b)
-        for number, (a, b) in enumerate(combinations(finite, 2))
+    if not 2 <= len(columns) <= MAX_CORRELATED_COLUMNS:
+        raise ValueError(f"give 2 to {MAX_CORRELATED_COLUMNS} columns")
+    pairs = list(combinations(range(len(columns)), 2))
+    shares = array_of(
+        record(pair=literal(number), a=f"_columns[{i}]", b=f"_columns[{j}]", **_products(i, j))
+        for number, (i, j) in enumerate(pairs)
     )
-    values = project(df, [], **finite).selectExpr(f"inline({couples})").dropna()
-    firsts, seconds = zip(*combinations(columns, 2))
-    every_pair = df.sparkSession.range(len(firsts), numPartitions=1).selectExpr("int(id) AS pair")
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    moments = aggregate(
-        values.unionByName(every_pair, allowMissingColumns=True),
-        ["pair"],
-        pair_count="count(a)",
-        covariance="covar_pop(a, b)",
-        correlation=f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL)",
+    parts = _moments_by_gap_pattern(df, columns).selectExpr("_rows", f"inline({shares})")
+    usable = parts.where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
+    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
+
+    def covariance(x: str, y: str) -> str:
+        """The covariance within the patterns plus that between their means."""
+        between = weighted_covariance(f"{x}.mean", f"{y}.mean", "_rows")
+        return f"(sum({x}{y}) / sum(_rows) + {between})"
+
+    spread = f"sqrt({covariance('a', 'a')}) * sqrt({covariance('b', 'b')})"
+    both_vary = "min(a.low) < max(a.high) AND min(b.low) < max(b.high)"
+    figures = {
+        "pair_count": "coalesce(sum(_rows), 0)",
+        "covariance": covariance("a", "b"),
+        "correlation": f"if({both_vary}, try_divide({covariance('a', 'b')}, {spread}), NULL)",
+    }
+    return aggregate(union_all([usable, every_pair]), ["pair"], **figures).selectExpr(
+        f"array({literals(columns[i] for i, _ in pairs)})[pair] AS column_a",
+        f"array({literals(columns[j] for _, j in pairs)})[pair] AS column_b",
+        *figures,
     )
-    return moments.selectExpr(
-        f"array({literals(firsts)})[pair] AS column_a",
-        f"array({literals(seconds)})[pair] AS column_b",
-        "pair_count",
-        "covariance",
-        "correlation",
+
+
+def _products(i: int, j: int) -> dict[str, str]:
+    return {"aa": f"_product_{i}_{i}", "ab": f"_product_{i}_{j}", "bb": f"_product_{j}_{j}"}
+
+
+def _moments_by_gap_pattern(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per set of finite columns: rows, means, extremes, and sums of products about the means."""
+    indices = range(len(columns))
+    finite = {
+        f"_{i}": f"if({is_finite(name)}, double({name}), NULL)"
+        for i, name in enumerate(quoted_all(columns))
+    }
+    pattern = " + ".join(f"if(_{i} IS NULL, {1 << i}L, 0L)" for i in indices)
+    rows = derive(project(df, [], **finite), _pattern=pattern)
+    figures = [record(mean=f"avg(_{i})", low=f"min(_{i})", high=f"max(_{i})") for i in indices]
+    patterns = stored(aggregate(rows, ["_pattern"], _rows="count(*)", _columns=array_of(figures)))
+    means = project(patterns, ["_pattern"], **{f"_mean{i}": f"_columns[{i}].mean" for i in indices})
+    centred = project(
+        attach(rows, means, ["_pattern"], "inner"),
+        ["_pattern"],
+        **{f"_{i}": f"coalesce(_{i} - _mean{i}, 0D)" for i in indices},
     )
+    products = {
+        f"_product_{i}_{j}": f"sum(_{i} * _{j})"
+        for i, j in combinations_with_replacement(indices, 2)
+    }
+    return patterns.join(aggregate(centred, ["_pattern"], **products), "_pattern")

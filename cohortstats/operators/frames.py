@@ -31,7 +31,9 @@ def derive(df: DataFrame, /, **formulas: str) -> DataFrame:
     return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
-def stack_numbers(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+def stack_numbers(
+    df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
     """One row per input row and column: its ``name``, and its ``_value`` with NaN as null."""
     values = {f"_{i}": f"nanvl(double({quoted(column)}), NULL)" for i, column in enumerate(columns)}
     labelled = named(**{column: quoted(slot) for column, slot in zip(columns, values)})

@@ -41,7 +41,8 @@ def group_mode(
     value = quoted(column)
     support = "_count" if count_nulls else f"if({value} IS NULL, 0L, _count)"
     best = f"min(struct(-{support}, {value} IS NULL, {value} AS value)).value"
-    return aggregate(value_frequencies(df, keys, column, "_count"), keys, **{f"mode_{column}": best})
+    counts = value_frequencies(df, keys, column, "_count")
+    return aggregate(counts, keys, **{f"mode_{column}": best})
 
 
 def rows_at_maximum(df: DataFrame, hot: HotGroups, column: str) -> DataFrame:

@@ -4,16 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 
-from cohortstats.functions.numbers import is_finite
+from cohortstats.functions.numbers import is_finite, weighted_covariance, weighted_mean
 from cohortstats.functions.sql import literal, quoted
 from cohortstats.operators.frames import aggregate, derive, named, project, union_all
 from cohortstats.operators.skew import attach, find_hot_groups
 from cohortstats.operators.statistics import group_median
-from cohortstats.sources.workspace import reusable, stored
+from cohortstats.sources.workspace import is_small, reusable, stored
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
 
+# Clipping seldom reaches values this close to the mean. The choice affects only its speed.
+CORE_SIGMAS = 2
+
 
 def median_outliers(
     df: DataFrame, keys: Sequence[str], measure: str, sigmas: float = 3.0
@@ -41,38 +44,72 @@ def sigma_clipped_stats(
     One row per group with a finite value: ``value_count`` at the start, ``kept_count``,
     ``round_count`` (the passes that dropped something) and the moments of what is kept.
 
-    Each pass stores one row per unsettled group. A group's extremes show at once whether another
-    pass would drop anything, and settled groups take no further part.
+    Each pass stores one row per unsettled group, whose extremes show whether another pass would
+    drop anything. Later passes do not read all values again: the core of each group is summed up
+    into one row and only its tails are kept, until a bound reaches into that core.
     """
-    values = project(df, keys, _value=f"double({quoted(measure)})").where(is_finite("_value"))
+    value = f"double({quoted(measure)})"
+    single = {"_value": value, "_low": value, "_high": value, "_rows": "1L", "_variance": "0D"}
+    values = project(df.where(is_finite(value)), keys, **single)
     hot = find_hot_groups(values, keys)
     reach = f"{literal(sigmas)} * _std + {literal(margin)}"
     unsettled = f"greatest(_max - _mean, _mean - _min) > {reach}"
-    kept = f"_value BETWEEN _min AND _max AND abs(_value - _mean) <= {reach}"
+    core_is_cut = f"greatest(_core_max - _mean, _mean - _core_min) > {reach}"
+    kept = f"_low >= _min AND _high <= _max AND abs(_low - _mean) <= {reach}"
+    watched = named(unsettled=f"count_if({unsettled})", cut=f"count_if({core_is_cut})")
 
-    settled = []
-    remaining, first_count = values, "count(*)"
+    settled, working_set = [], None
+    moments = _pooled_moments(values, keys, value_count="count(*)")
     while True:
-        moments = aggregate(
-            remaining,
-            keys,
-            value_count=first_count,
-            kept_count="count(*)",
-            _mean="if(min(_value) = max(_value), min(_value), avg(_value))",
-            _std="if(min(_value) = max(_value), 0D, stddev_pop(_value))",
-            _min="min(_value)",
-            _max="max(_value)",
-        )
         progress = Observation()
-        state = stored(moments.observe(progress, *named(unsettled=f"count_if({unsettled})")))
+        state = stored(moments.observe(progress, *watched))
         settled.append(derive(state.where(f"NOT {unsettled}"), round_count=literal(len(settled))))
         if not progress.get.get("unsettled"):
             break
-        remaining = attach(values, state.where(unsettled), keys, "inner", hot).where(kept)
-        first_count = "max(value_count)"
+        bounds = state.where(unsettled)
+        if is_small(values):
+            working_set = values
+        elif working_set is None or progress.get["cut"]:
+            bounded = attach(values, bounds, keys, "inner", hot)
+            working_set = _core_and_tails(bounded.where(kept), keys)
+        remaining = attach(working_set, bounds, keys, "inner", hot).where(kept)
+        moments = _pooled_moments(remaining, keys, value_count="max(value_count)")
     names = {"avg": "_mean", "std": "_std", "min": "_min", "max": "_max"}
     return project(
         union_all(settled),
         [*keys, "value_count", "kept_count", "round_count"],
         **{f"{name}_{measure}": column for name, column in names.items()},
     )
+
+
+def _core_and_tails(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store one row for the values near each group's mean, and one per distinct other value."""
+    tail = f"if(abs(_value - _mean) > {CORE_SIGMAS} * _std, _value, NULL)"
+    parts = aggregate(
+        derive(values, _tail=tail),
+        [*keys, "_tail"],
+        _value="coalesce(_tail, avg(_value))",
+        _low="min(_value)",
+        _high="max(_value)",
+        _rows="count(*)",
+        _variance="var_pop(_value)",
+    )
+    return stored(parts.drop("_tail"))
+
+
+def _pooled_moments(parts: DataFrame, keys: Sequence[str], value_count: str) -> DataFrame:
+    constant = "min(_low) = max(_high)"
+    within = weighted_mean("_variance", "_rows")
+    between = weighted_covariance("_value", "_value", "_rows")
+    return aggregate(
+        parts,
+        keys,
+        value_count=value_count,
+        kept_count="sum(_rows)",
+        _mean=f"if({constant}, min(_low), {weighted_mean('_value', '_rows')})",
+        _std=f"if({constant}, 0D, sqrt({within} + greatest({between}, 0D)))",
+        _min="min(_low)",
+        _max="max(_high)",
+        _core_min="min(if(_low < _high, _low, NULL))",
+        _core_max="max(if(_low < _high, _high, NULL))",
+    )

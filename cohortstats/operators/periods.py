@@ -14,6 +14,7 @@ from cohortstats.operators.frames import (
     stack_numbers,
 )
 from cohortstats.operators.ranking import top_row, with_running_totals
+from cohortstats.operators.skew import within_groups
 from cohortstats.sources.workspace import reusable
 
 # Periods come from the calendar and do not grow with the data. A column with more values than
@@ -78,12 +79,16 @@ def consecutive_pairs(
     out, and of several entries for a period the greatest ``identity`` counts. That reduction comes
     first, so the window holds one row per period, however many rows a subject has.
     """
-    complete = project(df, [subject, period, identity, *columns])
-    complete = complete.where(all_present(complete.columns))
-    entries = top_row(complete, [subject, period], [quoted(identity)])
+    used = [subject, period, identity, *columns]
     timeline = over([subject], quoted(period))
     sides = {"_next": f"lead({quoted(period)}) {timeline}"}
     for column in columns:
         sides[f"{column}_before"] = quoted(column)
         sides[f"{column}_after"] = f"lead({quoted(column)}) {timeline}"
-    return project(entries, [subject, period], **sides).where("_next IS NOT NULL").drop("_next")
+
+    def pair_up(rows: DataFrame) -> DataFrame:
+        entries = top_row(rows, [subject, period], [quoted(identity)])
+        return project(entries, [subject, period], **sides)
+
+    pairs = within_groups(project(df, used).where(all_present(used)), [subject], pair_up)
+    return pairs.where("_next IS NOT NULL").drop("_next")

@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from cohortstats.functions.numbers import missing_count, percentage, present
 from cohortstats.functions.sql import array_of, literal, literals, quoted, quoted_all, record
-from cohortstats.operators.frames import aggregate, find_field, project
+from cohortstats.operators.frames import aggregate, find_field, project, union_all
+from cohortstats.operators.skew import within_groups
 
 _SLOT_TYPES = {"number": "double", "whole": "bigint", "moment": "timestamp_ntz", "text": "string"}
 _FITS_DOUBLE = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.BooleanType)
@@ -108,12 +109,6 @@ def column_profile(
     """
     names = columns or [column for column in df.columns if column not in keys]
     fields = [find_field(df, name) for name in names]
-    counts = cell_frequencies(df, fields, keys)
-    if not keys:
-        every_column = df.sparkSession.range(1, len(fields) + 1, numPartitions=1)
-        counts = counts.unionByName(
-            every_column.selectExpr("int(id) AS column_no"), allowMissingColumns=True
-        )
     figures = {
         "row_count": "coalesce(sum(row_count), 0)",
         "null_count": f"coalesce(sum(if({IS_MISSING}, row_count, 0)), 0)",
@@ -123,8 +118,19 @@ def column_profile(
         "min_time": "min(moment)",
         "max_time": "max(moment)",
     }
+
+    def profile_groups(rows: DataFrame) -> DataFrame:
+        return aggregate(cell_frequencies(rows, fields, keys), [*keys, "column_no"], **figures)
+
+    if keys:
+        profile = within_groups(df, keys, profile_groups)
+    else:
+        numbers = df.sparkSession.range(1, len(fields) + 1, numPartitions=1)
+        every_column = numbers.selectExpr("int(id) AS column_no")
+        counts = union_all([cell_frequencies(df, fields), every_column])
+        profile = aggregate(counts, ["column_no"], **figures)
     types = literals(field.dataType.simpleString() for field in fields)
-    return aggregate(counts, [*keys, "column_no"], **figures).selectExpr(
+    return profile.selectExpr(
         *quoted_all(keys),
         "column_no",
         f"element_at(array({literals(field.name for field in fields)}), column_no) AS column_name",

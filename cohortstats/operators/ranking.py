@@ -53,23 +53,28 @@ def number_within_groups(
     return numbered.unionByName(other_rows.withColumn(name, row_number))
 
 
-def with_running_totals(df: DataFrame, keys: Sequence[str], by: str, **weights: str) -> DataFrame:
+def with_running_totals(
+    df: DataFrame, keys: Sequence[str], by: str, source: DataFrame | None = None, **weights: str
+) -> DataFrame:
     """Add ``<name>_upto`` and ``<name>_total`` for each named, non-null weight.
 
     ``_upto`` sums the weight over the group's rows whose number ``by`` is at most this row's,
     null being lowest; ``_total`` sums it over the whole group. A hot group is summed slice by
     slice, and each slice then adds the sum of the slices below it.
+
+    If ``df`` only adds columns to a stored table, pass that as ``source``: the slices are then
+    measured there, and ``df`` is computed once.
     """
-    hot = find_hot_groups(df, keys, sliced_by=by)
+    source = df if source is None else source
+    hot = find_hot_groups(source, keys, sliced_by=by)
     order = f"double({quoted(by)})"
     if not hot:
         return derive(df, **_window_sums(weights, keys, order))
 
     group_slice = [*keys, "_slice"]
-    sliced = hot.slices.assign(df, by)
     sizes = {f"_{name}_slices": f"sum({weight})" for name, weight in weights.items()}
     offsets = derive(
-        aggregate(sliced.where(hot.condition), group_slice, **sizes),
+        aggregate(hot.slices.assign(source.where(hot.condition), by), group_slice, **sizes),
         **_window_sums({size: size for size in sizes}, keys, "_slice"),
     )
     if len(hot.shares) * hot.slices.count <= MAX_BROADCAST_SLICES:
@@ -78,7 +83,7 @@ def with_running_totals(df: DataFrame, keys: Sequence[str], by: str, **weights:
     # All rows of a one-value slice get the same totals, so they need not meet in one task.
     is_tie = f"{hot.condition} AND {hot.slices.is_tie(by)}"
     spread = derive(
-        sliced,
+        hot.slices.assign(df, by),
         _slice=f"if({hot.condition}, _slice, 0)",
         _lane=f"if({is_tie}, spark_partition_id(), -1)",
     )
@@ -100,7 +105,8 @@ def top_row(
     """
     others = [column for column in df.columns if column not in keys]
     payload = record(**{column: quoted(column) for column in others})
-    best = aggregate(df, keys, _top=f"max_by({payload}, struct({', '.join(greatest)}))", **aggregates)
+    top = f"max_by({payload}, struct({', '.join(greatest)}))"
+    best = aggregate(df, keys, _top=top, **aggregates)
     columns = [quoted(c) if c in keys else f"_top.{quoted(c)}" for c in df.columns]
     return best.selectExpr(*columns, *quoted_all(aggregates))
 

@@ -7,7 +7,7 @@ spread over tasks. It never decides a result, and every row is still processed.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
@@ -73,6 +73,7 @@ class HotGroups:
     keys: tuple[str, ...]
     shares: Mapping[int, float] = field(default_factory=dict)
     slices: Slices = Slices()
+    measured: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -98,6 +99,14 @@ class HotGroups:
         """The rows of the hot groups, and all other rows."""
         return df.where(self.condition), df.where(f"NOT {self.condition}")
 
+    def gather_others(self, df: DataFrame) -> DataFrame:
+        """The rows of the other groups; once these are known to be small, each in one partition.
+
+        Any chain of aggregates and windows within those groups then needs no further shuffle.
+        """
+        others = self.split(df)[1]
+        return others.repartition(*quoted_all(self.keys)) if self.measured and self.keys else others
+
 
 def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None = None) -> HotGroups:
     """Find the groups with more than a share of the rows, and optionally slice their values.
@@ -118,7 +127,20 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None =
     seen = Counter(key_hash for key_hash, _ in sample)
     shares = {key: n / SAMPLE_PER_SHARE for key, n in seen.items() if n >= SAMPLE_PER_SHARE}
     slices = Slices.from_sample(number for key_hash, number in sample if key_hash in shares)
-    return HotGroups(tuple(keys), shares, slices)
+    return HotGroups(tuple(keys), shares, slices, measured=True)
+
+
+def within_groups(
+    df: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of aggregates that all group by ``keys`` and perhaps by more.
+
+    Ordinary groups go through the whole chain after a single shuffle. Hot groups take a shuffle
+    per step, where Spark combines their rows first and spreads them by the finer keys.
+    """
+    hot = find_hot_groups(df, keys)
+    others = steps(hot.gather_others(df))
+    return others.unionByName(steps(df.where(hot.condition))) if hot else others
 
 
 def attach(
@@ -143,7 +165,8 @@ def attach(
         for key in keys
     }
     salted = derive(rows, _lane=f"pmod(spark_partition_id(), {hot.lane_count})")
-    copied = derive(derive(lookup, **same_types), _lane=f"explode(sequence(0, {hot.lane_count} - 1))")
+    every_lane = f"explode(sequence(0, {hot.lane_count} - 1))"
+    copied = derive(derive(lookup, **same_types), _lane=every_lane)
     return join_groups(salted, copied, [*keys, "_lane"], how).drop("_lane")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cohortstats.functions.sql import array_of, literal, literals, over, quoted, quoted_all, record
 from cohortstats.operators.distribution import Summary, summarize, summarize_overlapping
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, stack_numbers
+from cohortstats.sources.workspace import reusable
 
 # Each moment's name in results, and the Spark aggregate behind it.
 MOMENTS = {"avg": "avg", "std": "stddev_pop", "var": "var_pop", "max": "max", "min": "min"}
@@ -54,9 +55,8 @@ def group_percentiles(
     """One row per group with values and per ``pct``: ``value_count`` and ``<measure>_value``."""
     values = df.where(f"{quoted(measure)} IS NOT NULL")
     stats = summarize(values, keys, Summary(measure, percents)).where("value_count > 0")
-    listed = stats.selectExpr(*quoted_all(keys), "value_count", "posexplode(percentiles) AS (_i, _v)")
     return project(
-        listed,
+        stats.selectExpr("*", "posexplode(percentiles) AS (_i, _v)"),
         keys,
         pct=f"array({literals(percents)})[_i]",
         value_count="value_count",
@@ -65,10 +65,11 @@ def group_percentiles(
 
 
 def multi_measure_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The seven statistics per group and ``measure_name``. Each measure skips its nulls and NaN."""
+    """The seven statistics per group and ``measure_name``, from one scan. NaN counts as null."""
     by_measure = [*keys, "measure_name"]
     values = stack_numbers(df, keys, measures, "measure_name")
-    stats = summarize(values, by_measure, Summary("_value", mode=True))
+    counts = reusable(aggregate(values, [*by_measure, "_value"], _count="count(*)"))
+    stats = summarize(counts, by_measure, Summary("_value", mode=True, frequency="_count"))
     return project(stats, [*by_measure, "value_count"], **statistic_columns("value"))
 
 

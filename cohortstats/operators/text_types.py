@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.csv_fields import WHOLE_NUMBER, matches
+from cohortstats.functions.csv_fields import matches
 from cohortstats.functions.sql import literals, quoted
 from cohortstats.operators.frames import aggregate, project
 
@@ -20,24 +20,27 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     One pass finds each column's widest value. Nothing is trimmed, so a padded number is text, and
     a column without any value stays text.
     """
-    values = {
-        name: f"if({quoted(name)} IN ({literals(MISSING_WORDS)}), NULL, {quoted(name)})"
-        for name in texts.columns
-    }
-    cleaned = project(texts, [], **values)
     widths = {f"_{i}": f"max({_type_index(quoted(name))})" for i, name in enumerate(texts.columns)}
-    (widest,) = aggregate(cleaned, [], **widths).collect()
-    types = ["string" if index is None else _WIDENING_TYPES[index] for index in widest]
-    casts = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in zip(values, types)}
-    return project(cleaned, [], **casts)
+    (widest,) = aggregate(texts, [], **widths).collect()
+    casts = {}
+    for name, index in zip(texts.columns, widest):
+        kind = "string" if index is None else _WIDENING_TYPES[index]
+        casts[name] = f"if({_is_missing(quoted(name))}, NULL, try_cast({quoted(name)} AS {kind}))"
+    return project(texts, [], **casts)
+
+
+def _is_missing(text: str) -> str:
+    return f"{text} IN ({literals(MISSING_WORDS)})"
 
 
 def _type_index(text: str) -> str:
-    digits = f"length(trim(LEADING '+-0' FROM {text}))"
+    """The place of a value's type in ``_WIDENING_TYPES``, with the common cases tested first."""
     return f"""
         CASE WHEN {text} IS NULL THEN NULL
-             WHEN {matches(text, WHOLE_NUMBER)}
-             THEN CASE WHEN length({text}) <= 18 THEN 0 WHEN {digits} <= 38 THEN 1 ELSE 2 END
-             WHEN {matches(text, NUMBER)} THEN 2
-             ELSE 3 END
+             WHEN contains({text}, '.') THEN if({matches(text, NUMBER)}, 2, 3)
+             WHEN {matches(text, "[+-]?[0-9]{1,18}+")} THEN 0
+             WHEN {_is_missing(text)} THEN NULL
+             WHEN NOT {matches(text, NUMBER)} THEN 3
+             WHEN {matches(text, "[+-]?0*+[0-9]{0,38}+")} THEN 1
+             ELSE 2 END
     """

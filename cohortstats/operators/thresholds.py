@@ -6,13 +6,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FloatType, IntegralType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from cohortstats.functions.sql import all_of, literal, quoted
 from cohortstats.operators.frames import derive, numeric_field
 
 _DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-_BEYOND_BIGINT = 2**64
+_BIGINT_LIMIT = 2**63
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,18 @@ class Threshold:
     def condition(self, df: DataFrame) -> str:
         """The comparison in the column's own type, which lets it reach the file scan."""
         field = numeric_field(df, self.column)
-        if isinstance(field.dataType, IntegralType):
-            whole = math.floor(self.bound) if self.is_max else math.ceil(self.bound)
-            bound = literal(max(-_BEYOND_BIGINT, min(whole, _BEYOND_BIGINT)))
+        name, bound = quoted(field.name), literal(float(self.bound))
+        if isinstance(field.dataType, IntegralType) and abs(self.bound) < _BIGINT_LIMIT:
+            bound = literal(math.floor(self.bound) if self.is_max else math.ceil(self.bound))
         elif isinstance(field.dataType, FloatType):
-            bound = f"float({literal(float(self.bound))})"
-        else:
-            bound = literal(float(self.bound))
-        return f"{quoted(field.name)} {'<=' if self.is_max else '>='} {bound}"
+            bound = f"float({bound})"
+        if self.is_max:
+            return f"({name} <= {bound})"
+        if isinstance(field.dataType, (FloatType, DoubleType)):
+            # Parquet leaves NaN out of a block's maximum. Given the bare comparison, the scan
+            # would skip a block of low values together with the NaN in it.
+            return f"({name} >= {bound} OR isnan({name}))"
+        return f"({name} >= {bound})"
 
 
 def at_least(column: str, bound: float) -> Threshold:
@@ -86,11 +90,13 @@ class ValidRange:
     required: bool = False
 
 
-def with_failed_columns(df: DataFrame, ranges: Sequence[ValidRange]) -> DataFrame:
-    """Add ``failed_columns``: the columns out of range, joined by commas; empty if all pass."""
-    verdicts = []
+def split_by_validity(df: DataFrame, ranges: Sequence[ValidRange]) -> tuple[DataFrame, DataFrame]:
+    """The rows within all ranges, and the others with their ``failed_columns`` joined by commas."""
+    checks, culprits = [], [literal(",")]
     for valid in ranges:
-        inside = meets_all(df, [at_least(valid.column, valid.low), at_most(valid.column, valid.high)])
-        passes = f"coalesce({inside}, {not valid.required})"
-        verdicts.append(f"if({passes}, NULL, {literal(valid.column)})")
-    return derive(df, failed_columns=f"concat_ws({', '.join([literal(','), *verdicts])})")
+        bounds = [at_least(valid.column, valid.low), at_most(valid.column, valid.high)]
+        checks.append(f"coalesce({meets_all(df, bounds)}, {not valid.required})")
+        culprits.append(f"if({checks[-1]}, NULL, {literal(valid.column)})")
+    failing = df.where(f"NOT ({all_of(checks)})")
+    failed_columns = f"concat_ws({', '.join(culprits)})"
+    return df.where(all_of(checks)), derive(failing, failed_columns=failed_columns)

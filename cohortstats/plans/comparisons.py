@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.conventions import MEAN_MARGIN, MEASURES, PERFECT_GPA, VALID_ATTENDANCE, VALID_GPA
+from cohortstats.functions.sql import all_present
 from cohortstats.operators import factors, mean_split
 from cohortstats.operators.frames import aggregate, literal_table, project, stack_numbers, union_all
 from cohortstats.operators.periods import consecutive_pairs
 from cohortstats.operators.ranking import top_row, top_rows
 from cohortstats.operators.rates import target_rate
-from cohortstats.operators.skew import HotGroups
-from cohortstats.sources.tables import (
-    SURVEY_QUESTIONS,
-    load_records,
-    load_table,
-    load_unique_records,
-)
+from cohortstats.operators.skew import HotGroups, within_groups
+from cohortstats.sources.tables import SURVEY_QUESTIONS, load_records, load_table
 
 LEAGUE_SIZE = 10
 MIN_LEAGUE_RECORDS = 30
@@ -86,8 +82,12 @@ def survey_answer_mean_split(spark: SparkSession, data_dir: str) -> DataFrame:
     recency = ["submitted_at", "response_id"]
     responses = load_table(spark, data_dir, "student_surveys").where("student_id IS NOT NULL")
     responses = project(responses, ["student_id", *recency, *SURVEY_QUESTIONS])
-    graded = load_unique_records(spark, data_dir, "student_id", "gpa").where("gpa IS NOT NULL")
-    gpas = aggregate(graded, ["student_id"], gpa="avg(gpa)")
+    records = load_records(spark, data_dir).select("student_id", "record_id", "gpa")
+    gpas = within_groups(
+        records.where(all_present(["student_id", "gpa"])),
+        ["student_id"],
+        lambda rows: aggregate(rows.distinct(), ["student_id"], gpa="avg(gpa)"),
+    )
     students = top_row(responses, ["student_id"], recency).join(gpas, "student_id")
 
     answers = stack_numbers(students, ["gpa"], SURVEY_QUESTIONS, "question")

@@ -103,7 +103,7 @@ def record_gpa_standing(spark: SparkSession, data_dir: str) -> DataFrame:
         school_size="peers_total",
     )
     return project(
-        with_running_totals(reusable(ranked), ["term"], "gpa", peers="1L"),
+        with_running_totals(ranked, ["term"], "gpa", source=records, peers="1L"),
         ranked.columns,
         term_percentile=percentage("peers_upto", "peers_total"),
     )

@@ -17,6 +17,7 @@ from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.models.segments import fit_segments
 from cohortstats.models.tree import learn_cohorts
 from cohortstats.operators.frames import aggregate, derive, literal_table, project, union_all
+from cohortstats.session import concurrently
 from cohortstats.sources.filesystem import child
 from cohortstats.sources.tables import load_records, load_table, load_unique_records
 from cohortstats.sources.workspace import new_folder, stored
@@ -86,11 +87,12 @@ def student_habit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges, label sets and missing-value rates to enforce on new records and responses."""
-    suggestions = []
-    for name in ("student_records", "student_surveys"):
-        rules = suggest_rules(load_table(spark, data_dir, name), GROWING_COLUMNS)
-        suggestions.append(rules.selectExpr(f"'{name}' AS table_name", "*"))
-    return union_all(suggestions)
+
+    def suggest(table: str) -> DataFrame:
+        rules = suggest_rules(load_table(spark, data_dir, table), GROWING_COLUMNS)
+        return rules.selectExpr(f"{literal(table)} AS table_name", "*")
+
+    return union_all(concurrently(spark, suggest, ["student_records", "student_surveys"]))
 
 
 def validation_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(goout >= 3 AND attendancerate <= 0.8, false) AS in_cohort FROM student_records
+    SELECT *, coalesce(goout >= 3 AND attendancerate <= 0.8, false) AS in_cohort
+    FROM student_records
 )
 SELECT romantic, race, in_cohort, count(*) AS total_count,
        count(*) FILTER (gpa = 4) / count(*) * 100 AS perfect_gpa_percentage,

@@ -1,8 +1,30 @@
-"""The Spark session of the command-line jobs."""
+"""Starting the Spark session, and running independent actions in it side by side."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 4
+
 
 def job_session(app_name: str) -> SparkSession:
     """Return the running session or start one. Master and sizing come from spark-submit."""
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``action`` on each item, so that one job fills the cores that another leaves idle.
+
+    A failure is raised only after every action has ended, so none is left writing.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

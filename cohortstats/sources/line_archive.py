@@ -16,16 +16,18 @@ def unpack_csv_files(lines: DataFrame, folder: str) -> str:
     All archived files must share one header. Each task writes its own lines under that header,
     so nothing is shuffled and a very large archived file comes out as many files.
     """
-    headers = lines.where("line_no = 1").select("line_text").distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError("the archived files have different headers")
-    if not headers:
+    first = lines.where("line_no = 1").select("line_text").first()
+    if first is None:
         if not lines.isEmpty():
             raise ValueError("the archived files have no header line")
         return folder
     # Header rows stay as blank lines, so that an export without records still gives a file.
-    body = F.expr("if(line_no = 1, '', line_text)")
-    opening = F.when(F.expr(_FIRST_ROW_OF_TASK), headers[0].line_text + "\n").otherwise("")
+    body = (
+        F.when(F.expr("line_no != 1"), F.col("line_text"))
+        .when(F.col("line_text") == first.line_text, "")
+        .otherwise(F.raise_error("the archived files have different headers"))
+    )
+    opening = F.when(F.expr(_FIRST_ROW_OF_TASK), first.line_text + "\n").otherwise("")
     writer = lines.select(F.concat(opening, body)).write
     writer.option("maxRecordsPerFile", 0).mode("append").text(folder)
     return folder

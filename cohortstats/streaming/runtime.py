@@ -14,9 +14,11 @@ from cohortstats.sources.versions import VersionedTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # State that grows with the data is kept on disk, and only its changes are uploaded per batch.
+# Counting its rows would cost an extra lookup for each write.
 LARGE_STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

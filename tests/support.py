@@ -1,7 +1,8 @@
 """Sessions, and the comparison of results as bags of rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -37,6 +38,11 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def run_sql(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the student tables in a folder."""
     with duckdb.connect() as database:
@@ -47,6 +53,17 @@ def run_sql(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def run_all(spark: SparkSession, data_dir: str, queries: Mapping[str, Callable]) -> dict:
+    """Run queries side by side. Gives a future of each one's column names and rows."""
+
+    def run(query: Callable) -> tuple[list[str], list[tuple]]:
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows. Floats may differ in their last digits, and NaN equals NaN."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
@@ -56,13 +73,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(ours) == len(theirs), f"{len(ours)} rows, but {len(theirs)} expected"
 
 
-def _order(value) -> tuple:
+def _order(row: tuple) -> tuple:
+    """Last digits decide the order only among rows that agree in everything else."""
+    return _comparable(row, digits=7), _comparable(row, digits=20)
+
+
+def _comparable(value, digits: int) -> tuple:
     if value is None:
         return (0,)
     if isinstance(value, (tuple, list)):
-        return (1, tuple(map(_order, value)))
+        return (1, tuple(_comparable(item, digits) for item in value))
     if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, round(value, 7))
+        return (2,) if math.isnan(value) else (1, round(value, digits))
     return (1, value)
 
 
