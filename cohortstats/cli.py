@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from cohortstats.conventions import GROWING_COLUMNS, STANDARD_GROUPS
 from cohortstats.jobs import exports, intake, profile, reports
+from cohortstats.jobs.arguments import dataset_arguments, job_arguments, report_arguments
 from cohortstats.jobs.incremental import IncrementalStats
 from cohortstats.jobs.record_table import RecordTable
 from cohortstats.models.rules import enforce_rules, suggest_rules
-from cohortstats.operators.thresholds import Threshold
 from cohortstats.plans import analyses
 from cohortstats.session import job_session
 from cohortstats.sources.json_files import replace_json
@@ -20,8 +20,12 @@ from cohortstats.streaming import forwarding, running_reports
 from cohortstats.streaming.corrected_rate import CorrectedRate
 from cohortstats.streaming.runtime import Progress, watch_csv, watch_table
 
-DEFAULT_APP_NAME = "spark_app"
-DEFAULT_OUTPUT = "output"
+# Jobs of the form job(spark, dataset_file, output).
+CSV_JOBS = {
+    "split-median-report": reports.split_median_report,
+    "age-report": reports.age_report,
+    "profile": profile.profile_dataset,
+}
 
 # Jobs of the form job(table, output), run on a Parquet table.
 TABLE_JOBS = {
@@ -35,6 +39,7 @@ TABLE_JOBS = {
 RECORD_STREAMS = {
     "stream-thresholds": forwarding.start_threshold_feed,
     "stream-school-stats": running_reports.start_school_stats,
+    "stream-group-stats": running_reports.start_group_stats,
     "stream-weekly-rate": running_reports.start_weekly_rate,
     "stream-age-split": running_reports.start_age_split,
     "stream-quality": running_reports.start_quality_monitor,
@@ -58,19 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortstats", description="Student record analytics.")
     commands = parser.add_subparsers(metavar="command", required=True)
 
-    def add(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(job or run).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--app_name", default=DEFAULT_APP_NAME)
-        command.add_argument("--output", default=DEFAULT_OUTPUT, help="folder or URI to write to")
+    def add(
+        name: str, run: Callable, job: Callable | None = None, arguments: Callable = job_arguments
+    ) -> argparse.ArgumentParser:
+        text = inspect.getdoc(job or run).splitlines()[0].replace("``", "")
+        command = commands.add_parser(name, help=text, description=text, parents=[arguments()])
         command.set_defaults(run=run, job=job)
         return command
 
-    def add_csv(name: str, run: Callable, job: Callable) -> argparse.ArgumentParser:
-        command = add(name, run, job)
-        command.add_argument("--dataset_file", required=True, help="CSV file, folder or URI")
-        return command
-
     def add_table(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
         command = add(name, run, job)
         command.add_argument("--input", required=True, help="folder or URI to read")
@@ -83,19 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--max_files", default="1000", help="new files per batch")
         return command
 
-    report = add_csv("report", _report, reports.student_report)
-    report.add_argument(
-        "--threshold",
-        action="append",
-        default=[],
-        type=_threshold,
-        metavar="COLUMN,NUMBER,IS_MAXIMUM",
-    )
-    report.add_argument("--group", action="append", default=[], metavar="COLUMN")
-    report.add_argument("--schema", help="columns and types as DDL, to skip inferring them")
-    add_csv("split-median-report", _csv_job, reports.split_median_report)
-    add_csv("age-report", _csv_job, reports.age_report)
-    add_csv("profile", _csv_job, profile.profile_dataset)
+    add("report", reports.run_student_report, reports.student_report, report_arguments)
+    for name, job in CSV_JOBS.items():
+        add(name, _csv_job, job, dataset_arguments)
     add("append", _append, exports.preview_and_append).add_argument("input_folder")
 
     for name, job in TABLE_JOBS.items():
@@ -114,22 +104,13 @@ def build_parser() -> argparse.ArgumentParser:
     corrected.add_argument("--records", required=True, help="Parquet records to start from")
 
     analysis = add("analysis", _analysis)
+    analysis.formatter_class = argparse.RawDescriptionHelpFormatter
+    analysis.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in analyses().items())
     analysis.add_argument("name", choices=sorted(analyses()), metavar="NAME")
     analysis.add_argument("--data_dir", required=True, help="folder with the student tables")
     return parser
 
 
-def _threshold(text: str) -> Threshold:
-    try:
-        return Threshold.parse(text)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
-def _report(spark: SparkSession, args: argparse.Namespace):
-    return args.job(spark, args.dataset_file, args.output, args.threshold, args.group, args.schema)
-
-
 def _csv_job(spark: SparkSession, args: argparse.Namespace):
     return args.job(spark, args.dataset_file, args.output)
 

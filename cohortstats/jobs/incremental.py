@@ -51,10 +51,12 @@ class IncrementalStats:
         Location(self._spark, child(self._report(batch_no), APPLIED)).write_text("")
         return True
 
-    def report(self, batch_no: int) -> DataFrame:
-        """The report as it stood after this batch was applied."""
-        if batch_no not in self.applied_batches():
-            raise FileNotFoundError(f"batch {batch_no} has not been applied to {self._folder}")
+    def report(self, batch_no: int | None = None) -> DataFrame:
+        """The report as it stood after this batch, by default the one with the highest number."""
+        applied = self.applied_batches()
+        batch_no = max(applied, default=None) if batch_no is None else batch_no
+        if batch_no not in applied:
+            raise FileNotFoundError(f"{self._folder} holds no report for such a batch")
         return self._spark.read.parquet(self._report(batch_no))
 
     def _counts(self, batch_count: int) -> str:

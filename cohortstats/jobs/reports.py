@@ -1,5 +1,6 @@
 """The reports on the student CSV. Each writes a set of JSON Lines folders."""
 
+import argparse
 import time
 from collections.abc import Callable, Sequence
 
@@ -43,6 +44,13 @@ def student_report(
     return _run(spark, dataset_file, output, tables, schema, before_write)
 
 
+def run_student_report(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """The student report, from parsed ``report_arguments``."""
+    return student_report(
+        spark, args.dataset_file, args.output, args.threshold, args.group, args.schema
+    )
+
+
 def split_median_report(
     spark: SparkSession, dataset_file: str, output: str, schema: str | None = None
 ) -> dict[str, DataFrame]:

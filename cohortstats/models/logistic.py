@@ -9,12 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstats.functions.numbers import weighted_mean
 from cohortstats.functions.sql import array_of, literal, quoted
-from cohortstats.operators.frames import derive
+from cohortstats.operators.frames import aggregate, derive
+from cohortstats.operators.ranking import with_running_totals
 from cohortstats.sources.filesystem import Location
+from cohortstats.sources.workspace import reusable
 
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-7
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,3 +53,25 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str) -> Logistic
     fitted = learner.fit(examples)
     weights = fitted.coefficients.toArray().tolist()
     return LogisticModel(fitted.intercept, dict(zip(features, weights)))
+
+
+def score_quality(df: DataFrame, keys: Sequence[str], probability: str, label: str) -> DataFrame:
+    """How well probabilities match a boolean label, per group.
+
+    Gives ``record_count``, ``observed_rate``, ``predicted_rate``, ``brier_score`` (the mean
+    squared error) and the exact ``auc``: the chance that a positive row outranks a negative one,
+    ties counting half.
+    """
+    chance, is_positive = quoted(probability), quoted(label)
+    counts = {"_yes": f"count_if({is_positive})", "_no": f"count_if(NOT {is_positive})"}
+    scores = reusable(aggregate(df, [*keys, probability], **counts))
+    squares = f"_yes * pow(1 - {chance}, 2) + _no * pow({chance}, 2)"
+    return aggregate(
+        with_running_totals(scores, keys, probability, _no="_no"),
+        keys,
+        record_count="sum(_yes + _no)",
+        observed_rate="try_divide(sum(_yes), sum(_yes + _no))",
+        predicted_rate=weighted_mean(chance, "(_yes + _no)"),
+        brier_score=f"try_divide(sum({squares}), sum(_yes + _no))",
+        auc="try_divide(sum(_yes * (_no_upto - _no / 2)), double(sum(_yes)) * sum(_no))",
+    )

@@ -27,8 +27,8 @@ from cohortstats.operators.frames import (
     project,
     union_all,
 )
-from cohortstats.operators.skew import Slices, find_hot_groups
-from cohortstats.sources.workspace import stored
+from cohortstats.operators.skew import Slices, attach, find_hot_groups
+from cohortstats.sources.workspace import reusable, stored
 
 
 @dataclass(frozen=True)
@@ -95,8 +95,9 @@ def summarize_overlapping(
     sliced = whole.slices.assign(rows, "_value")
     coarse = into_groups(stored(_slice_runs(sliced, cells, summary)))
     wanted = stored(_slices_with_ranks(coarse, keys, summary))
-    to_open = project(join_groups(coarse, wanted, group_slice, "left_semi"), cell_slice)
-    fine = _value_runs(join_groups(sliced, to_open, cell_slice, "left_semi"), cell_slice, summary)
+    to_open = project(join_groups(coarse, wanted, group_slice, "left_semi"), cell_slice).distinct()
+    opened = attach(sliced, reusable(to_open), cell_slice, "left_semi")
+    fine = _value_runs(opened, cell_slice, summary)
     runs = join_groups(coarse, wanted, group_slice, "left_anti").unionByName(
         join_groups(into_groups(fine), wanted, group_slice, "left_semi")
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from cohortstats.functions.sql import all_present, over, quoted, quoted_all
 from cohortstats.operators.frames import aggregate, derive, project
+from cohortstats.operators.profiling import text_domains
 from cohortstats.operators.ranking import top_row
-from cohortstats.operators.skew import within_groups
+from cohortstats.operators.skew import attach, task_count, within_groups
+from cohortstats.sources.workspace import reusable
 
 COPIES_PER_CHUNK = 100_000
 
@@ -21,8 +23,7 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     counted = aggregate(df, df.columns, _surplus="count(*) - 1").where("_surplus > 0")
     chunks = derive(counted, _first=f"explode(sequence(1, _surplus, {COPIES_PER_CHUNK}))")
     # The chunks are light until they are expanded, so their partitions must not be merged.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, "_first", *quoted_all(df.columns))
+    spread = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
     last = f"least(_first + {COPIES_PER_CHUNK - 1}, _surplus)"
     return project(derive(spread, _copy=f"explode(sequence(_first, {last}))"), df.columns)
 
@@ -85,3 +86,12 @@ def spelling_variants(domains: DataFrame) -> DataFrame:
         _spellings=f"count(*) {label}",
     )
     return compared.where("_spellings > 1").drop("_spellings")
+
+
+def with_usual_spelling(df: DataFrame, column: str) -> DataFrame:
+    """Replace each label in a text column by the usual spelling among its variants."""
+    variants = spelling_variants(text_domains(project(df, [column])))
+    unusual = variants.where("spelling != usual_spelling")
+    fixes = reusable(project(unusual, [], **{column: "spelling"}, _usual="usual_spelling"))
+    fixed = derive(attach(df, fixes, [column]), **{column: f"coalesce(_usual, {quoted(column)})"})
+    return fixed.drop("_usual")

@@ -1,15 +1,16 @@
 """Wild values: flagging them by the median absolute deviation, and clipping them away."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortstats.functions.numbers import is_finite, weighted_covariance, weighted_mean
-from cohortstats.functions.sql import literal, quoted
-from cohortstats.operators.frames import aggregate, derive, named, project, union_all
+from cohortstats.functions.sql import ALL_ROWS, literal, over, quoted
+from cohortstats.operators.frames import aggregate, derive, join_groups, project, union_all
 from cohortstats.operators.skew import attach, find_hot_groups
 from cohortstats.operators.statistics import group_median
-from cohortstats.sources.workspace import is_small, reusable, stored
+from cohortstats.sources.workspace import is_small, stored
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
@@ -21,19 +22,41 @@ CORE_SIGMAS = 2
 def median_outliers(
     df: DataFrame, keys: Sequence[str], measure: str, sigmas: float = 3.0
 ) -> DataFrame:
-    """The rows farther than ``sigmas`` robust deviations from their group's median.
+    """The distinct rows farther than ``sigmas`` robust deviations from their group's median.
 
-    Adds the exact ``median_<measure>`` and ``mad_<measure>``. Only finite values take part, and a
-    group whose median absolute deviation is 0 has no outliers.
+    Adds the exact ``median_<measure>`` and ``mad_<measure>``. Copies of a row count once, only
+    finite values take part, and a group whose median absolute deviation is 0 has no outliers.
+    Ordinary groups need one shuffle for all of this; hot groups find their medians by slices.
     """
     value, median, mad = quoted(measure), f"median_{measure}", f"mad_{measure}"
-    rows = reusable(df.where(is_finite(value)))
-    hot = find_hot_groups(rows, keys)
-    with_medians = attach(rows, stored(group_median(rows, keys, measure)), keys, hot=hot)
-    centred = reusable(derive(with_medians, _gap=f"abs({value} - {quoted(median)})"))
-    spreads = group_median(centred, keys, "_gap").toDF(*keys, mad)
-    judged = attach(centred, reusable(spreads.where(f"{quoted(mad)} > 0")), keys, "inner", hot)
-    return judged.where(f"_gap > {literal(sigmas * MAD_TO_SIGMA)} * {quoted(mad)}").drop("_gap")
+
+    def with_spread(rows: DataFrame, add_median: Callable) -> DataFrame:
+        gap = f"abs({value} - {quoted(median)})"
+        centred = derive(add_median(rows, keys, measure, median), _gap=gap)
+        return add_median(centred, keys, "_gap", mad)
+
+    finite = df.where(is_finite(value))
+    hot = find_hot_groups(finite, keys)
+    parts = [with_spread(hot.gather_others(finite).distinct(), _add_median_by_window)]
+    if hot:
+        hot_rows = stored(finite.where(hot.condition).distinct())
+        parts.append(with_spread(hot_rows, _add_median_by_slices))
+    wild = f"{quoted(mad)} > 0 AND _gap > {literal(sigmas * MAD_TO_SIGMA)} * {quoted(mad)}"
+    return union_all(parts).where(wild).drop("_gap")
+
+
+def _add_median_by_window(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    value = quoted(column)
+    whole_group = over(keys, value, ALL_ROWS)
+    offset = f"2 * bigint(row_number() {over(keys, value)}) - 1 - count(*) {whole_group}"
+    middle = f"avg(if(abs(_offset) <= 1, double({value}), NULL)) {whole_group}"
+    return derive(derive(df, _offset=offset), **{name: middle}).drop("_offset")
+
+
+def _add_median_by_slices(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    medians = stored(group_median(df, keys, column).toDF(*keys, name))
+    # One row for each of a bounded number of hot groups.
+    return join_groups(df, F.broadcast(medians), keys)
 
 
 def sigma_clipped_stats(
@@ -51,28 +74,27 @@ def sigma_clipped_stats(
     value = f"double({quoted(measure)})"
     single = {"_value": value, "_low": value, "_high": value, "_rows": "1L", "_variance": "0D"}
     values = project(df.where(is_finite(value)), keys, **single)
-    hot = find_hot_groups(values, keys)
     reach = f"{literal(sigmas)} * _std + {literal(margin)}"
     unsettled = f"greatest(_max - _mean, _mean - _min) > {reach}"
     core_is_cut = f"greatest(_core_max - _mean, _mean - _core_min) > {reach}"
     kept = f"_low >= _min AND _high <= _max AND abs(_low - _mean) <= {reach}"
-    watched = named(unsettled=f"count_if({unsettled})", cut=f"count_if({core_is_cut})")
+    checks = {"unsettled": f"any({unsettled})", "core_is_cut": f"any({core_is_cut})"}
 
     settled, working_set = [], None
     moments = _pooled_moments(values, keys, value_count="count(*)")
     while True:
-        progress = Observation()
-        state = stored(moments.observe(progress, *watched))
+        state = stored(moments)
         settled.append(derive(state.where(f"NOT {unsettled}"), round_count=literal(len(settled))))
-        if not progress.get.get("unsettled"):
+        (progress,) = aggregate(state, [], **checks).collect()
+        if not progress.unsettled:
             break
         bounds = state.where(unsettled)
         if is_small(values):
             working_set = values
-        elif working_set is None or progress.get["cut"]:
-            bounded = attach(values, bounds, keys, "inner", hot)
+        elif working_set is None or progress.core_is_cut:
+            bounded = attach(values, bounds, keys, "inner")
             working_set = _core_and_tails(bounded.where(kept), keys)
-        remaining = attach(working_set, bounds, keys, "inner", hot).where(kept)
+        remaining = attach(working_set, bounds, keys, "inner").where(kept)
         moments = _pooled_moments(remaining, keys, value_count="max(value_count)")
     names = {"avg": "_mean", "std": "_std", "min": "_min", "max": "_max"}
     return project(

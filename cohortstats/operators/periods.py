@@ -13,8 +13,9 @@ from cohortstats.operators.frames import (
     project,
     stack_numbers,
 )
-from cohortstats.operators.ranking import top_row, with_running_totals
+from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import within_groups
+from cohortstats.operators.statistics import compare_samples
 from cohortstats.sources.workspace import reusable
 
 # Periods come from the calendar and do not grow with the data. A column with more values than
@@ -33,8 +34,7 @@ def period_array(df: DataFrame, period: str) -> str:
 def distribution_drift(df: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
     """Compare each column's distribution in every period with that of the period before.
 
-    ``max_share_gap`` is the exact two-sample Kolmogorov-Smirnov distance: the greatest difference
-    between the two shares of values at or below any number. Null and NaN are skipped.
+    Gives the counts, means and ``max_share_gap`` of ``compare_samples``. Null and NaN are skipped.
     """
     this = quoted(period)
     values = stack_numbers(df.where(f"{this} IS NOT NULL"), [period], columns, "column_name")
@@ -50,23 +50,16 @@ def distribution_drift(df: DataFrame, period: str, columns: Sequence[str]) -> Da
         _now="if(_ahead = 0, _rows, 0L)",
         _before="if(_ahead = 1, _rows, 0L)",
     )
-    keys = ["_place", "column_name"]
-    drift = aggregate(
-        with_running_totals(compared, keys, "_value", now="_now", before="_before"),
-        keys,
-        value_count="sum(_now)",
-        previous_count="sum(_before)",
-        avg_value="try_divide(sum(nullif(_now, 0) * _value), sum(_now))",
-        previous_avg="try_divide(sum(nullif(_before, 0) * _value), sum(_before))",
-        max_share_gap=(
-            "max(abs(try_divide(now_upto, now_total) - try_divide(before_upto, before_total)))"
-        ),
-    )
+    drift = compare_samples(compared, ["_place", "column_name"], "_value", "_now", "_before")
     return drift.selectExpr(
         f"get({periods}, _place - 1) AS {this}",
         "column_name",
         f"get({periods}, _place - 2) AS {quoted(f'previous_{period}')}",
-        *drift.columns[len(keys) :],
+        "first_count AS value_count",
+        "second_count AS previous_count",
+        "first_avg AS avg_value",
+        "second_avg AS previous_avg",
+        "max_share_gap",
     )
 
 

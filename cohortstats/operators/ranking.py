@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import ALL_ROWS, literals, over, quoted, quoted_all, record
 from cohortstats.operators.frames import aggregate, derive, join_groups, project
-from cohortstats.operators.skew import HotGroups, find_hot_groups
-from cohortstats.sources.workspace import checkpointed
+from cohortstats.operators.skew import HotGroups, find_hot_groups, task_count
+from cohortstats.sources.workspace import checkpointed, is_small
 
 MAX_BROADCAST_SLICES = 1_000_000
 
@@ -20,7 +20,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     places within a partition into overall places. Equal rows are told apart by the partition
     they came from, so even a huge run of copies is spread over many tasks.
     """
-    ordered = derive(df, _origin="spark_partition_id()").orderBy(*order, "_origin").drop("_origin")
+    if is_small(df):
+        ordered = df.orderBy(*order)
+    else:
+        # Copies compress so well that Spark would merge their ranges, unless given their number.
+        tagged = derive(df, _origin="spark_partition_id()")
+        ranges = tagged.repartitionByRange(task_count(df), *order, "_origin")
+        ordered = ranges.drop("_origin").sortWithinPartitions(*order)
     placed = checkpointed(
         derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()")
     )

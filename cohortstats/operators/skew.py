@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import literals, over, quoted, quoted_all
 from cohortstats.operators.frames import aggregate, derive, find_field, join_groups
@@ -108,6 +109,14 @@ class HotGroups:
         return others.repartition(*quoted_all(self.keys)) if self.measured and self.keys else others
 
 
+def task_count(df: DataFrame) -> int:
+    """Over how many tasks the session spreads a large shuffle."""
+    spark = df.sparkSession
+    plain = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", plain)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
 def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None = None) -> HotGroups:
     """Find the groups with more than a share of the rows, and optionally slice their values.
 
@@ -116,12 +125,8 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None =
     """
     if is_small(df):
         return HotGroups(tuple(keys))
-    spark = df.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    sample_size = SAMPLE_PER_SHARE * min(max(SHARES_PER_TASK * tasks, MIN_SHARES), MAX_SHARES)
-    fraction = min(1.0, sample_size / max(df.count(), 1))
+    share_count = min(max(SHARES_PER_TASK * task_count(df), MIN_SHARES), MAX_SHARES)
+    fraction = min(1.0, SAMPLE_PER_SHARE * share_count / max(df.count(), 1))
     value = f"double({quoted(sliced_by) if sliced_by else 'NULL'})"
     sample = df.sample(fraction, SAMPLE_SEED).selectExpr(_key_hash(keys), value).collect()
     seen = Counter(key_hash for key_hash, _ in sample)
@@ -152,10 +157,12 @@ def attach(
 ) -> DataFrame:
     """Join a table with one row per group to the groups' rows; null keys match each other.
 
-    The lookup may grow with the data, so Spark broadcasts it only if it finds it small. For the
-    shuffled join, the rows of each hot group are salted into lanes and its lookup row is copied
-    to each lane. The lane follows from the input partition, so a retried task repeats it.
+    The lookup may grow with the data, so it is broadcast only if its files are small. Otherwise
+    the rows of each hot group are salted into lanes, and its lookup row is copied to each lane.
+    The lane follows from the input partition, so a retried task repeats it.
     """
+    if is_small(lookup):
+        return join_groups(rows, F.broadcast(lookup), keys, how)
     hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:
         return join_groups(rows, lookup, keys, how)

@@ -5,9 +5,22 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.sql import array_of, literal, literals, over, quoted, quoted_all, record
+from cohortstats.functions.numbers import weighted_mean
+from cohortstats.functions.sql import (
+    all_of,
+    all_present,
+    array_of,
+    literal,
+    literals,
+    over,
+    quoted,
+    quoted_all,
+    record,
+)
 from cohortstats.operators.distribution import Summary, summarize, summarize_overlapping
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, stack_numbers
+from cohortstats.operators.ranking import with_running_totals
+from cohortstats.operators.skew import within_groups
 from cohortstats.sources.workspace import reusable
 
 # Each moment's name in results, and the Spark aggregate behind it.
@@ -73,6 +86,27 @@ def multi_measure_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[s
     return project(stats, [*by_measure, "value_count"], **statistic_columns("value"))
 
 
+def compare_samples(
+    df: DataFrame, keys: Sequence[str], measure: str, first: str, second: str
+) -> DataFrame:
+    """Compare two samples per group; ``first`` and ``second`` say how often a row is in each.
+
+    Gives ``first_count``, ``second_count``, ``first_avg``, ``second_avg`` and ``max_share_gap``.
+    That is the exact Kolmogorov-Smirnov distance: the greatest difference between the samples'
+    shares of values at or below any number. It is null if either sample is empty.
+    """
+    value, a, b = quoted_all([measure, first, second])
+    return aggregate(
+        with_running_totals(df, keys, measure, _a=a, _b=b),
+        keys,
+        first_count=f"sum({a})",
+        second_count=f"sum({b})",
+        first_avg=weighted_mean(value, f"nullif({a}, 0)"),
+        second_avg=weighted_mean(value, f"nullif({b}, 0)"),
+        max_share_gap="max(abs(try_divide(_a_upto, _a_total) - try_divide(_b_upto, _b_total)))",
+    )
+
+
 def at_levels(
     df: DataFrame, keys: Mapping[str, str], levels: Mapping[str, Sequence[str]], name: str
 ) -> DataFrame:
@@ -124,11 +158,35 @@ def rollup_stats(
 ) -> DataFrame:
     """``summarize`` at each level of a hierarchy, labelled in ``level_name``.
 
-    ``distinct_count`` adds the number of different non-null values of column ``distinct``.
+    Each level must group by the first few keys of the finest one. ``distinct_count`` adds the
+    number of different non-null values of column ``distinct``.
+    """
+    finest = list(max(levels.values(), key=len))
+    if any(list(used) != finest[: len(used)] for used in levels.values()):
+        raise ValueError("the levels do not form a hierarchy")
+    keys, groups = {key: key for key in finest}, ["level_name", *finest]
+    values = at_levels(project(df, [*finest, summary.measure]), keys, levels, "level_name")
+    firsts = at_levels(_first_appearances(df, finest, distinct), keys, levels, "level_name")
+    by_level = " ".join(f"WHEN {literal(name)} THEN _new_{len(k)}" for name, k in levels.items())
+    counts = aggregate(firsts, groups, distinct_count=f"sum(CASE level_name {by_level} END)")
+    stats = join_groups(summarize(values, groups, summary), counts, groups, "left")
+    return derive(stats, distinct_count="coalesce(distinct_count, 0)")
+
+
+def _first_appearances(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Counts by finest group that add up to the distinct members at any depth of the hierarchy.
+
+    ``_new_<n>`` counts each member in only one of the groups that share their first n keys.
     """
-    keys = {key: key for used in levels.values() for key in used}
-    groups = ["level_name", *keys]
-    values = at_levels(project(df, [*keys, summary.measure]), keys, levels, "level_name")
-    members = at_levels(project(df, [*keys, distinct]).distinct(), keys, levels, "level_name")
-    counts = aggregate(members, groups, distinct_count=f"count(DISTINCT {quoted(distinct)})")
-    return join_groups(summarize(values, groups, summary), counts, groups)
+    in_order = over([member], ", ".join(quoted_all([member, *keys])))
+    flags = {}
+    for depth in range(len(keys) + 1):
+        seen = all_of(f"lag({c}) {in_order} <=> {c}" for c in quoted_all([member, *keys[:depth]]))
+        flags[f"_new_{depth}"] = f"NOT ({seen})"
+
+    def flag(rows: DataFrame) -> DataFrame:
+        return project(rows.distinct(), keys, **flags)
+
+    members = project(df, [member, *keys]).where(all_present([member]))
+    flagged = within_groups(members, [member], flag)
+    return aggregate(flagged, keys, **{name: f"count_if({name})" for name in flags})

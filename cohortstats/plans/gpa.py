@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import PERFECT_GPA, STANDARD_GROUPS
 from cohortstats.functions.arrays import array_median, array_mode, array_value_count
-from cohortstats.functions.numbers import percentage
+from cohortstats.functions.numbers import is_finite, percentage
 from cohortstats.operators import frequencies, outliers, statistics
 from cohortstats.operators.distribution import Summary
+from cohortstats.operators.duplicates import with_usual_spelling
 from cohortstats.operators.frames import project
 from cohortstats.operators.ranking import top_row, with_running_totals
 from cohortstats.operators.skew import attach
@@ -25,6 +26,12 @@ def school_gpa_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.group_stats(load_records(spark, data_dir), ["school_id"], "gpa")
 
 
+def respelled_group_gpa_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven GPA statistics after merging the groups that only case or padding split."""
+    records = load_records(spark, data_dir).select(*STANDARD_GROUPS, "gpa")
+    return statistics.group_stats(with_usual_spelling(records, "race"), STANDARD_GROUPS, "gpa")
+
+
 def gpa_stats_all_groupings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven GPA statistics for every subset of romantic, race and goout."""
     records = load_records(spark, data_dir)
@@ -83,6 +90,20 @@ def class_list_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(modes, ["class_id"], mode_gpa="mode.value", mode_count="mode.count")
 
 
+def class_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school that hands in class lists, how far their GPAs lie from those in its records."""
+    classes = load_table(spark, data_dir, "class_gpa_lists")
+    listed = project(classes, ["school_id"], gpa="explode(gpa_list)", _listed="1L", _recorded="0L")
+    records = load_records(spark, data_dir)
+    recorded = project(records, ["school_id", "gpa"], _listed="0L", _recorded="1L")
+    values = listed.unionByName(recorded).where(f"school_id IS NOT NULL AND {is_finite('gpa')}")
+    return (
+        statistics.compare_samples(values, ["school_id"], "gpa", "_listed", "_recorded")
+        .toDF("school_id", "list_count", "record_count", "list_avg", "record_avg", "max_share_gap")
+        .where("list_count > 0")
+    )
+
+
 def top_record_per_school_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best record of every school and term: by GPA, then attendance, then lowest id."""
     records = load_records(spark, data_dir).select(

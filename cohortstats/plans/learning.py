@@ -12,7 +12,7 @@ from cohortstats.conventions import (
 from cohortstats.functions.numbers import all_finite
 from cohortstats.functions.sql import all_of, literal, literals
 from cohortstats.models.linear import adjusted_means, fit_linear
-from cohortstats.models.logistic import LogisticModel, fit_logistic
+from cohortstats.models.logistic import LogisticModel, fit_logistic, score_quality
 from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.models.segments import fit_segments
 from cohortstats.models.tree import learn_cohorts
@@ -61,6 +61,12 @@ def perfect_gpa_probability_model(spark: SparkSession, data_dir: str) -> DataFra
     return scored.select("record_id", "held_out", "is_perfect", "probability")
 
 
+def perfect_gpa_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the perfect-GPA model does on the terms it learned from, and on the newest."""
+    scored = perfect_gpa_probability_model(spark, data_dir)
+    return score_quality(scored, ["held_out"], "probability", "is_perfect")
+
+
 def learned_gpa_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to eight cohorts that best separate GPA, as bounds ready for the threshold filter."""
     features = ["goout", "attendancerate", "study_hours"]

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstats.cli import run_command
 from cohortstats.conventions import STANDARD_GROUPS, STANDARD_THRESHOLDS
 from cohortstats.functions.sql import literal
+from cohortstats.jobs.arguments import report_arguments
 from cohortstats.jobs.outputs import write_outputs
 from cohortstats.jobs.profile import profile_dataset
-from cohortstats.jobs.reports import RATE_FOLDER, age_report, report_tables, split_median_report
+from cohortstats.jobs.reports import (
+    RATE_FOLDER,
+    age_report,
+    report_tables,
+    run_student_report,
+    split_median_report,
+)
 from cohortstats.operators.frames import aggregate, conform, join_groups, union_all
 from cohortstats.sources.line_archive import restore_export
 from cohortstats.sources.tables import load_records
@@ -25,9 +31,9 @@ def student_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main report with the usual arguments, and return its grouped GPA statistics."""
     files, output = restore_export(spark, data_dir), new_folder(spark, "report")
     locations = [f"--dataset_file={files}", f"--output={output}"]
-    folders = run_command(spark, ["report", *locations, *USUAL_REPORT_ARGUMENTS])
+    args = report_arguments().parse_args([*locations, *USUAL_REPORT_ARGUMENTS])
     return conform(
-        folders["group"],
+        run_student_report(spark, args)["group"],
         "romantic int, race string, avg_gpa double, std_gpa double, var_gpa double, "
         "max_gpa double, min_gpa double, median_gpa float, mode_gpa double",
     )

@@ -1,15 +1,25 @@
-"""Reports that stay current as records arrive. Read them with ``VersionedTable(...).read()``."""
+"""Reports that stay current as records arrive.
+
+Unless a job says otherwise, read its output with ``VersionedTable(...).read()``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortstats.conventions import PERFECT_GPA
+from cohortstats.conventions import PERFECT_GPA, STANDARD_GROUPS
 from cohortstats.functions.numbers import missing_count
+from cohortstats.jobs.incremental import IncrementalStats
 from cohortstats.operators.frames import aggregate, derive, project, union_all
 from cohortstats.operators.mean_split import level_totals, split_levels
 from cohortstats.operators.skew import HotGroups
 from cohortstats.operators.statistics import moment_formulas
-from cohortstats.streaming.runtime import Progress, first_arrivals, publish_each_batch
+from cohortstats.streaming.runtime import (
+    Progress,
+    first_arrivals,
+    publish_each_batch,
+    require_own_output,
+    start,
+)
 
 LATE_AFTER_HOURS = 168
 
@@ -20,6 +30,20 @@ def start_school_stats(records: DataFrame, output: str, progress: Progress) -> S
     return publish_each_batch(totals, output, progress, large_state=True)
 
 
+def start_group_stats(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
+    """Keep all seven GPA statistics of the standard groups, exact median and mode included.
+
+    Read the result with ``IncrementalStats(...).report()``.
+    """
+    stats = IncrementalStats(records.sparkSession, output, STANDARD_GROUPS, "gpa")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        require_own_output(output, max(stats.applied_batches(), default=None), batch_id)
+        stats.refresh(batch_id, batch)
+
+    return start(records.sparkSession, records.writeStream.foreachBatch(refresh), progress)
+
+
 def start_weekly_rate(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Keep the perfect-GPA rate per week of entry and going-out level.
 

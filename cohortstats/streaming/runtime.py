@@ -62,6 +62,12 @@ def start(
             spark.conf.unset(key)
 
 
+def require_own_output(output: str, latest_stored: int | None, batch_id: int) -> None:
+    """Fail if the output is ahead of the query, whose batches would all pass for repeats."""
+    if latest_stored is not None and latest_stored > batch_id:
+        raise RuntimeError(f"{output} was written by a query with another checkpoint")
+
+
 def publish_each_batch(
     totals: DataFrame,
     output: str,
@@ -77,8 +83,7 @@ def publish_each_batch(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest_version()
-        if latest is not None and latest > batch_id:
-            raise RuntimeError(f"{output} was written by a query with another checkpoint")
+        require_own_output(output, latest, batch_id)
         if latest == batch_id:
             # Spark saves a batch's state only if the batch is computed in full.
             batch.write.format("noop").mode("overwrite").save()

@@ -96,7 +96,7 @@ def write_awkward_tables(folder: Path) -> None:
         "student_records": records,
         "record_corrections": corrections + corrections[:20],
         "student_surveys": responses + responses[:9],
-        "class_gpa_lists": [(number, None, values) for number, values in enumerate(lists)],
+        "class_gpa_lists": [(n, [None, 4, 7, 99][n % 4], gpas) for n, gpas in enumerate(lists)],
         "schools": [_school(rng, number) for number in range(-2, 25)],
         "threshold_args": [
             (name, number, text)

@@ -5,12 +5,12 @@ import pandas as pd
 import pytest
 
 from cohortstats.models.linear import fit_linear
-from cohortstats.models.logistic import LogisticModel, fit_logistic
+from cohortstats.models.logistic import LogisticModel, fit_logistic, score_quality
 from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.models.segments import fit_segments
 from cohortstats.plans import learning
 from cohortstats.sources.workspace import stored
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -92,6 +92,23 @@ def test_probabilities_beat_the_base_rate_on_the_held_out_term(spark, sample_tab
     assert log_loss(outcomes, chances) < 0.85 * log_loss(outcomes, outcomes.mean())
 
 
+def test_the_model_ranks_the_held_out_term_well(spark, sample_tables):
+    past, newest = sorted(learning.perfect_gpa_model_quality(spark, sample_tables).collect())
+    assert past.predicted_rate == pytest.approx(past.observed_rate, rel=1e-3)
+    assert newest.held_out and newest.auc > 0.85
+
+
+def test_score_quality_equals_brute_force(any_spark):
+    rng = np.random.default_rng(3)
+    chances = np.concatenate([rng.random(400).round(2), np.full(200, 0.5)])
+    outcomes = rng.random(600) < chances
+    rows = [(None, *row) for row in zip(chances.tolist(), outcomes.tolist())] + [(1, 0.25, False)]
+    auc = np.mean(np.sign(chances[outcomes][:, None] - chances[~outcomes]) + 1) / 2
+    figures = (outcomes.mean(), chances.mean(), np.mean((chances - outcomes) ** 2), auc)
+    quality = score_quality(frame(any_spark, rows, "k int, p double, y boolean"), ["k"], "p", "y")
+    assert_same_rows(quality, [(None, 600, *figures), (1, 1, 0.0, 0.25, 0.0625, None)])
+
+
 @pytest.mark.parametrize("is_positive", [lambda x: x >= 10, lambda x: False])
 def test_certain_outcomes_give_a_model_that_can_be_stored(spark, tmp_path, is_positive):
     df = frame(spark, [(x, 1, is_positive(x)) for x in range(20)], "x int, c int, y boolean")

@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from cohortstats.operators.factors import correlations
 from cohortstats.operators.imputation import fill_by_group
 from cohortstats.operators.profiling import (

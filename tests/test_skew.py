@@ -77,6 +77,11 @@ def test_numbering_spreads_a_run_of_copies(cluster):
     assert largest_partition_share(numbered) < 0.15
 
 
+def test_adaptive_execution_does_not_merge_a_run_of_copies_again(spark_at_scale):
+    df = spark_at_scale.range(900_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS v")
+    assert largest_partition_share(number_rows(df, [F.asc("v")], "place")) < 0.25
+
+
 def test_numbering_within_groups_spreads_the_hot_group(cluster):
     df = skewed(cluster)
     numbered = number_within_groups(df, find_hot_groups(df, ["k"]), [F.desc("v")], "place")

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortstats.cli import run_command
+from cohortstats.conventions import STANDARD_GROUPS
+from cohortstats.jobs.incremental import IncrementalStats
 from cohortstats.sources.csv_files import STUDENT_CSV_SCHEMA, read_csv
 from cohortstats.sources.json_files import read_json
 from cohortstats.sources.tables import SCHEMAS
@@ -82,6 +84,15 @@ def test_school_statistics_continue_across_a_stop(spark, tmp_path):
     assert_same_rows(stream.report(), [(None, 2, 2.0, 1.0, 1.0, 3.0, 1.0), (5, 1, *[None] * 5)])
 
 
+def test_exact_median_and_mode_continue_across_a_stop(spark, tmp_path):
+    stream = Stream(spark, tmp_path, "stream-group-stats")
+    stream.deliver([record_row(1, gpa=1.0), record_row(2, gpa=2.0)])
+    stream.lose_last_commit()
+    stream.deliver([record_row(3, gpa=4.0), record_row(4, gpa=4.0)])
+    report = IncrementalStats(spark, stream.output, STANDARD_GROUPS, "gpa").report()
+    assert_same_rows(report.select("row_count", "median_gpa", "mode_gpa"), [(4, 3.0, 4.0)])
+
+
 def test_a_late_record_revises_its_own_week(spark, tmp_path):
     stream = Stream(spark, tmp_path, "stream-weekly-rate")
     just_in_time = SUNDAY + timedelta(hours=168)
