@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from cohortstats.functions.sql import all_of, quoted
+from cohortstats.functions.sql import all_of, combined, quoted
 
 
 def percentage(part: str, total: str) -> str:
@@ -48,12 +48,4 @@ def present(field: StructField) -> str:
 
 def missing_count(fields: Iterable[StructField]) -> str:
     """How many of a row's cells are null or NaN."""
-    return _sum_of([f"int({present(field)} IS NULL)" for field in fields])
-
-
-def _sum_of(terms: list[str]) -> str:
-    """Add pairwise, which keeps the expression shallow for tables of many columns."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0"
-    middle = len(terms) // 2
-    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"
+    return combined("+", [f"int({present(field)} IS NULL)" for field in fields], empty="0")

@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# How many flags a bigint holds without using its sign.
+BITS_PER_WORD = 63
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier; CSV headers may hold dots, spaces or backticks."""
@@ -33,6 +36,15 @@ def literals(values: Iterable) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def combined(operator: str, terms: Sequence[str], empty: str) -> str:
+    """The terms joined pairwise by an associative operator, which keeps long chains shallow."""
+    if len(terms) <= 1:
+        return terms[0] if terms else empty
+    middle = len(terms) // 2
+    halves = (combined(operator, half, empty) for half in (terms[:middle], terms[middle:]))
+    return "(" + f" {operator} ".join(halves) + ")"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"

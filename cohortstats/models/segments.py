@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from cohortstats.functions.sql import array_of, literal, quoted
-from cohortstats.operators.frames import aggregate, collect_at_most, derive
+from cohortstats.operators.frames import aggregate, collect_at_most, derive, project
 
 MAX_PASSES = 500
 
+# The grid of the head start is made coarse enough never to have more cells than this.
+MAX_CELLS = 200_000
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -31,87 +34,91 @@ class Segmentation:
         return derive(derive(df, _distances=self.distances), **{name: nearest}).drop("_distances")
 
     def _distance(self, centre: Sequence[float]) -> str:
-        return " + ".join(
-            f"pow(({quoted(feature)} - {literal(at)}) * {literal(scale)}, 2)"
-            for feature, at, scale in zip(self.features, centre, self.scales)
-        )
+        gaps = [f"({quoted(name)} - {literal(at)})" for name, at in zip(self.features, centre)]
+        return " + ".join(f"{g} * {g} * {literal(s * s)}" for g, s in zip(gaps, self.scales))
 
 
 def fit_segments(
-    points: DataFrame,
-    features: Sequence[str],
-    weight: str,
-    count: int,
-    start_from: str,
-    tolerance: float = 0.02,
+    df: DataFrame, features: Sequence[str], count: int, start_from: str, tolerance: float = 0.02
 ) -> Segmentation:
     """Improve the grouping ``start_from`` until at most ``tolerance`` of the rows would move.
 
-    ``points`` is a stored table of distinct finite points, each standing for ``weight`` rows.
-    Every step of Lloyd's algorithm lowers the sum of squared distances, so the result is at least
-    as tight as the starting groups, of which there may be up to ``count``. A step is one
-    aggregate over all points. All ``count`` segments are used if there are that many points.
+    ``df`` is a stored table of finite values. Every step of Lloyd's algorithm lowers the sum of
+    squared distances, so the result is at least as tight as the starting groups, of which there
+    may be up to ``count``. A step is one aggregate over all rows; a head start on a coarse summary
+    keeps the steps few. All ``count`` segments are used if there are that many different points.
     """
-    model, point_count = _starting_model(points, features, weight, count, start_from)
-    if not point_count:
+    model = _head_start(df, features, count, start_from)
+    if not model.centres:
         return replace(model, centres=([0.0] * len(features),))
+    if len(model.centres) < count:
+        count = len(project(df, features).distinct().take(count))
     previous = None
     for _ in range(MAX_PASSES):
-        while len(model.centres) < min(count, point_count):
-            model = replace(model, centres=(*model.centres, _farthest_point(points, model)))
+        while len(model.centres) < count:
+            model = replace(model, centres=(*model.centres, _farthest_point(df, model)))
             previous = None
-        assigned = previous.assign(points, "_from") if previous else derive(points, _from="0")
-        totals = _totals(features, weight)
-        moves = aggregate(model.assign(assigned, "_to"), ["_from", "_to"], **totals).collect()
-        moved = sum(move.size for move in moves if move["_from"] != move["_to"])
-        if previous and moved <= tolerance * sum(move.size for move in moves):
+        assigned = previous.assign(df, "_from") if previous else derive(df, _from="0")
+        moves, sizes, sums = _totals(model.assign(assigned, "_to"), ["_from", "_to"], features)
+        if previous and sizes[moves[:, 0] != moves[:, 1]].sum() <= tolerance * sizes.sum():
             return previous
-        previous, model = model, replace(model, centres=_means(moves))
+        previous, model = model, replace(model, centres=_means(moves[:, 1], sizes, sums))
     raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
 
 
-def _totals(features: Sequence[str], weight: str) -> dict[str, str]:
-    sums = array_of(f"sum(double({quoted(f)}) * {quoted(weight)})" for f in features)
-    return {"size": f"sum({quoted(weight)})", "sums": sums}
-
-
-def _starting_model(
-    points: DataFrame, features: Sequence[str], weight: str, count: int, start_from: str
-) -> tuple[Segmentation, int]:
-    """The centres of the starting groups with the overall scales, and the number of points."""
-    values = [f"double({quoted(feature)})" for feature in features]
-    totals = aggregate(
-        derive(points, _to=f"xxhash64({quoted(start_from)})"),
-        ["_to"],
-        **_totals(features, weight),
-        points="count(*)",
-        squares=array_of(f"sum({value} * {value} * {quoted(weight)})" for value in values),
-        lows=array_of(f"min({value})" for value in values),
-        highs=array_of(f"max({value})" for value in values),
-    )
-    groups = collect_at_most(totals, count, f"starting groups in {start_from}")
-    if not groups:
-        return Segmentation(tuple(features), (0.0,) * len(features), ()), 0
-    size = sum(group.size for group in groups)
-    mean = np.sum([group.sums for group in groups], axis=0) / size
-    variance = np.sum([group.squares for group in groups], axis=0) / size - mean**2
-    varies = np.min([g.lows for g in groups], axis=0) < np.max([g.highs for g in groups], axis=0)
-    scales = tuple(float(v**-0.5) if used and v > 0 else 0.0 for v, used in zip(variance, varies))
-    model = Segmentation(tuple(features), scales, _means(groups))
-    return model, sum(group.points for group in groups)
-
-
-def _means(totals: Sequence[Row]) -> tuple[Sequence[float], ...]:
-    """The mean of the rows that went to each segment, in the segments' order."""
-    means = []
-    for segment in sorted({total["_to"] for total in totals}):
-        parts = [total for total in totals if total["_to"] == segment]
-        size = sum(part.size for part in parts)
-        means.append((np.sum([part.sums for part in parts], axis=0) / size).tolist())
-    return tuple(means)
-
-
-def _farthest_point(points: DataFrame, model: Segmentation) -> Sequence[float]:
-    point = array_of(f"double({quoted(feature)})" for feature in model.features)
+def _head_start(
+    df: DataFrame, features: Sequence[str], count: int, start_from: str
+) -> Segmentation:
+    """Scale the features, and move whole grid cells between the starting groups."""
+    values = _doubles(features)
+    (overall,) = aggregate(
+        df,
+        [],
+        size="count(*)",
+        means=array_of(f"avg({v})" for v in values),
+        scales=array_of(f"if(min({v}) < max({v}), 1 / stddev_pop({v}), 0D)" for v in values),
+    ).collect()
+    model = Segmentation(tuple(features), tuple(overall.scales), centres=())
+    if not overall.size:
+        return model
+
+    # Two of each feature's bins take what lies beyond three deviations.
+    bins = int((MAX_CELLS / count) ** (1 / len(features))) - 2
+    grid = {"_group": f"xxhash64({quoted(start_from)})"}
+    for i, (value, mean, scale) in enumerate(zip(values, overall.means, overall.scales)):
+        standardised = f"({value} - {literal(mean)}) * {literal(scale)}"
+        grid[f"_bin_{i}"] = f"width_bucket({standardised}, -3, 3, {bins})" if bins > 0 else "0L"
+    cells, sizes, sums = _totals(derive(df, **grid), list(grid), features)
+    segments = cells[:, 0]
+    if len(np.unique(segments)) > count:
+        raise ValueError(f"{start_from} has more than {count} values")
+    for _ in range(MAX_PASSES):
+        gaps = (sums / sizes[:, None])[:, None] - np.array(_means(segments, sizes, sums))
+        before, segments = segments, ((gaps * model.scales) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(before, segments):
+            break
+    return replace(model, centres=_means(segments, sizes, sums))
+
+
+def _totals(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> list[np.ndarray]:
+    """The keys, row count and feature sums of each group, as three arrays in key order."""
+    sums = array_of(f"sum({value})" for value in _doubles(features))
+    totals = aggregate(df, keys, size="count(*)", sums=sums)
+    rows = sorted(collect_at_most(totals, MAX_CELLS, "cells"))
+    return [np.array(column) for column in zip(*((r[:-2], r.size, r.sums) for r in rows))]
+
+
+def _means(segments: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[list[float], ...]:
+    """The centre of each segment that has rows, in the segments' order."""
+    members = (segments == segment for segment in np.unique(segments))
+    return tuple((sums[inside].sum(axis=0) / sizes[inside].sum()).tolist() for inside in members)
+
+
+def _farthest_point(df: DataFrame, model: Segmentation) -> list[float]:
+    point = array_of(_doubles(model.features))
     farthest = f"max(struct(array_min({model.distances}), {point} AS point)).point"
-    return aggregate(points, [], point=farthest).collect()[0].point
+    return aggregate(df, [], point=farthest).collect()[0].point
+
+
+def _doubles(features: Sequence[str]) -> list[str]:
+    return [f"double({quoted(feature)})" for feature in features]

@@ -6,7 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.sql import array_of, literal, literals, quoted, quoted_all, record
+from cohortstats.functions.sql import (
+    BITS_PER_WORD,
+    array_of,
+    combined,
+    literal,
+    literals,
+    quoted,
+    quoted_all,
+    record,
+)
 from cohortstats.operators.distribution import Summary, summarize_overlapping
 from cohortstats.operators.frames import aggregate, derive, numeric_field, project
 from cohortstats.operators.thresholds import Threshold, meets_all
@@ -73,27 +82,22 @@ def sweep(
 ) -> DataFrame:
     """Size up the cohort of every ``rule_set`` in one scan.
 
-    Gives ``match_count``, ``target_count`` and ``avg_<measure>``. Rows on the same side of every
-    bound are added up first, so the sets are tested once per such cell instead of once per row.
+    Gives ``match_count``, ``target_count`` and ``avg_<measure>``. A row starts with one bit per
+    set, and each threshold that it misses clears the bits of the sets that use it. Rows with the
+    same bits are added up, and only those sums are copied to their sets.
     """
-    steps = defaultdict(list)
-    for rule in dict.fromkeys(rule for rules in sets.values() for rule in rules):
-        crossed = f"NOT {rule.condition(df)}" if rule.is_max else rule.condition(df)
-        steps[numeric_field(df, rule.column).name].append(f"int({crossed})")
-    bands = {f"_band_{i}": " + ".join(crossings) for i, crossings in enumerate(steps.values())}
-    value = quoted(measure)
-    cells = aggregate(
-        derive(df, **bands) if bands else df,
-        list(bands),
-        _rows="count(*)",
-        _hits=f"count_if({value} = {literal(target)})",
-        _values=f"count({value})",
-        _sum=f"sum(double({value}))",
-        **{column: f"min({quoted(column)})" for column in steps},
+    words, value = _membership_bits(df, list(sets.values())), quoted(measure)
+    totals = {
+        "_rows": "count(*)",
+        "_hits": f"count_if({value} = {literal(target)})",
+        "_values": f"count({value})",
+        "_sum": f"sum(double({value}))",
+    }
+    cells = aggregate(derive(df, **words), list(words), **totals)
+    word_of_set = f"{array_of(words)}[int(_set div {BITS_PER_WORD})]"
+    matches = derive(cells, _set=f"explode(sequence(0, {len(sets)}))").where(
+        f"_set < {len(sets)} AND getbit({word_of_set}, _set % {BITS_PER_WORD}) = 1"
     )
-    verdicts = array_of(meets_all(df, rules) for rules in sets.values()) if sets else "array(false)"
-    totals = ["_rows", "_hits", "_values", "_sum"]
-    matches = cells.selectExpr(*totals, f"posexplode({verdicts}) AS (_set, _met)").where("_met")
     every_set = df.sparkSession.range(len(sets), numPartitions=1).selectExpr("int(id) AS _set")
     sizes = aggregate(
         matches.unionByName(every_set, allowMissingColumns=True),
@@ -105,6 +109,19 @@ def sweep(
     return sizes.selectExpr(f"string(array({literals(sets)})[_set]) AS rule_set", "*").drop("_set")
 
 
+def _membership_bits(df: DataFrame, sets: Sequence[Sequence[Threshold]]) -> dict[str, str]:
+    """Columns of bits, in which a set's bit is on for the rows that meet all its thresholds."""
+    words = {}
+    for first in range(0, len(sets) + 1, BITS_PER_WORD):
+        users = defaultdict(int)
+        for bit, rules in enumerate(sets[first : first + BITS_PER_WORD]):
+            for rule in rules:
+                users[rule.condition(df)] |= 1 << bit
+        masks = [f"if({condition}, -1L, ~{bits}L)" for condition, bits in users.items()]
+        words[f"_sets_from_{first}"] = combined("&", masks, empty="-1L")
+    return words
+
+
 def sensitivity_grid(
     df: DataFrame, axes: Mapping[str, Mapping[int, Threshold]], measure: str, target: float
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.profiling import text_domains
 from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import attach, task_count, within_groups
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import is_small, reusable
 
 COPIES_PER_CHUNK = 100_000
 
@@ -22,10 +22,11 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     """
     counted = aggregate(df, df.columns, _surplus="count(*) - 1").where("_surplus > 0")
     chunks = derive(counted, _first=f"explode(sequence(1, _surplus, {COPIES_PER_CHUNK}))")
-    # The chunks are light until they are expanded, so their partitions must not be merged.
-    spread = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
+    if not is_small(df):
+        # The chunks are light until they are expanded, so their partitions must not be merged.
+        chunks = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
     last = f"least(_first + {COPIES_PER_CHUNK - 1}, _surplus)"
-    return project(derive(spread, _copy=f"explode(sequence(_first, {last}))"), df.columns)
+    return project(derive(chunks, _copy=f"explode(sequence(_first, {last}))"), df.columns)
 
 
 def conflicting_entries(

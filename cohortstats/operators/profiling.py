@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cohortstats.functions.numbers import missing_count, percentage, present
-from cohortstats.functions.sql import array_of, literal, literals, quoted, quoted_all, record
+from cohortstats.functions.sql import (
+    BITS_PER_WORD,
+    array_of,
+    literal,
+    literals,
+    quoted,
+    quoted_all,
+    record,
+)
 from cohortstats.operators.frames import aggregate, find_field, project, union_all
 from cohortstats.operators.skew import within_groups
 
 _SLOT_TYPES = {"number": "double", "whole": "bigint", "moment": "timestamp_ntz", "text": "string"}
 _FITS_DOUBLE = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.BooleanType)
-_BITS_PER_WORD = 63
 
 # True for the row of ``cell_frequencies`` that counts a column's missing cells.
 IS_MISSING = " AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)
@@ -169,7 +176,7 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     words: dict[str, list[str]] = {}
     names = []
     for index, field in enumerate(df.schema):
-        word, bit = f"_word_{index // _BITS_PER_WORD}", 1 << (index % _BITS_PER_WORD)
+        word, bit = f"_word_{index // BITS_PER_WORD}", 1 << (index % BITS_PER_WORD)
         words.setdefault(word, []).append(f"if({present(field)} IS NULL, {bit}L, 0L)")
         names.append(f"if({word} & {bit}L != 0, {literal(field.name)}, NULL)")
     masks = project(df, [], **{word: " | ".join(bits) for word, bits in words.items()})

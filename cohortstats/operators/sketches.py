@@ -1,4 +1,8 @@
-"""One-pass estimates from Spark's mergeable sketches. Only the sketches are shuffled."""
+"""One-pass estimates from Spark's sketches. Only the sketches are shuffled.
+
+Every task makes one sketch per group, and a very large table has so many tasks that merging their
+sketches would overload a single one. So they are merged in bundles first.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortstats.functions.numbers import present
-from cohortstats.functions.sql import all_present, array_of, literal, literals, quoted, record
+from cohortstats.functions.sql import (
+    ALL_ROWS,
+    ROWS_SO_FAR,
+    all_present,
+    array_of,
+    literal,
+    literals,
+    over,
+    quoted,
+    record,
+)
 from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.periods import period_array
 
-# 2**14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
+TASKS_PER_BUNDLE = 1000
+
+# 2**14 HyperLogLog registers: about 8 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
 
 
@@ -21,38 +37,49 @@ def approx_percentiles(
     percents: Sequence[float],
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Per group and ``pct``, a ``<measure>_value`` whose rank is within ``rank_error`` of it."""
+    """Per group and ``pct``, a ``<measure>_value`` whose rank is within ``rank_error`` of it.
+
+    Each bundle is reduced to values at even steps of rank, and these are pooled by weight. The
+    sketch and the steps each take up less than half of the allowed error.
+    """
+    accuracy, steps = math.ceil(2.5 / rank_error), math.ceil(1.1 / rank_error)
+    fractions = literals((step + 0.5) / steps for step in range(steps))
     value = f"double({quoted(measure)})"
-    fractions = f"array({literals(percent / 100 for percent in percents)})"
-    accuracy = math.ceil(2 / rank_error)
-    # The sketch cannot order NaN, so it sees infinity instead; ranks that high are put back below.
-    sketched = aggregate(
-        df.where(all_present([measure])),
-        keys,
-        value_count="count(*)",
-        _numbers=f"count_if(NOT isnan({value}))",
-        _highest=f"max(nanvl({value}, NULL))",
-        _values=f"percentile_approx(nanvl({value}, double('inf')), {fractions}, {accuracy})",
+    # The sketch cannot order NaN among numbers, so NaN gets a sketch of its own.
+    values = project(df.where(all_present([measure])), keys, _value=value, _nan=f"isnan({value})")
+    bundles = _per_bundle(
+        values,
+        [*keys, "_nan"],
+        _rows="count(*)",
+        _steps=f"percentile_approx(_value, array({fractions}), {accuracy})",
     )
-    top = f"if({fractions}[_i] * value_count > _numbers, double('nan'), _highest)"
+    pooled = derive(
+        project(bundles, [*keys, "_rows"], _value="explode(_steps)"),
+        _upto=f"sum(_rows) {over(keys, '_value', ROWS_SO_FAR)}",
+        _total=f"sum(_rows) {over(keys, '_value', ALL_ROWS)}",
+    )
+    picks = [f"min(if(_upto >= {literal(p / 100)} * _total, _value, NULL))" for p in percents]
+    found = aggregate(pooled, keys, value_count=f"sum(_rows) div {steps}", _picks=array_of(picks))
     return project(
-        sketched.selectExpr("*", "posexplode(_values) AS (_i, _value)"),
+        found.where("value_count > 0").selectExpr("*", "posexplode(_picks) AS (_i, _value)"),
         keys,
         pct=f"array({literals(percents)})[_i]",
         value_count="value_count",
-        **{f"{measure}_value": f"if(_value = double('inf'), {top}, _value)"},
+        **{f"{measure}_value": "_value"},
     )
 
 
 def approx_cardinalities(df: DataFrame) -> DataFrame:
     """Per column, the exact ``null_count`` and a ``distinct_estimate``; missing counts as one."""
-    columns = []
-    for field in df.schema:
-        value = present(field)
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {HLL_PRECISION})"
-        # A merged sketch is estimated from its registers alone, whatever order the rows came in.
-        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
-        gaps = f"count_if({value} IS NULL)"
+    hashes, partials, columns = {}, {}, []
+    for i, field in enumerate(df.schema):
+        hashes[f"_hash_{i}"] = f"if({present(field)} IS NULL, NULL, xxhash64({quoted(field.name)}))"
+        partials[f"_sketch_{i}"] = f"hll_sketch_agg(_hash_{i}, {HLL_PRECISION})"
+        partials[f"_gaps_{i}"] = f"count(*) - count(_hash_{i})"
+        merged, gaps = f"hll_union_agg(_sketch_{i})", f"coalesce(sum(_gaps_{i}), 0)"
+        # Merged with itself, a sketch is estimated from its registers alone, whatever order the
+        # rows came in.
+        estimate = f"hll_sketch_estimate(hll_union({merged}, {merged}))"
         columns.append(
             record(
                 column_name=literal(field.name),
@@ -60,7 +87,8 @@ def approx_cardinalities(df: DataFrame) -> DataFrame:
                 distinct_estimate=f"{estimate} + least({gaps}, 1)",
             )
         )
-    return aggregate(df, [], _columns=array_of(columns)).selectExpr("inline(_columns)")
+    bundles = _per_bundle(project(df, [], **hashes), [], **partials)
+    return aggregate(bundles, [], _columns=array_of(columns)).selectExpr("inline(_columns)")
 
 
 def approx_frequent_values(
@@ -72,13 +100,15 @@ def approx_frequent_values(
     that is under a quarter of ``min_share``, and the cut lies midway between the two shares.
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(15 / min_share)
-    sketched = aggregate(
+    bundles = _per_bundle(
         df.where(all_present([measure])),
         keys,
-        value_count="count(*)",
-        _top=f"approx_top_k(double({quoted(measure)}) + 0D, {listed}, {tracked})",
+        _rows="count(*)",
+        _sketch=f"approx_top_k_accumulate(double({quoted(measure)}) + 0D, {tracked})",
     )
-    candidates = sketched.selectExpr("*", "inline(_top) AS (_item, _count)")
+    top = f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {listed})"
+    merged = aggregate(bundles, keys, value_count="sum(_rows)", _top=top)
+    candidates = merged.selectExpr("*", "inline(_top) AS (_item, _count)")
     return project(
         candidates.where(f"_count >= {literal(0.75 * min_share)} * value_count"),
         keys,
@@ -90,12 +120,10 @@ def approx_frequent_values(
 
 def period_sketches(df: DataFrame, period: str, keys: Sequence[str], member: str) -> DataFrame:
     """Per period and group: the exact ``row_count``, and a ``sketch`` of the different members."""
-    return aggregate(
-        df.where(all_present([period, member])),
-        [period, *keys],
-        row_count="count(*)",
-        sketch=f"hll_sketch_agg({quoted(member)}, {HLL_PRECISION})",
-    )
+    groups, sketch = [period, *keys], f"hll_sketch_agg({quoted(member)}, {HLL_PRECISION})"
+    rows = df.where(all_present([period, member]))
+    bundles = _per_bundle(rows, groups, _rows="count(*)", _sketch=sketch)
+    return aggregate(bundles, groups, row_count="sum(_rows)", sketch="hll_union_agg(_sketch)")
 
 
 def members_by_period_range(sketches: DataFrame, period: str, keys: Sequence[str]) -> DataFrame:
@@ -110,3 +138,8 @@ def members_by_period_range(sketches: DataFrame, period: str, keys: Sequence[str
         row_count="sum(row_count)",
         member_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
     )
+
+
+def _per_bundle(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    bundled = derive(df, _bundle=f"spark_partition_id() div {TASKS_PER_BUNDLE}")
+    return aggregate(bundled, [*keys, "_bundle"], **aggregates)

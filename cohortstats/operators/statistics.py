@@ -164,7 +164,9 @@ def rollup_stats(
     finest = list(max(levels.values(), key=len))
     if any(list(used) != finest[: len(used)] for used in levels.values()):
         raise ValueError("the levels do not form a hierarchy")
-    keys, groups = {key: key for key in finest}, ["level_name", *finest]
+    keys = {key: key for key in finest}
+    # Sorting is quickest when the key with the most values comes first.
+    groups = [*reversed(finest), "level_name"]
     values = at_levels(project(df, [*finest, summary.measure]), keys, levels, "level_name")
     firsts = at_levels(_first_appearances(df, finest, distinct), keys, levels, "level_name")
     by_level = " ".join(f"WHEN {literal(name)} THEN _new_{len(k)}" for name, k in levels.items())

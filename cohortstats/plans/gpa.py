@@ -132,7 +132,7 @@ def record_gpa_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_gpa_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose GPA lies more than three robust deviations from their school's median."""
-    records = load_unique_records(spark, data_dir, "school_id", "gpa")
+    records = load_records(spark, data_dir).select("record_id", "school_id", "gpa")
     return outliers.median_outliers(records.where("school_id IS NOT NULL"), ["school_id"], "gpa")
 
 

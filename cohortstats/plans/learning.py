@@ -82,9 +82,7 @@ def student_habit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         [VALID_GOOUT, "free_time BETWEEN 1 AND 5", VALID_ATTENDANCE, "study_hours BETWEEN 0 AND 24"]
     )
     records = stored(load_unique_records(spark, data_dir, *habits, "gpa").where(usable))
-    points = stored(aggregate(records, habits, records="count(*)"))
-    model = fit_segments(points, habits, "records", SEGMENT_COUNT, start_from="goout")
-    segmented = model.assign(records)
+    segmented = fit_segments(records, habits, SEGMENT_COUNT, start_from="goout").assign(records)
     means = dict(aggregate(segmented, ["segment_no"], mean="avg(gpa)").collect())
     by_number = literals(means.get(number + 1) for number in range(SEGMENT_COUNT))
     mean_gpa = f"double(element_at(array({by_number}), segment_no))"

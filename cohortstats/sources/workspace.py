@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortstats.session import is_local
 from cohortstats.sources.filesystem import Location, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(_own_subfolder(spark, f"file:{tempfile.gettempdir()}", "cohortstats"))
     return context.getCheckpointDir()

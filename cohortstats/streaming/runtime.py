@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortstats.session import is_local
 from cohortstats.sources.csv_files import CSV_DIALECT, STUDENT_CSV_SCHEMA
 from cohortstats.sources.tables import SCHEMAS
 from cohortstats.sources.versions import VersionedTable
@@ -48,9 +49,12 @@ def watch_csv(
 def start(
     spark: SparkSession, writer: DataStreamWriter, progress: Progress, large_state: bool = False
 ) -> StreamingQuery:
-    """Start a query. ``large_state`` selects RocksDB, unless the session names a state store."""
+    """Start a query; ``large_state`` selects RocksDB. The session's own settings come first."""
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    wanted = LARGE_STATE_SETTINGS if large_state else {}
+    wanted = dict(LARGE_STATE_SETTINGS) if large_state else {}
+    if is_local(spark):
+        # Streams never merge partitions, and Spark's default of 200 state stores swamps a machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     # A query copies the session's settings as it starts, so they can be put back at once.
     try:

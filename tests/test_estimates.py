@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cohortstats.operators import sketches
 from cohortstats.operators.sampling import sample_per_group
-from cohortstats.operators.sketches import approx_cardinalities, approx_frequent_values
 from cohortstats.plans import estimates
 from tests.support import assert_same_rows, frame
 
@@ -54,8 +54,8 @@ def test_cardinalities_are_within_five_percent(spark, any_tables, records):
 
 def test_repeating_rows_does_not_change_a_cardinality(spark):
     df = spark.range(50_000, numPartitions=1).selectExpr("id", "id % 1500 AS a", "id % 1700 AS b")
-    repeated = df.union(df).repartition(7)
-    assert_same_rows(approx_cardinalities(df), approx_cardinalities(repeated).collect())
+    repeated = sketches.approx_cardinalities(df.union(df).repartition(7))
+    assert_same_rows(sketches.approx_cardinalities(df), repeated.collect())
 
 
 def test_frequent_values_are_found_and_rare_ones_are_not(spark, any_tables, records):
@@ -69,12 +69,17 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, any_tables, reco
             assert abs(row.count_estimate - counts[value]) <= 0.005 * size
 
 
-def test_frequent_values_survive_a_flood_of_unique_ones(spark):
-    df = spark.range(300_000, numPartitions=5).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 ELSE id END AS v"
+def test_sketches_keep_their_error_when_merged_in_several_bundles(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_BUNDLE", 3)
+    df = spark.range(300_000, numPartitions=7).selectExpr(
+        "id", "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 ELSE id END AS v"
     )
-    (row,) = approx_frequent_values(df, [], "v").collect()
-    assert (row.v, row.count_estimate) == (-1, pytest.approx(3000, abs=750))
+    (frequent,) = sketches.approx_frequent_values(df, [], "v").collect()
+    assert (frequent.v, frequent.count_estimate) == (-1, pytest.approx(3000, abs=750))
+    percentiles = sketches.approx_percentiles(df, [], "id", [1, 43, 99]).collect()
+    assert [row.id_value for row in percentiles] == pytest.approx([3000, 129_000, 297_000], abs=300)
+    (cardinality,) = sketches.approx_cardinalities(df.select("id")).collect()
+    assert cardinality.distinct_estimate == pytest.approx(300_000, rel=0.05)
 
 
 def test_students_per_term_range_are_within_five_percent(spark, any_tables, records):

@@ -163,9 +163,9 @@ def test_segments_are_settled_and_tighter_than_going_out_levels(spark, any_table
 
 @pytest.mark.parametrize("point_count", [0, 1, 3, 7])
 def test_all_segments_are_used_if_there_are_enough_points(spark, point_count):
-    rows = [(1, x * x / 10, 3) for x in range(point_count)]
-    points = frame(spark, rows, "g int, x double, n int")
-    model = fit_segments(points, ["g", "x"], "n", count=5, start_from="g")
+    rows = [(1, 0.1 * 100**x) for x in range(point_count)] * 3
+    points = frame(spark, rows, "g int, x double")
+    model = fit_segments(points, ["g", "x"], count=5, start_from="g")
     assert len({row.segment_no for row in model.assign(points).collect()}) == min(point_count, 5)
 
 

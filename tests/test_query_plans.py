@@ -45,7 +45,7 @@ def test_statistics_of_hot_groups_read_only_their_columns(plan_of, spark_at_scal
         ("school_perfect_gpa_rate", 1),
         ("threshold_funnel", 1),
         ("top_record_per_school_term", 1),
-        ("approx_column_cardinalities", 1),
+        ("approx_column_cardinalities", 2),
         ("threshold_sets_sweep", 2),
         ("wide_column_profile", 2),
         ("group_stats", 2),

@@ -62,6 +62,13 @@ def test_each_invalid_argument_is_reported_and_spoils_only_its_set(spark):
     assert [(argument.rule_set, argument.arg_no) for argument in invalid] == [("b", 2), ("b", 3)]
 
 
+def test_sweep_of_more_sets_than_a_word_has_bits(spark):
+    df = frame(spark, [(x, 4.0) for x in [*range(200), None]], "x int, v double")
+    sets = {f"from {n}": [at_least("x", n), at_most("x", 150)] for n in range(125)} | {"all": []}
+    expected = [(f"from {n}", 151 - n, 151 - n, 4.0) for n in range(125)] + [("all", 201, 201, 4.0)]
+    assert_same_rows(sweep(df, sets, "v", 4.0), expected)
+
+
 def test_cohorts_of_an_empty_table_are_listed_with_zero_counts(any_spark):
     df = frame(any_spark, [], "x int, v double")
     assert_same_rows(sweep(df, {"a": [at_least("x", 1)]}, "v", 4.0), [("a", 0, 0, None)])
