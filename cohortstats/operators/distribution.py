@@ -18,7 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import ALL_ROWS, ROWS_SO_FAR, array_of, literal, over, quoted
+from cohortstats.functions.sql import (
+    ALL_ROWS,
+    ROWS_SO_FAR,
+    array_of,
+    literal,
+    over,
+    quoted,
+    quoted_all,
+)
 from cohortstats.operators.frames import (
     aggregate,
     derive,
@@ -168,7 +176,8 @@ def _place(count: str, percent: float) -> str:
 
 def _slices_with_ranks(runs: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
     """The slices of each group that hold a value next to one of the percentiles."""
-    sizes = aggregate(runs.where("_low IS NOT NULL"), [*keys, "_slice"], _size="sum(_rows)")
+    gathered = runs.repartition(*quoted_all(keys)) if keys else runs
+    sizes = aggregate(gathered.where("_low IS NOT NULL"), [*keys, "_slice"], _size="sum(_rows)")
     placed = derive(
         sizes,
         _upto=f"sum(_size) {over(keys, '_slice', ROWS_SO_FAR)}",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import literals, over, quoted, quoted_all
 from cohortstats.operators.frames import aggregate, derive, find_field, join_groups
-from cohortstats.sources.workspace import is_small
+from cohortstats.sources.workspace import is_small, small_input_bytes
 
 # The input is thought of as a number of equal shares, a few per task. A group that is seen
 # SAMPLE_PER_SHARE times in the sample holds about one share or more, and counts as hot. So there
@@ -27,6 +27,9 @@ MAX_SHARES = 16_384
 SAMPLE_PER_SHARE = 32
 SAMPLE_SEED = 7
 
+# A row of a few keys and numbers. If even the largest group is a small input, none is hot.
+SHUFFLED_ROW_BYTES = 50
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -130,6 +133,9 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None =
     value = f"double({quoted(sliced_by) if sliced_by else 'NULL'})"
     sample = df.sample(fraction, SAMPLE_SEED).selectExpr(_key_hash(keys), value).collect()
     seen = Counter(key_hash for key_hash, _ in sample)
+    largest_group_bytes = max(seen.values(), default=0) / fraction * SHUFFLED_ROW_BYTES
+    if largest_group_bytes < small_input_bytes(df.sparkSession):
+        return HotGroups(tuple(keys), measured=True)
     shares = {key: n / SAMPLE_PER_SHARE for key, n in seen.items() if n >= SAMPLE_PER_SHARE}
     slices = Slices.from_sample(number for key_hash, number in sample if key_hash in shares)
     return HotGroups(tuple(keys), shares, slices, measured=True)

@@ -62,10 +62,14 @@ def is_small(df: DataFrame) -> bool:
 
     This runs no job. A source of unknown size does not count as small.
     """
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < limit
+    return sum(int(str(size)) for size in sizes) < small_input_bytes(df.sparkSession)
+
+
+def small_input_bytes(spark: SparkSession) -> int:
+    """Up to how many bytes an input counts as light work for a single task."""
+    return int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def _own_subfolder(spark: SparkSession, parent: str, label: str) -> str:
