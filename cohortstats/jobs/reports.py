@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortstats.conventions import PERFECT_GPA, STANDARD_THRESHOLDS
 from cohortstats.jobs.outputs import write_outputs
 from cohortstats.operators.frames import aggregate, derive, find_field, project
-from cohortstats.operators.mean_split import mean_split
+from cohortstats.operators.mean_split import MEAN_OF_LEVELS, level_totals, split_levels
 from cohortstats.operators.rates import target_rate
+from cohortstats.operators.skew import HotGroups
 from cohortstats.operators.statistics import group_stats
-from cohortstats.operators.thresholds import Threshold, threshold_filter
-from cohortstats.session import concurrently
+from cohortstats.operators.thresholds import Threshold, meets_all
 from cohortstats.sources.csv_files import read_student_csv
 from cohortstats.sources.workspace import reusable, stored
 
@@ -75,15 +75,19 @@ def report_tables(
     """The three tables of the student report, from any table with its columns.
 
     In the published format the median has 32 bits, and a missing GPA can be the mode.
+
+    Parsing CSV is the costliest step, so the input is read once. What is kept of it is the few
+    columns that the statistics need, and the whole row only where it meets the thresholds.
     """
-    selected = threshold_filter(dataset, thresholds)
     keys = _as_in_header(dataset, groups)
-    columns = _parsed_once(dataset, [*keys, GO_OUT, GPA])
-    stats = group_stats(columns, keys, GPA, count_nulls=True)
+    selected = f"if({meets_all(dataset, thresholds)}, struct(*), NULL)"
+    needed = _as_in_header(dataset, [*keys, GO_OUT, GPA])
+    parsed = reusable(project(dataset, needed, _selected=selected))
+    stats = group_stats(parsed, keys, GPA, count_nulls=True)
     return {
-        "threshold": selected,
+        "threshold": parsed.where("_selected IS NOT NULL").select("_selected.*"),
         "group": derive(stats, **{MEDIAN: f"float({MEDIAN})"}),
-        RATE_FOLDER: target_rate(columns, [GO_OUT], PERFECT_GPA).orderBy(GO_OUT),
+        RATE_FOLDER: target_rate(parsed, [GO_OUT], PERFECT_GPA).orderBy(GO_OUT),
     }
 
 
@@ -94,12 +98,11 @@ def _split_median_tables(dataset: DataFrame) -> dict[str, DataFrame]:
 
 
 def _age_tables(dataset: DataFrame) -> dict[str, DataFrame]:
-    columns = _parsed_once(dataset, [AGE, GO_OUT, GPA])
-    totals = [
-        mean_split(columns, AGE, GPA),
-        aggregate(columns, [GO_OUT], _avg=f"avg({GPA})", **PERFECT_GPA.formulas),
-    ]
-    split, by_goout = concurrently(dataset.sparkSession, stored, totals)
+    """One pass reduces the input to totals per age and going-out level; all else follows."""
+    marked = derive(dataset, _perfect=PERFECT_GPA.condition)
+    levels = stored(level_totals(marked, [GO_OUT, "_perfect"], AGE, GPA))
+    split = split_levels(levels, HotGroups(keys=()), GPA)
+    rates = PERFECT_GPA.figures("sum(_rows)", "sum(if(_perfect, _rows, 0))")
     return {
         "average_age": project(split, [], **{f"avg({AGE})": "split_mean"}),
         "average_gpa": project(
@@ -109,8 +112,8 @@ def _age_tables(dataset: DataFrame) -> dict[str, DataFrame]:
             avg_gpa_young=f"avg_{GPA}_above",
             avg_gpa_old=f"avg_{GPA}_below",
         ),
-        "gpa_goout": project(by_goout, [GO_OUT], **{f"avg({GPA})": "_avg"}),
-        RATE_FOLDER: by_goout.drop("_avg").orderBy(GO_OUT),
+        "gpa_goout": aggregate(levels, [GO_OUT], **{f"avg({GPA})": MEAN_OF_LEVELS}),
+        RATE_FOLDER: aggregate(levels, [GO_OUT], **rates).orderBy(GO_OUT),
     }
 
 
@@ -119,11 +122,6 @@ def _as_in_header(dataset: DataFrame, names: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(find_field(dataset, name).name for name in names))
 
 
-def _parsed_once(dataset: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The few columns that the statistics read, so that their passes need not parse CSV again."""
-    return reusable(project(dataset, _as_in_header(dataset, names)))
-
-
 def _run(
     spark: SparkSession,
     dataset_file: str,

@@ -16,6 +16,9 @@ from cohortstats.sources.workspace import stored
 
 MAX_SPLIT_DEPTH = 10
 
+# The mean of the measure over any rows of ``level_totals``.
+MEAN_OF_LEVELS = "try_divide(sum(_sum), sum(_values))"
+
 
 def label_sides(df: DataFrame, column: str) -> DataFrame:
     """The rows off the overall mean, with their ``side`` (above, below) and ``split_mean``."""
@@ -77,7 +80,8 @@ def mean_split(df: DataFrame, column: str, measure: str, keys: Sequence[str] = (
 def level_totals(df: DataFrame, keys: Sequence[str], column: str, measure: str) -> DataFrame:
     """Totals per group and value of ``column``: all that a split needs, wherever the mean ends up.
 
-    They only ever grow, so they also serve as the state of a stream.
+    Each ``_level`` has its ``_rows``, and the count (``_values``) and ``_sum`` of the measure. They
+    are only ever added to, so they also serve as the state of a stream.
     """
     return aggregate(
         project(df, keys, _level=_number(column), _measure=f"double({quoted(measure)})"),
@@ -132,7 +136,7 @@ def recursive_split(
             ["_band"],
             row_count="sum(_rows)",
             split_mean="sum(_level * _rows) / sum(_rows)",
-            average="try_divide(sum(_sum), sum(_values))",
+            average=MEAN_OF_LEVELS,
         ).collect()
         if not found:
             break

@@ -26,11 +26,14 @@ class Target:
     @property
     def formulas(self) -> dict[str, str]:
         """The aggregates ``total_count``, ``<label>_count`` and ``<label>_percentage``."""
-        hits = f"count_if({self.condition})"
+        return self.figures("count(*)", f"count_if({self.condition})")
+
+    def figures(self, rows: str, hits: str) -> dict[str, str]:
+        """The same three columns, from any two expressions that count the rows and the hits."""
         return {
-            "total_count": "count(*)",
+            "total_count": rows,
             f"{self.label}_count": hits,
-            f"{self.label}_percentage": percentage(hits, "count(*)"),
+            f"{self.label}_percentage": percentage(hits, rows),
         }
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import literals, over, quoted, quoted_all
+from cohortstats.functions.sql import literals, over, quoted, quoted_all, record
 from cohortstats.operators.frames import aggregate, derive, find_field, join_groups
 from cohortstats.sources.workspace import is_small, small_input_bytes
 
@@ -185,6 +185,9 @@ def attach(
 
 def with_group_totals(df: DataFrame, hot: HotGroups, **aggregates: str) -> DataFrame:
     """Add aggregates of each row's whole group, given as single calls such as ``max(x)``."""
+    if not hot.keys:
+        overall = aggregate(df, [], _totals=record(**aggregates)).scalar()
+        return df.withColumn("_totals", overall).select("*", "_totals.*").drop("_totals")
     if hot:
         return attach(df, aggregate(df, hot.keys, **aggregates), hot.keys, hot=hot)
     return derive(df, **{name: f"{call} {over(hot.keys)}" for name, call in aggregates.items()})

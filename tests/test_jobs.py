@@ -11,6 +11,7 @@ from cohortstats.jobs.incremental import IncrementalStats
 from cohortstats.jobs.outputs import is_complete
 from cohortstats.jobs.record_table import RecordTable
 from cohortstats.jobs.reports import student_report
+from cohortstats.operators.thresholds import at_least
 from cohortstats.sources.tables import SCHEMAS, load_records
 from tests.awkward_tables import correction_row, record_row
 from tests.support import arrow_table, assert_same_rows, frame
@@ -87,6 +88,15 @@ def test_report_without_thresholds_or_groups_covers_everything(run, dataset, out
     assert [row["median_GPA"] for row in json_rows(output / "group")] == [3.5]
 
 
+def test_report_accepts_headers_with_dots_and_spaces(any_spark, tmp_path, output):
+    (tmp_path / "odd.csv").write_text("goout,gpa,Class no.,a`b\n1,2.0,7,x\n1,3.0,8,y\n")
+    student_report(
+        any_spark, str(tmp_path / "odd.csv"), str(output), [at_least("class NO.", 8)], ["a`b"]
+    )
+    assert json_rows(output / "threshold") == [{"goout": 1, "gpa": 3.0, "Class no.": 8, "a`b": "y"}]
+    assert {row["a`b"]: row["mode_GPA"] for row in json_rows(output / "group")} == {"x": 2, "y": 3}
+
+
 @pytest.mark.parametrize(
     "argv",
     [
@@ -235,6 +245,27 @@ def test_a_batch_counts_once_even_after_a_stopped_refresh(any_spark, output, mon
     assert_same_rows(stats.report(2).select(figures), [(7, 3.5, 5.0)])
 
 
+def test_batches_and_terms_can_be_offered_twice(run, parquet_file, spark, tmp_path):
+    batch = str(parquet_file([record_row(1, term=20221, gpa=3.0)], "student_records"))
+    assert run("refresh-stats", "--input", batch, "--batch_no", 1)
+    assert not run("refresh-stats", "--input", batch, "--batch_no", 1)
+    for _ in range(2):
+        table = run_command(spark, ["reload-terms", "--input", batch, f"--output={tmp_path}/terms"])
+    assert table.count() == 1
+
+
+def test_a_batch_that_breaks_learned_rules_fails_the_command(spark, run, parquet_file, tmp_path):
+    past, bad = (
+        parquet_file([record_row(n, age=low + n % 4) for n in range(200)], "student_records")
+        for low in (14, 140)
+    )
+    rules = str(tmp_path / "rules")
+    run_command(spark, ["suggest-rules", "--input", str(past), "--output", rules])
+    run("enforce-rules", "--input", past, "--rules", rules)
+    with pytest.raises(SystemExit, match="1 rules did not pass"):
+        run("enforce-rules", "--input", bad, "--rules", rules)
+
+
 def test_an_analysis_can_be_run_by_name(run, awkward_tables, output):
     run("analysis", "table_shape", "--data_dir", awkward_tables)
     assert json_rows(output) == [{"row_count": 1963, "column_count": 18}]
