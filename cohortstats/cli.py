@@ -14,12 +14,15 @@ from cohortstats.jobs.record_table import RecordTable
 from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.plans import analyses
 from cohortstats.session import job_session
+from cohortstats.sources.filesystem import Location
 from cohortstats.sources.json_files import replace_json
 from cohortstats.sources.parquet_files import reload_divisions, replace_parquet
 from cohortstats.streaming import forwarding, running_reports
 from cohortstats.streaming.corrected_rate import CorrectedRate
 from cohortstats.streaming.runtime import Progress, watch_csv, watch_table
 
+INPUT_ARGUMENTS = ("dataset_file", "input", "input_folder", "records", "rules", "data_dir")
+
 # Jobs of the form job(spark, dataset_file, output).
 CSV_JOBS = {
     "split-median-report": reports.split_median_report,
@@ -49,13 +52,12 @@ RECORD_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are refused before Spark starts."""
     args = build_parser().parse_args(argv)
-    args.run(job_session(args.app_name), args)
+    _run(job_session(args.app_name), args)
 
 
 def run_command(spark: SparkSession, argv: Sequence[str]):
     """Run one command in an existing session, and return what its job returns."""
-    args = build_parser().parse_args(argv)
-    return args.run(spark, args)
+    return _run(spark, build_parser().parse_args(argv))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -111,6 +113,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, args: argparse.Namespace):
+    """Spark empties a folder before it writes it, so no input may lie within the output."""
+    output = Location(spark, args.output)
+    for name in INPUT_ARGUMENTS:
+        if name in args and output.contains(Location(spark, getattr(args, name))):
+            raise SystemExit(f"{name} must not lie within the output {args.output}")
+    return args.run(spark, args)
+
+
 def _csv_job(spark: SparkSession, args: argparse.Namespace):
     return args.job(spark, args.dataset_file, args.output)
 

@@ -11,7 +11,7 @@ from cohortstats.operators.frames import aggregate, derive
 from cohortstats.operators.profiling import column_profile, text_domains
 from cohortstats.operators.text_types import with_inferred_types
 from cohortstats.sources.csv_files import read_csv
-from cohortstats.sources.workspace import stored
+from cohortstats.sources.workspace import reusable
 
 
 def profile_dataset(spark: SparkSession, dataset_file: str, output: str) -> dict[str, DataFrame]:
@@ -21,8 +21,8 @@ def profile_dataset(spark: SparkSession, dataset_file: str, output: str) -> dict
     column, and ``duplicates`` the records after their first occurrence. The last two can be as
     large as the input, which is why they are written rather than printed.
     """
-    dataset = stored(with_inferred_types(read_csv(spark, dataset_file, inferSchema="false")))
-    duplicates = stored(surplus_copies(dataset))
+    dataset = reusable(with_inferred_types(read_csv(spark, dataset_file, inferSchema="false")))
+    duplicates = reusable(surplus_copies(dataset))
     columns = derive(
         column_profile(dataset).drop("min_time", "max_time"),
         data_type="if(data_type IN ('double', 'string'), data_type, 'integer')",

@@ -12,19 +12,29 @@ class Location:
     """One path, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this path or lies below it."""
+        return child(other.uri, "").startswith(child(self.uri, ""))
+
     def parents_of_matches(self) -> list[str]:
         """Take the path as a glob pattern and name the folder that holds each match."""
         matches = self._files.globStatus(self._path) or []
         return [match.getPath().getParent().getName() for match in matches]
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small file."""
         stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
@@ -32,6 +42,7 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -41,7 +52,7 @@ class Location:
     def make_folder(self) -> "OwnFolder":
         """Create the path as a new folder. Only folders made this way can be removed."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         return OwnFolder(self._files, self._path)
 
@@ -54,7 +65,9 @@ class OwnFolder:
         self._path = path
 
     def remove(self) -> None:
+        """Remove the folder now."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)

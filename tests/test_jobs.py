@@ -143,6 +143,13 @@ def test_an_unknown_column_fails_before_any_folder_is_touched(spark, run, datase
     assert not output.exists()
 
 
+def test_a_job_refuses_to_replace_its_own_input(spark, parquet_file):
+    file = parquet_file([record_row(1)], "student_records")
+    with pytest.raises(SystemExit, match="must not lie within the output"):
+        run_command(spark, ["deduplicate", f"--input={file}", f"--output={file.parent.as_uri()}/"])
+    assert file.exists()
+
+
 def test_split_median_report_writes_the_median_apart(run, dataset, output):
     run("split-median-report", "--dataset_file", dataset)
     groups, medians = json_rows(output / "group"), json_rows(output / "median")

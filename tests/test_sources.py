@@ -109,6 +109,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert files and all(file.startswith(f"{tmp_path.as_uri()}/") for file in files)
 
 
+def test_a_local_session_without_the_setting_makes_its_own_folder(spark, tmp_path, monkeypatch):
+    session, chosen = spark.newSession(), [None]
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset(SHARED_FOLDER_SETTING)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(session) == shared_folder(session) == f"file:{next(tmp_path.iterdir())}"
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
