@@ -6,6 +6,7 @@ of any size is spread over the tasks and a bad line never spoils its neighbours.
 
 import re
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -72,7 +73,8 @@ def read_into_schema(lines: DataFrame, schema: str, required: Sequence[str] = ()
     (a value that does not fit its type).
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    letters = "transform(_fields, name -> lower(regexp_replace(name, '[^A-Za-z]', '')))"
+    lowered = f"translate(name, {literal(ascii_uppercase)}, {literal(ascii_lowercase)})"
+    letters = f"transform(_fields, name -> regexp_replace({lowered}, '[^a-z]', ''))"
     layouts = project(
         derive(_headers(lines), _names=letters),
         ["file_id"],

@@ -49,6 +49,15 @@ def test_small_files_are_not_sampled(spark, sample_tables):
     assert not find_hot_groups(load_records(spark, sample_tables), ["race"]).measured
 
 
+def test_groups_that_are_all_light_are_gathered_instead_of_split(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_SETTING, "400000")
+    even = session.range(ROWS).selectExpr("id % 20 AS k")
+    light, heavy = find_hot_groups(even, ["k"]), find_hot_groups(skewed(session), ["k"])
+    assert heavy and light.measured and not light
+    assert light.gather_others(even).count() == ROWS
+
+
 def test_join_spreads_the_hot_key_even_if_key_types_differ(cluster):
     df = skewed(cluster).fillna(-1, ["k"])
     lookup = cluster.range(-1, 2000).selectExpr("int(id) AS k", "id * 2 AS twice")
