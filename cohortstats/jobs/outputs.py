@@ -13,6 +13,13 @@ STATUS_FILE = "_STATUS"
 RUNNING, COMPLETE = "running", "complete"
 
 
+def begin_run(spark: SparkSession, output: str) -> None:
+    """Withdraw an earlier run's status, so that it cannot pass for the success of this run."""
+    status = Location(spark, child(output, STATUS_FILE))
+    if status.exists():
+        status.write_text(json.dumps({"state": RUNNING}))
+
+
 def write_outputs(
     spark: SparkSession,
     output: str,

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortstats.jobs.outputs import write_outputs
+from cohortstats.jobs.outputs import begin_run, write_outputs
 from cohortstats.operators.duplicates import surplus_copies
 from cohortstats.operators.frames import aggregate, derive
 from cohortstats.operators.profiling import column_profile, text_domains
@@ -21,6 +21,7 @@ def profile_dataset(spark: SparkSession, dataset_file: str, output: str) -> dict
     column, and ``duplicates`` the records after their first occurrence. The last two can be as
     large as the input, which is why they are written rather than printed.
     """
+    begin_run(spark, output)
     dataset = reusable(with_inferred_types(read_csv(spark, dataset_file, inferSchema="false")))
     duplicates = reusable(surplus_copies(dataset))
     columns = derive(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import PERFECT_GPA, STANDARD_THRESHOLDS
-from cohortstats.jobs.outputs import write_outputs
+from cohortstats.jobs.outputs import begin_run, write_outputs
 from cohortstats.operators.frames import aggregate, derive, find_field, project
 from cohortstats.operators.mean_split import MEAN_OF_LEVELS, level_totals, split_levels
 from cohortstats.operators.rates import target_rate
@@ -131,6 +131,7 @@ def _run(
     before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     started = time.monotonic()
+    begin_run(spark, output)
     dataset = read_student_csv(spark, dataset_file, schema)
     dataset.printSchema()
     written = write_outputs(spark, output, tables(dataset), before_write)

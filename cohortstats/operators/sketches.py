@@ -40,9 +40,9 @@ def approx_percentiles(
     """Per group and ``pct``, a ``<measure>_value`` whose rank is within ``rank_error`` of it.
 
     Each bundle is reduced to values at even steps of rank, and these are pooled by weight. The
-    sketch and the steps each take up less than half of the allowed error.
+    sketch and the steps each take up a quarter of the allowed error.
     """
-    accuracy, steps = math.ceil(2.5 / rank_error), math.ceil(1.1 / rank_error)
+    accuracy, steps = math.ceil(4 / rank_error), math.ceil(2 / rank_error)
     fractions = literals((step + 0.5) / steps for step in range(steps))
     value = f"double({quoted(measure)})"
     # The sketch cannot order NaN among numbers, so NaN gets a sketch of its own.

@@ -137,6 +137,13 @@ def test_a_stopped_report_is_not_complete_and_its_rerun_leaves_nothing_stale(
     assert len(groups) == 5 and not any("GoOut" in row for row in groups)
 
 
+def test_a_run_that_fails_while_reading_does_not_pass_for_complete(spark, run, dataset, output):
+    run("age-report", "--dataset_file", dataset)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run("age-report", "--dataset_file", f"{dataset}.absent")
+    assert not is_complete(spark, str(output)) and json_rows(output / "average_age")
+
+
 def test_an_unknown_column_fails_before_any_folder_is_touched(spark, run, dataset, output):
     with pytest.raises(ValueError, match="ShoeSize"):
         run("report", "--dataset_file", dataset, "--group", "ShoeSize")
