@@ -15,7 +15,7 @@ from cohortstats.operators.skew import HotGroups
 from cohortstats.operators.statistics import group_stats
 from cohortstats.operators.thresholds import Threshold, meets_all
 from cohortstats.sources.csv_files import read_student_csv
-from cohortstats.sources.workspace import reusable, stored
+from cohortstats.sources.workspace import stored
 
 GPA, GO_OUT, AGE = "GPA", "GoOut", "Age"
 MEDIAN = f"median_{GPA}"
@@ -82,7 +82,7 @@ def report_tables(
     keys = _as_in_header(dataset, groups)
     selected = f"if({meets_all(dataset, thresholds)}, struct(*), NULL)"
     needed = _as_in_header(dataset, [*keys, GO_OUT, GPA])
-    parsed = reusable(project(dataset, needed, _selected=selected))
+    parsed = stored(project(dataset, needed, _selected=selected))
     stats = group_stats(parsed, keys, GPA, count_nulls=True)
     return {
         "threshold": parsed.where("_selected IS NOT NULL").select("_selected.*"),

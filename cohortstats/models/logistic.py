@@ -14,7 +14,7 @@ from cohortstats.functions.sql import array_of, literal, quoted
 from cohortstats.operators.frames import aggregate, derive
 from cohortstats.operators.ranking import with_running_totals
 from cohortstats.sources.filesystem import Location
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-9
@@ -64,7 +64,7 @@ def score_quality(df: DataFrame, keys: Sequence[str], probability: str, label: s
     """
     chance, is_positive = quoted(probability), quoted(label)
     counts = {"_yes": f"count_if({is_positive})", "_no": f"count_if(NOT {is_positive})"}
-    scores = reusable(aggregate(df, [*keys, probability], **counts))
+    scores = stored(aggregate(df, [*keys, probability], **counts))
     squares = f"_yes * pow(1 - {chance}, 2) + _no * pow({chance}, 2)"
     return aggregate(
         with_running_totals(scores, keys, probability, _no="_no"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortstats.functions.sql import array_of, literal, quoted
 from cohortstats.operators.frames import aggregate, derive, literal_table
 from cohortstats.operators.ranking import with_running_totals
-from cohortstats.sources.workspace import reusable, stored
+from cohortstats.sources.workspace import stored
 
 MAX_DEPTH = 8
 
@@ -60,7 +60,7 @@ def _best_cuts(points: DataFrame, features: Sequence[str], cuts: Cuts) -> Cuts:
         f"{_leaf(cuts)} AS _leaf", "_rows", "_sum", f"posexplode({values}) AS (_feature, _value)"
     )
     keys = ["_leaf", "_feature"]
-    totals = reusable(aggregate(stacked, [*keys, "_value"], _rows="sum(_rows)", _sum="sum(_sum)"))
+    totals = stored(aggregate(stacked, [*keys, "_value"], _rows="sum(_rows)", _sum="sum(_sum)"))
     candidates = with_running_totals(totals, keys, "_value", n="_rows", s="_sum")
     surplus = "(s_upto - s_total * n_upto / n_total)"
     gain = f"{surplus} * {surplus} * n_total / n_upto / (n_total - n_upto)"

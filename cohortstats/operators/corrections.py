@@ -13,7 +13,7 @@ from cohortstats.operators.distribution import Summary, summarize
 from cohortstats.operators.frames import aggregate, derive, project, union_all
 from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import attach
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 RECORD_ID = "record_id"
 PRECEDENCE = ("corrected_at", "correction_id")
@@ -63,16 +63,16 @@ def correction_impact(
     down first, so the cost of the statistics follows the reach of the corrections.
     """
     values = [*keys, measure]
-    winners = reusable(winning_corrections(corrections, values))
+    winners = stored(winning_corrections(corrections, values))
     named_ids = project(winners, [RECORD_ID], _named="true")
     arrivals = project(winners.where(IS_CURRENT), values, _old="false", _new="true")
     departures = attach(project(records, [RECORD_ID, *keys]), named_ids, [RECORD_ID], "left_semi")
-    affected = reusable(project(union_all([departures, arrivals]), keys).distinct())
+    affected = stored(project(union_all([departures, arrivals]), keys).distinct())
     members = attach(project(records, [RECORD_ID, *values]), affected, keys, "left_semi").distinct()
     before = members.join(named_ids, RECORD_ID, "left")
     versions = project(before, values, _old="true", _new="_named IS NULL").unionByName(arrivals)
     states = derive(
-        reusable(versions), _after="explode(if(_old AND _new, array(false, true), array(_new)))"
+        stored(versions), _after="explode(if(_old AND _new, array(false, true), array(_new)))"
     )
     stats = summarize(states, [*keys, "_after"], Summary(measure, target=target))
     figures = {

@@ -36,7 +36,7 @@ from cohortstats.operators.frames import (
     union_all,
 )
 from cohortstats.operators.skew import Slices, attach, find_hot_groups
-from cohortstats.sources.workspace import reusable, stored
+from cohortstats.sources.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def summarize_overlapping(
     coarse = into_groups(stored(_slice_runs(sliced, cells, summary)))
     wanted = stored(_slices_with_ranks(coarse, keys, summary))
     to_open = project(join_groups(coarse, wanted, group_slice, "left_semi"), cell_slice).distinct()
-    opened = attach(sliced, reusable(to_open), cell_slice, "left_semi")
+    opened = attach(sliced, stored(to_open), cell_slice, "left_semi")
     fine = _value_runs(opened, cell_slice, summary)
     runs = join_groups(coarse, wanted, group_slice, "left_anti").unionByName(
         join_groups(into_groups(fine), wanted, group_slice, "left_semi")

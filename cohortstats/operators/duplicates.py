@@ -9,7 +9,7 @@ from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.profiling import text_domains
 from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import attach, task_count, within_groups
-from cohortstats.sources.workspace import is_small, reusable
+from cohortstats.sources.workspace import stored
 
 COPIES_PER_CHUNK = 100_000
 
@@ -22,9 +22,8 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     """
     counted = aggregate(df, df.columns, _surplus="count(*) - 1").where("_surplus > 0")
     chunks = derive(counted, _first=f"explode(sequence(1, _surplus, {COPIES_PER_CHUNK}))")
-    if not is_small(df):
-        # The chunks are light until they are expanded, so their partitions must not be merged.
-        chunks = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
+    # The chunks are light until they are expanded, so their partitions must not be merged.
+    chunks = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
     last = f"least(_first + {COPIES_PER_CHUNK - 1}, _surplus)"
     return project(derive(chunks, _copy=f"explode(sequence(_first, {last}))"), df.columns)
 
@@ -93,6 +92,6 @@ def with_usual_spelling(df: DataFrame, column: str) -> DataFrame:
     """Replace each label in a text column by the usual spelling among its variants."""
     variants = spelling_variants(text_domains(project(df, [column])))
     unusual = variants.where("spelling != usual_spelling")
-    fixes = reusable(project(unusual, [], **{column: "spelling"}, _usual="usual_spelling"))
+    fixes = stored(project(unusual, [], **{column: "spelling"}, _usual="usual_spelling"))
     fixed = derive(attach(df, fixes, [column]), **{column: f"coalesce(_usual, {quoted(column)})"})
     return fixed.drop("_usual")

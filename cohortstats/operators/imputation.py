@@ -9,7 +9,7 @@ from cohortstats.operators.frames import aggregate, derive, project, union_all
 from cohortstats.operators.frequencies import group_mode
 from cohortstats.operators.skew import attach
 from cohortstats.operators.statistics import group_median
-from cohortstats.sources.workspace import reusable, stored
+from cohortstats.sources.workspace import stored
 
 
 def fill_by_group(
@@ -21,7 +21,7 @@ def fill_by_group(
     Columns filled with a median become doubles. Only rows with a gap go through the join.
     """
     fills = {column: f"_fill_{i}" for i, column in enumerate([*medians, *modes])}
-    rows = reusable(df)
+    rows = stored(df)
     # The null key stands for the whole table, so every row counts towards it as well.
     scoped = derive(rows, **{key: f"explode(array_distinct(array({quoted(key)}, NULL)))"})
     typical = [

@@ -10,7 +10,7 @@ from cohortstats.functions.sql import ALL_ROWS, literal, over, quoted
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, union_all
 from cohortstats.operators.skew import attach, find_hot_groups
 from cohortstats.operators.statistics import group_median
-from cohortstats.sources.workspace import is_small, stored
+from cohortstats.sources.workspace import stored
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
@@ -89,9 +89,7 @@ def sigma_clipped_stats(
         if not progress.unsettled:
             break
         bounds = state.where(unsettled)
-        if is_small(values):
-            working_set = values
-        elif working_set is None or progress.core_is_cut:
+        if working_set is None or progress.core_is_cut:
             bounded = attach(values, bounds, keys, "inner")
             working_set = _core_and_tails(bounded.where(kept), keys)
         remaining = attach(working_set, bounds, keys, "inner").where(kept)

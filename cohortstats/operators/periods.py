@@ -16,7 +16,7 @@ from cohortstats.operators.frames import (
 from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import within_groups
 from cohortstats.operators.statistics import compare_samples
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 # Periods come from the calendar and do not grow with the data. A column with more values than
 # this is refused as not being a period.
@@ -38,7 +38,7 @@ def distribution_drift(df: DataFrame, period: str, columns: Sequence[str]) -> Da
     """
     this = quoted(period)
     values = stack_numbers(df.where(f"{this} IS NOT NULL"), [period], columns, "column_name")
-    counts = reusable(aggregate(values, [period, "column_name", "_value"], _rows="count(_value)"))
+    counts = stored(aggregate(values, [period, "column_name", "_value"], _rows="count(_value)"))
     periods = period_array(df, period)
 
     # A period's counts take part twice: in its own comparison, and in that of the next period.

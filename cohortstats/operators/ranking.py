@@ -1,14 +1,23 @@
 """Row numbers, running totals and best rows, without sorting a hot group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import ALL_ROWS, literals, over, quoted, quoted_all, record
+from cohortstats.functions.sql import (
+    ALL_ROWS,
+    ROWS_SO_FAR,
+    literals,
+    over,
+    quoted,
+    quoted_all,
+    record,
+)
 from cohortstats.operators.frames import aggregate, derive, join_groups, project
 from cohortstats.operators.skew import HotGroups, find_hot_groups, task_count
-from cohortstats.sources.workspace import checkpointed, is_small
+from cohortstats.sources.workspace import checkpointed, stored
 
 MAX_BROADCAST_SLICES = 1_000_000
 
@@ -17,19 +26,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the whole table and number its rows from 1. The result stays in that order.
 
     Spark's range sort does the ordering. Only the size of each partition is collected, to turn
-    places within a partition into overall places. Equal rows are told apart by the partition
-    they came from, so even a huge run of copies is spread over many tasks.
+    places within a partition into overall places.
     """
-    if is_small(df):
-        ordered = df.orderBy(*order)
-    else:
-        # Copies compress so well that Spark would merge their ranges, unless given their number.
-        tagged = derive(df, _origin="spark_partition_id()")
-        ranges = tagged.repartitionByRange(task_count(df), *order, "_origin")
-        ordered = ranges.drop("_origin").sortWithinPartitions(*order)
-    placed = checkpointed(
-        derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()")
-    )
+    placed = checkpointed(_sorted_ranges(df, order))
     parts = sorted(aggregate(placed, ["_part"], size="count(*)", first_id="min(_id)").collect())
     shifts = [0] * (parts[-1]["_part"] + 1 if parts else 1)
     next_place = 1
@@ -39,6 +38,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return project(placed, df.columns, **{name: f"_id + array({literals(shifts)})[_part]"})
 
 
+def with_offsets(df: DataFrame, order: Sequence[Column], size: str, name: str) -> DataFrame:
+    """Lay all rows end to end in this order, and add the sum of ``size`` over the rows before.
+
+    Each range of the sort is summed on its own; only one total per range is collected.
+    """
+    placed = stored(_sorted_ranges(df, order))
+    totals = dict(aggregate(placed, ["_part"], total=f"sum({size})").collect())
+    starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    within = f"sum({size}) {over(['_part'], '_id', ROWS_SO_FAR)} - {size}"
+    ranges = placed.repartitionById(task_count(df), "_part")
+    return project(ranges, df.columns, **{name: f"{within} + array({literals(starts)})[_part]"})
+
+
 def number_within_groups(
     df: DataFrame, hot: HotGroups, order: Sequence[Column], name: str
 ) -> DataFrame:
@@ -129,6 +141,19 @@ def top_rows(
     return df.withColumn(name, place).where(f"{quoted(name)} <= {int(count)}")
 
 
+def _sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows in order, with the number of their range in ``_part`` and a rising ``_id``.
+
+    Equal rows are told apart by the partition they came from, so even a huge run of copies is
+    spread over many tasks.
+    """
+    # Copies compress so well that Spark would merge their ranges, unless given their number.
+    tagged = derive(df, _origin="spark_partition_id()")
+    ranges = tagged.repartitionByRange(task_count(df), *order, "_origin")
+    ordered = ranges.drop("_origin").sortWithinPartitions(*order)
+    return derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()")
+
+
 def _window_sums(weights: dict[str, str], keys: Sequence[str], order: str) -> dict[str, str]:
     sums = {}
     for name, weight in weights.items():

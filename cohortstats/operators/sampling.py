@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortstats.functions.sql import ALL_ROWS, ROWS_SO_FAR, over, quoted_all
 from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.skew import attach
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 BUCKETS_PER_DRAW = 16
 
@@ -40,7 +40,7 @@ def sample_per_group(df: DataFrame, keys: Sequence[str], size: int, seed: int =
         _before=f"sum(_size) {over(keys, '_bucket', ROWS_SO_FAR)} - _size",
         group_size=f"sum(_size) {over(keys, '_bucket', ALL_ROWS)}",
     )
-    drawn_buckets = reusable(buckets.where(f"{draws_among('_before', '_size')} > 0"))
+    drawn_buckets = stored(buckets.where(f"{draws_among('_before', '_size')} > 0"))
     candidates = aggregate(
         attach(rows, drawn_buckets, group_bucket, "inner"),
         [*rows.columns, "_before", "group_size"],

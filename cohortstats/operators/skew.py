@@ -15,20 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import literals, over, quoted, quoted_all, record
-from cohortstats.operators.frames import aggregate, derive, find_field, join_groups
-from cohortstats.sources.workspace import is_small, small_input_bytes
+from cohortstats.operators.frames import aggregate, derive, find_field, join_groups, project
 
-# The input is thought of as a number of equal shares, a few per task. A group that is seen
-# SAMPLE_PER_SHARE times in the sample holds about one share or more, and counts as hot. So there
-# are never many more than MAX_SHARES hot groups or slices, whatever the size of the input.
+# The input is thought of as a number of equal shares: a few per task, and more where a share would
+# otherwise exceed SHARE_ROWS. A group that is seen SAMPLE_PER_SHARE times in the sample holds about
+# one share or more, and counts as hot. So there are never more than MAX_SHARES hot groups.
 SHARES_PER_TASK = 4
-MIN_SHARES = 256
-MAX_SHARES = 16_384
+SHARE_ROWS = 10_000_000
+MIN_SHARES = 64
+MAX_SHARES = 65_536
 SAMPLE_PER_SHARE = 32
 SAMPLE_SEED = 7
 
-# A row of a few keys and numbers. If even the largest group is a small input, none is hot.
-SHUFFLED_ROW_BYTES = 50
+# Rows are estimated from file sizes, which saves a pass. A wrong guess only changes the sample.
+STORED_ROW_BYTES = 64
+
+# The default is Spark's own for a table that is small enough to hand whole to every task.
+BROADCAST_SETTING = "spark.cohortstats.broadcastBytes"
+BROADCAST_BYTES = 10 * 1024 * 1024
+
+# Spark reports about the largest long as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = 2**62
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,6 @@ class HotGroups:
     keys: tuple[str, ...]
     shares: Mapping[int, float] = field(default_factory=dict)
     slices: Slices = Slices()
-    measured: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -104,12 +110,12 @@ class HotGroups:
         return df.where(self.condition), df.where(f"NOT {self.condition}")
 
     def gather_others(self, df: DataFrame) -> DataFrame:
-        """The rows of the other groups; once these are known to be small, each in one partition.
+        """The rows of the other groups, each group in one partition.
 
         Any chain of aggregates and windows within those groups then needs no further shuffle.
         """
         others = self.split(df)[1]
-        return others.repartition(*quoted_all(self.keys)) if self.measured and self.keys else others
+        return others.repartition(*quoted_all(self.keys)) if self.keys else others
 
 
 def task_count(df: DataFrame) -> int:
@@ -120,25 +126,37 @@ def task_count(df: DataFrame) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def source_bytes(df: DataFrame) -> int | None:
+    """The size of all files behind ``df``, or None if a source has no known size. Runs no job."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether all the files behind ``df`` together are small enough to hand to every task."""
+    size = source_bytes(df)
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return size is not None and size < limit
+
+
 def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None = None) -> HotGroups:
     """Find the groups with more than a share of the rows, and optionally slice their values.
 
-    A small input has no hot groups and costs no job. Otherwise this counts and samples the key
-    columns, so pass a stored table rather than the result of an expensive plan.
+    This samples the key columns in one pass, so give it a stored table rather than the result of
+    an expensive plan, and hand the answer on to later steps that use the same keys.
     """
-    if is_small(df):
-        return HotGroups(tuple(keys))
-    share_count = min(max(SHARES_PER_TASK * task_count(df), MIN_SHARES), MAX_SHARES)
-    fraction = min(1.0, SAMPLE_PER_SHARE * share_count / max(df.count(), 1))
+    likely_rows = (source_bytes(df) or 0) // STORED_ROW_BYTES
+    share_count = max(SHARES_PER_TASK * task_count(df), likely_rows // SHARE_ROWS, MIN_SHARES)
+    sample_size = SAMPLE_PER_SHARE * min(share_count, MAX_SHARES)
     value = f"double({quoted(sliced_by) if sliced_by else 'NULL'})"
-    sample = df.sample(fraction, SAMPLE_SEED).selectExpr(_key_hash(keys), value).collect()
-    seen = Counter(key_hash for key_hash, _ in sample)
-    largest_group_bytes = max(seen.values(), default=0) / fraction * SHUFFLED_ROW_BYTES
-    if largest_group_bytes < small_input_bytes(df.sparkSession):
-        return HotGroups(tuple(keys), measured=True)
+    draws = project(df, [], key=_key_hash(keys), value=value, draw=f"rand({SAMPLE_SEED})")
+    drawn = draws.where(f"draw * {likely_rows} < {sample_size}").orderBy("draw").limit(sample_size)
+    sample = drawn.toArrow().to_pydict()
+    seen = Counter(sample["key"])
     shares = {key: n / SAMPLE_PER_SHARE for key, n in seen.items() if n >= SAMPLE_PER_SHARE}
-    slices = Slices.from_sample(number for key_hash, number in sample if key_hash in shares)
-    return HotGroups(tuple(keys), shares, slices, measured=True)
+    values = (number for key, number in zip(sample["key"], sample["value"]) if key in shares)
+    return HotGroups(tuple(keys), shares, Slices.from_sample(values))
 
 
 def within_groups(
@@ -167,7 +185,7 @@ def attach(
     the rows of each hot group are salted into lanes, and its lookup row is copied to each lane.
     The lane follows from the input partition, so a retried task repeats it.
     """
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return join_groups(rows, F.broadcast(lookup), keys, how)
     hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:

@@ -21,7 +21,7 @@ from cohortstats.operators.distribution import Summary, summarize, summarize_ove
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, stack_numbers
 from cohortstats.operators.ranking import with_running_totals
 from cohortstats.operators.skew import within_groups
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 # Each moment's name in results, and the Spark aggregate behind it.
 MOMENTS = {"avg": "avg", "std": "stddev_pop", "var": "var_pop", "max": "max", "min": "min"}
@@ -81,7 +81,7 @@ def multi_measure_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[s
     """The seven statistics per group and ``measure_name``, from one scan. NaN counts as null."""
     by_measure = [*keys, "measure_name"]
     values = stack_numbers(df, keys, measures, "measure_name")
-    counts = reusable(aggregate(values, [*by_measure, "_value"], _count="count(*)"))
+    counts = stored(aggregate(values, [*by_measure, "_value"], _count="count(*)"))
     stats = summarize(counts, by_measure, Summary("_value", mode=True, frequency="_count"))
     return project(stats, [*by_measure, "value_count"], **statistic_columns("value"))
 

@@ -12,7 +12,7 @@ from cohortstats.operators.frames import project
 from cohortstats.operators.ranking import top_row, with_running_totals
 from cohortstats.operators.skew import attach
 from cohortstats.sources.tables import load_records, load_table, load_unique_records
-from cohortstats.sources.workspace import reusable
+from cohortstats.sources.workspace import stored
 
 REPORTED_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
@@ -116,7 +116,7 @@ def top_record_per_school_term(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_gpa_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's GPA rank in its school and term, and its exact percentile in the term."""
     unique = load_unique_records(spark, data_dir, "school_id", "term", "gpa")
-    records = reusable(unique.where("gpa IS NOT NULL"))
+    records = stored(unique.where("gpa IS NOT NULL"))
     ranked = project(
         with_running_totals(records, ["school_id", "term"], "gpa", peers="1L"),
         records.columns,
@@ -146,7 +146,7 @@ def region_district_gpa_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {"district": ["region_name", "district_id"], "region": ["region_name"], "all": []}
     records = load_records(spark, data_dir).select("school_id", "student_id", "gpa")
     register = load_table(spark, data_dir, "schools").select("school_id", *levels["district"])
-    placed = reusable(attach(records, register, ["school_id"]).drop("school_id"))
+    placed = stored(attach(records, register, ["school_id"]).drop("school_id"))
     summary = Summary("gpa", target=PERFECT_GPA.value)
     return project(
         statistics.rollup_stats(placed, levels, summary, distinct="student_id"),

@@ -34,10 +34,14 @@ class Location:
         return [match.getPath().getParent().getName() for match in matches]
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -67,6 +71,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

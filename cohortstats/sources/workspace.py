@@ -5,17 +5,18 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.session import is_local
-from cohortstats.sources.filesystem import Location, child
+from cohortstats.sources.filesystem import Location, OwnFolder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.cohortstats.smallInputBytes"
 
-# Spark's own default for a table that is small enough to hand whole to every task.
-SMALL_INPUT_BYTES = 10 * 1024 * 1024
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +27,33 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(_own_subfolder(spark, f"file:{tempfile.gettempdir()}", "cohortstats"))
+    folder = _unused_name(f"file:{tempfile.gettempdir()}", "cohortstats")
+    Location(spark, folder).make_folder().remove_at_exit()
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    return _own_subfolder(spark, shared_folder(spark), label)
+    """A new, empty folder in shared storage that lasts until its scope or the application ends."""
+    folder = _unused_name(shared_folder(spark), label)
+    made = Location(spark, folder).make_folder()
+    made.remove_at_exit()
+    if (scope := _scope.get()) is not None:
+        scope.append(made)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results made inside on leaving, as a long-running job must."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -43,11 +64,6 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Prepare ``df`` for several passes: store it, unless recomputing it costs less."""
-    return df if is_small(df) else stored(df)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, keeping its partitions and their row order."""
     context = df.sparkSession.sparkContext
@@ -57,22 +73,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all the files behind ``df`` together are light work for a single task.
-
-    This runs no job. A source of unknown size does not count as small.
-    """
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < small_input_bytes(df.sparkSession)
-
-
-def small_input_bytes(spark: SparkSession) -> int:
-    """Up to how many bytes an input counts as light work for a single task."""
-    return int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
-def _own_subfolder(spark: SparkSession, parent: str, label: str) -> str:
-    folder = child(parent, f"{label}-{uuid.uuid4().hex}")
-    Location(spark, folder).make_folder().remove_at_exit()
-    return folder
+def _unused_name(parent: str, label: str) -> str:
+    return child(parent, f"{label}-{uuid.uuid4().hex}")

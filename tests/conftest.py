@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortstats.sources.workspace import SMALL_INPUT_SETTING
+from cohortstats.operators.skew import BROADCAST_SETTING
 from tests.awkward_tables import write_awkward_tables
 from tests.support import local_session
 
@@ -18,15 +18,15 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session in which no input counts as small, so that hot groups are found and split."""
+    """A session in which no lookup is small enough to broadcast, so that joins are salted."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "0")
+    session.conf.set(BROADCAST_SETTING, "0")
     return session
 
 
 @pytest.fixture(params=["spark", "spark_at_scale"])
 def any_spark(request) -> SparkSession:
-    """Runs a test once with the plans for small inputs and once with those for large ones."""
+    """Runs a test once with broadcast lookups and once with salted joins."""
     return request.getfixturevalue(request.param)
 
 

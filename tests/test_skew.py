@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstats.operators.duplicates import surplus_copies
-from cohortstats.operators.ranking import number_rows, number_within_groups, with_running_totals
-from cohortstats.operators.skew import Slices, attach, find_hot_groups
+from cohortstats.operators.ranking import (
+    number_rows,
+    number_within_groups,
+    with_offsets,
+    with_running_totals,
+)
+from cohortstats.operators.skew import BROADCAST_SETTING, Slices, attach, find_hot_groups
 from cohortstats.sources.tables import load_records
-from cohortstats.sources.workspace import SMALL_INPUT_SETTING
 from tests.support import frame
 
 ROWS = 60_000
@@ -19,7 +23,7 @@ ROWS = 60_000
 def cluster(spark):
     """A session that neither broadcasts by itself nor merges small partitions."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "0")
+    session.conf.set(BROADCAST_SETTING, "0")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -45,17 +49,24 @@ def test_only_the_large_group_is_hot(cluster):
     assert (hot_rows.count(), other_rows.count()) == (ROWS / 3, 2 * ROWS / 3)
 
 
-def test_small_files_are_not_sampled(spark, sample_tables):
-    assert not find_hot_groups(load_records(spark, sample_tables), ["race"]).measured
+def test_small_files_are_split_like_large_ones(spark, sample_tables):
+    assert find_hot_groups(load_records(spark, sample_tables), ["race"])
 
 
 def test_groups_that_are_all_light_are_gathered_instead_of_split(spark):
-    session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "400000")
-    even = session.range(ROWS).selectExpr("id % 20 AS k")
-    light, heavy = find_hot_groups(even, ["k"]), find_hot_groups(skewed(session), ["k"])
-    assert heavy and light.measured and not light
-    assert light.gather_others(even).count() == ROWS
+    even = spark.range(ROWS).selectExpr("id % 2000 AS k")
+    light = find_hot_groups(even, ["k"])
+    assert not light and light.gather_others(even).count() == ROWS
+
+
+def test_offsets_sum_the_rows_before_and_spread_the_hot_key(cluster):
+    df = skewed(cluster).selectExpr("*", "bigint(v) % 5 AS size")
+    laid = with_offsets(df, [F.asc("k"), F.asc("v")], "size", "offset")
+    total = 0
+    for row in laid.orderBy("k", "v").collect():
+        assert row.offset == total
+        total += row.size
+    assert largest_partition_share(laid) < 0.15
 
 
 def test_join_spreads_the_hot_key_even_if_key_types_differ(cluster):
