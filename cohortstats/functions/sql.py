@@ -9,12 +9,25 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # How many flags a bigint holds without using its sign.
 BITS_PER_WORD = 63
 
+# Spark replaces ${name} by a setting before it parses, even within quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
-def quoted(name: str) -> str:
-    """A column name as an identifier; CSV headers may hold dots, spaces or backticks."""
+
+def backticked(name: str) -> str:
+    """A column name for the DataFrame API; CSV headers may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def backticked_all(names: Iterable[str]) -> list[str]:
+    """Several column names for the DataFrame API."""
+    return [backticked(name) for name in names]
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier in SQL text."""
+    return f"IDENTIFIER({literal(backticked(name))})" if "${" in name else backticked(name)
+
+
 def quoted_all(names: Iterable[str]) -> list[str]:
     """Several column names as identifiers."""
     return [quoted(name) for name in names]
@@ -25,7 +38,7 @@ def literal(value: str | int | float | bool | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)

@@ -2,14 +2,16 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortstats.jobs.outputs import begin_run, write_outputs
 from cohortstats.operators.duplicates import surplus_copies
 from cohortstats.operators.frames import aggregate, derive
-from cohortstats.operators.profiling import column_profile, text_domains
+from cohortstats.operators.profiling import profile_with_domains
 from cohortstats.operators.text_types import with_inferred_types
+from cohortstats.session import concurrently
 from cohortstats.sources.csv_files import read_csv
 from cohortstats.sources.workspace import stored
 
@@ -23,12 +25,13 @@ def profile_dataset(spark: SparkSession, dataset_file: str, output: str) -> dict
     """
     begin_run(spark, output)
     dataset = stored(with_inferred_types(read_csv(spark, dataset_file, inferSchema="false")))
-    duplicates = stored(surplus_copies(dataset))
+    counts = (lambda: stored(surplus_copies(dataset)), lambda: profile_with_domains(dataset))
+    duplicates, (profile, domains) = concurrently(spark, call, counts)
     columns = derive(
-        column_profile(dataset).drop("min_time", "max_time"),
+        profile.drop("min_time", "max_time"),
         data_type="if(data_type IN ('double', 'string'), data_type, 'integer')",
     ).withColumn("duplicate_count", aggregate(duplicates, [], copies="count(*)").scalar())
-    tables = {"columns": columns, "text_values": text_domains(dataset), "duplicates": duplicates}
+    tables = {"columns": columns, "text_values": domains, "duplicates": duplicates}
     written = write_outputs(spark, output, tables)
     _print_summary(sorted(written["columns"].collect(), key=lambda column: column.column_no))
     return written

@@ -1,11 +1,15 @@
 """What thresholds do to a table: funnels, many threshold sets at once, and sensitivity grids."""
 
+import string
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
+from cohortstats.functions.csv_fields import matches
+from cohortstats.functions.numbers import is_finite
 from cohortstats.functions.sql import (
     BITS_PER_WORD,
     array_of,
@@ -17,8 +21,12 @@ from cohortstats.functions.sql import (
     record,
 )
 from cohortstats.operators.distribution import Summary, summarize_overlapping
-from cohortstats.operators.frames import aggregate, derive, numeric_field, project
-from cohortstats.operators.thresholds import Threshold, meets_all
+from cohortstats.operators.frames import aggregate, derive, project, union_all
+from cohortstats.operators.thresholds import DECIMAL, Threshold, meets_all
+from cohortstats.sources.workspace import stored
+
+# So many saved sets share one scan. More sets take more scans.
+SETS_PER_SCAN = 16 * BITS_PER_WORD
 
 
 def funnel(
@@ -48,39 +56,61 @@ def funnel(
     return totals.selectExpr(*quoted_all(keys), "inline(_stages)")
 
 
-@dataclass(frozen=True)
-class InvalidArgument:
-    """A saved threshold argument that cannot be used, and why."""
+def parse_saved_thresholds(arguments: DataFrame, df: DataFrame) -> DataFrame:
+    """Read each ``arg_text`` as ``Threshold.parse`` does, against the numeric columns of ``df``.
 
-    rule_set: str
-    arg_no: int
-    reason: str
+    Adds ``column_name``, ``bound``, ``is_max``, and the ``problem`` of an invalid argument.
+    """
+    numeric = [field.name.lower() for field in df.schema if isinstance(field.dataType, NumericType)]
+    lowered = f"translate(arg_text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    number = "trim(get(_pieces, 1))"
+    parsed = derive(
+        derive(arguments, _pieces=f"split({lowered}, ',')"),
+        column_name="trim(get(_pieces, 0))",
+        bound=f"if({matches(number, DECIMAL.pattern)}, try_cast({number} AS double), NULL)",
+        is_max="get(_pieces, 2) = 'true'",
+    )
+    problem = f"""
+        CASE WHEN NOT array_size(_pieces) <=> 3 THEN 'is not of the form column,number,flag'
+             WHEN NOT array_contains(array({literals(numeric)}), column_name)
+                  THEN 'names no numeric column'
+             WHEN {is_finite("bound")} IS NOT TRUE THEN 'has no finite decimal number' END
+    """
+    return derive(parsed, problem=problem).drop("_pieces")
 
 
-def parse_threshold_sets(
-    arguments: Iterable[tuple[str, int, str | None]], df: DataFrame
-) -> tuple[dict[str, list[Threshold]], list[InvalidArgument]]:
-    """Check (set, number, text) arguments against the columns of ``df``.
+def sweep_saved_sets(df: DataFrame, parsed: DataFrame, measure: str, target: float) -> DataFrame:
+    """``sweep`` for each ``rule_set`` of ``parse_saved_thresholds``, and whether it ``is_valid``.
 
-    Returns the sets whose arguments are all valid, and every invalid argument.
+    An invalid set gets null figures. A valid one is first reduced to its tightest bounds, and
+    only those are fetched, for one scan at a time. The names of the sets stay in Spark.
     """
-    sets, invalid = defaultdict(list), []
-    for rule_set, arg_no, text in arguments:
-        try:
-            threshold = Threshold.parse(text)
-            numeric_field(df, threshold.column)
-        except ValueError as error:
-            invalid.append(InvalidArgument(rule_set, arg_no, str(error)))
-        else:
-            sets[rule_set].append(threshold)
-    spoiled = {argument.rule_set for argument in invalid}
-    return {name: rules for name, rules in sets.items() if name not in spoiled}, invalid
+    tightest = aggregate(
+        derive(parsed, column_name="if(problem IS NULL, column_name, NULL)"),
+        ["rule_set", "column_name", "is_max"],
+        bound="if(is_max, min(bound), max(bound))",
+    )
+    sets = aggregate(
+        tightest,
+        ["rule_set"],
+        is_valid="every(column_name IS NOT NULL)",
+        rules="collect_list((column_name, bound, is_max))",
+    )
+    sets = stored(derive(sets, set_id="monotonically_increasing_id()"))
+    valid = project(sets.where("is_valid"), ["set_id", "rules"]).toLocalIterator()
+    pages = (
+        {set_id: [Threshold(*rule) for rule in rules] for set_id, rules in page}
+        for page in batched(valid, SETS_PER_SCAN)
+    )
+    sizes = [stored(sweep(df, page, measure, target)) for page in pages]
+    sized = sets.join(union_all(sizes or [sweep(df, {}, measure, target)]), "set_id", "left")
+    return sized.drop("set_id", "rules")
 
 
 def sweep(
-    df: DataFrame, sets: Mapping[str, Sequence[Threshold]], measure: str, target: float
+    df: DataFrame, sets: Mapping[int, Sequence[Threshold]], measure: str, target: float
 ) -> DataFrame:
-    """Size up the cohort of every ``rule_set`` in one scan.
+    """Size up the cohort of every ``set_id`` in one scan.
 
     Gives ``match_count``, ``target_count`` and ``avg_<measure>``. A row starts with one bit per
     set, and each threshold that it misses clears the bits of the sets that use it. Rows with the
@@ -95,18 +125,18 @@ def sweep(
     }
     cells = aggregate(derive(df, **words), list(words), **totals)
     word_of_set = f"{array_of(words)}[int(_set div {BITS_PER_WORD})]"
-    matches = derive(cells, _set=f"explode(sequence(0, {len(sets)}))").where(
+    members = derive(cells, _set=f"explode(sequence(0, {len(sets)}))").where(
         f"_set < {len(sets)} AND getbit({word_of_set}, _set % {BITS_PER_WORD}) = 1"
     )
     every_set = df.sparkSession.range(len(sets), numPartitions=1).selectExpr("int(id) AS _set")
     sizes = aggregate(
-        matches.unionByName(every_set, allowMissingColumns=True),
+        members.unionByName(every_set, allowMissingColumns=True),
         ["_set"],
         match_count="coalesce(sum(_rows), 0)",
         target_count="coalesce(sum(_hits), 0)",
         **{f"avg_{measure}": "try_divide(sum(_sum), sum(_values))"},
     )
-    return sizes.selectExpr(f"string(array({literals(sets)})[_set]) AS rule_set", "*").drop("_set")
+    return sizes.selectExpr(f"bigint(array({literals(sets)})[_set]) AS set_id", "*").drop("_set")
 
 
 def _membership_bits(df: DataFrame, sets: Sequence[Sequence[Threshold]]) -> dict[str, str]:

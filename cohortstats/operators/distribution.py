@@ -5,8 +5,8 @@ value order. One window over a group's runs then yields every statistic.
 
 In an ordinary group each distinct value is a run. A hot group is cut into value slices instead.
 One pass summarises each slice, which shows the few slices that hold a wanted rank, and a second
-pass fetches the distinct values of those slices alone. So a hot group is never sorted or
-gathered in one task, and the results are still exact.
+pass fetches the values of those slices along with the ordinary groups. So a hot group is never
+sorted or gathered in one task, and the results are still exact.
 
 A run covers ``_rows`` rows with values from ``_low`` to ``_high``, their ``_mean`` and
 ``_variance``. ``_hits`` of them equal the target, and each value occurs ``_repeats`` times.
@@ -22,20 +22,13 @@ from cohortstats.functions.sql import (
     ALL_ROWS,
     ROWS_SO_FAR,
     array_of,
+    backticked_all,
     literal,
     over,
     quoted,
-    quoted_all,
 )
-from cohortstats.operators.frames import (
-    aggregate,
-    derive,
-    join_groups,
-    numeric_field,
-    project,
-    union_all,
-)
-from cohortstats.operators.skew import Slices, attach, find_hot_groups
+from cohortstats.operators.frames import aggregate, derive, join_groups, numeric_field, project
+from cohortstats.operators.skew import HotGroups, attach, find_hot_groups
 from cohortstats.sources.workspace import stored
 
 
@@ -64,7 +57,7 @@ class Summary:
 
 
 def summarize(df: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
-    """One row per group, or one overall row without keys.
+    """One row per group, or one overall row without keys, from at most three reads of ``df``.
 
     Columns: the keys; ``row_count``; ``value_count`` (non-null values); ``target_count``;
     ``avg``; ``std`` and ``var`` (population); ``max``; ``min``; ``percentiles``, an array in the
@@ -72,12 +65,16 @@ def summarize(df: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame
     """
     rows = _weighted_values(df, keys, summary)
     hot = find_hot_groups(rows, keys, sliced_by="_value")
-    parts = []
-    if hot:
-        parts.append(_condensed_runs(rows.where(hot.condition), keys, hot.slices, summary))
-    if keys or not hot:
-        parts.append(_value_runs(hot.gather_others(rows), keys, summary))
-    return union_all([_statistics(runs, keys, summary) for runs in parts])
+    parts = _condensed(rows, hot, summary) if hot else _row_runs(rows, keys, summary)
+    runs = aggregate(
+        parts.repartition(*backticked_all(keys)) if keys else parts,
+        [*keys, "_low"],
+        _rows="sum(_rows)",
+        _hits="sum(_hits)",
+        _repeats="sum(_repeats)",
+        **{name: f"max({name})" for name in ("_high", "_mean", "_variance")},
+    )
+    return fold_runs(runs, keys, summary)
 
 
 def summarize_overlapping(
@@ -98,7 +95,7 @@ def summarize_overlapping(
     rows = _weighted_values(df, cells, summary)
     whole = find_hot_groups(rows, [], sliced_by="_value")
     if not whole:
-        return _statistics(into_groups(_value_runs(rows, cells, summary)), keys, summary)
+        return fold_runs(into_groups(_value_runs(rows, cells, summary)), keys, summary)
     group_slice, cell_slice = [*keys, "_slice"], [*cells, "_slice"]
     sliced = whole.slices.assign(rows, "_value")
     coarse = into_groups(stored(_slice_runs(sliced, cells, summary)))
@@ -109,7 +106,7 @@ def summarize_overlapping(
     runs = join_groups(coarse, wanted, group_slice, "left_anti").unionByName(
         join_groups(into_groups(fine), wanted, group_slice, "left_semi")
     )
-    return _statistics(runs, keys, summary)
+    return fold_runs(runs, keys, summary)
 
 
 def _weighted_values(df: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
@@ -129,8 +126,13 @@ def _hits(summary: Summary) -> str:
 
 def _value_runs(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
     """One run per distinct value."""
+    return _row_runs(_tally(rows, keys, summary), keys, summary)
+
+
+def _row_runs(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    """Each row as a run of its own."""
     return project(
-        _tally(rows, keys, summary),
+        rows,
         [*keys, "_rows"],
         _low="_value",
         _high="_value",
@@ -155,18 +157,18 @@ def _slice_runs(sliced: DataFrame, keys: Sequence[str], summary: Summary) -> Dat
     )
 
 
-def _condensed_runs(
-    rows: DataFrame, keys: Sequence[str], slices: Slices, summary: Summary
-) -> DataFrame:
-    """The runs of hot groups: single values where a wanted rank falls, whole slices elsewhere."""
-    group_slice = [*keys, "_slice"]
-    counted = _tally(rows, keys, summary) if summary.mode else rows
-    coarse = stored(_slice_runs(slices.assign(counted, "_value"), keys, summary))
+def _condensed(rows: DataFrame, hot: HotGroups, summary: Summary) -> DataFrame:
+    """Whole slices of the hot groups, but single rows where a rank falls and in other groups."""
+    keys, group_slice = hot.keys, [*hot.keys, "_slice"]
+    hot_rows = rows.where(hot.condition)
+    counted = _tally(hot_rows, keys, summary) if summary.mode else hot_rows
+    coarse = stored(_slice_runs(hot.slices.assign(counted, "_value"), keys, summary))
     # At most two slices per percent for each of a bounded number of hot groups.
-    wanted = F.broadcast(_slices_with_ranks(coarse, keys, summary))
-    opened = join_groups(slices.assign(rows, "_value"), wanted, group_slice, "left_semi")
-    closed = join_groups(coarse, wanted, group_slice, "left_anti")
-    return closed.unionByName(_value_runs(opened, group_slice, summary))
+    wanted = F.broadcast(derive(_slices_with_ranks(coarse, keys, summary), _open="true"))
+    marked = join_groups(hot.slices.assign(rows, "_value"), wanted, group_slice, "left")
+    single = _row_runs(marked.where(f"_open OR NOT {hot.condition}"), keys, summary)
+    closed = join_groups(coarse, wanted, group_slice, "left").where("_open IS NULL")
+    return single.unionByName(closed.drop("_slice", "_open"))
 
 
 def _place(count: str, percent: float) -> str:
@@ -175,9 +177,14 @@ def _place(count: str, percent: float) -> str:
 
 
 def _slices_with_ranks(runs: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
-    """The slices of each group that hold a value next to one of the percentiles."""
-    gathered = runs.repartition(*quoted_all(keys)) if keys else runs
-    sizes = aggregate(gathered.where("_low IS NOT NULL"), [*keys, "_slice"], _size="sum(_rows)")
+    """The slices of each group that hold a value next to a percentile, among other values."""
+    gathered = runs.repartition(*backticked_all(keys)) if keys else runs
+    sizes = aggregate(
+        gathered.where("_low IS NOT NULL"),
+        [*keys, "_slice"],
+        _size="sum(_rows)",
+        _varies="min(_low) < max(_high)",
+    )
     placed = derive(
         sizes,
         _upto=f"sum(_size) {over(keys, '_slice', ROWS_SO_FAR)}",
@@ -185,7 +192,7 @@ def _slices_with_ranks(runs: DataFrame, keys: Sequence[str], summary: Summary) -
     )
     places = [_place("_total", percent) for percent in summary.percents]
     holds_rank = " OR ".join(f"_upto - _size <= ceil({p}) AND floor({p}) < _upto" for p in places)
-    return project(placed.where(holds_rank), [*keys, "_slice"])
+    return project(placed.where(f"_varies AND ({holds_rank})"), [*keys, "_slice"])
 
 
 def _percentile(percent: float) -> str:
@@ -196,8 +203,8 @@ def _percentile(percent: float) -> str:
     return f"if({lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction})"
 
 
-def _statistics(runs: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
-    """Fold the runs of each group. All windows and the aggregate share one shuffle and sort."""
+def fold_runs(runs: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    """The result of ``summarize`` from runs. Its windows and aggregate share a shuffle and sort."""
     whole_group = over(keys, "_low", ALL_ROWS)
     values = "if(_low IS NULL, 0L, _rows)"
     windows = {

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.sql import all_present, over, quoted, quoted_all
+from cohortstats.functions.sql import all_present, backticked_all, over, quoted, quoted_all
+from cohortstats.operators.bloom import with_likely_match
 from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.profiling import text_domains
 from cohortstats.operators.ranking import top_row
@@ -17,13 +18,17 @@ COPIES_PER_CHUNK = 100_000
 def surplus_copies(df: DataFrame) -> DataFrame:
     """k-1 rows for each set of k equal rows; null equals null and NaN equals NaN.
 
-    Copies are counted before the shuffle, then written out again in chunks that are spread over
-    the tasks. So a row with a vast number of copies neither fills a task nor builds a vast array.
+    Hashes are counted first, so only rows whose hash is likely repeated are shuffled and compared
+    in full. Copies are then written out again in chunks that are spread over the tasks, so a row
+    with a vast number of copies neither fills a task nor builds a vast array.
     """
-    counted = aggregate(df, df.columns, _surplus="count(*) - 1").where("_surplus > 0")
+    hashed = derive(df, _hash=f"xxhash64({', '.join(quoted_all(df.columns))})")
+    repeated = aggregate(hashed, ["_hash"], _rows="count(*)").where("_rows > 1")
+    candidates = with_likely_match(hashed, repeated, "_hash").where("_likely")
+    counted = aggregate(candidates, df.columns, _surplus="count(*) - 1").where("_surplus > 0")
     chunks = derive(counted, _first=f"explode(sequence(1, _surplus, {COPIES_PER_CHUNK}))")
     # The chunks are light until they are expanded, so their partitions must not be merged.
-    chunks = chunks.repartition(task_count(df), "_first", *quoted_all(df.columns))
+    chunks = chunks.repartition(task_count(df), "_first", *backticked_all(df.columns))
     last = f"least(_first + {COPIES_PER_CHUNK - 1}, _surplus)"
     return project(derive(chunks, _copy=f"explode(sequence(_first, {last}))"), df.columns)
 

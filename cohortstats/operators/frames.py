@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from cohortstats.functions.sql import all_of, array_of, literals, quoted, quoted_all
+from cohortstats.functions.sql import all_of, array_of, backticked_all, literals, quoted, quoted_all
 
 
 def named(**formulas: str) -> list[Column]:
@@ -17,7 +17,7 @@ def named(**formulas: str) -> list[Column]:
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:
     """One row per group of ``keys``, or one overall row, with the named aggregates."""
-    return df.groupBy(*quoted_all(keys)).agg(*named(**formulas))
+    return df.groupBy(*backticked_all(keys)).agg(*named(**formulas))
 
 
 def project(df: DataFrame, keep: Sequence[str], /, **formulas: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stack_numbers(
     """One row per input row and column: its ``name``, and its ``_value`` with NaN as null."""
     values = {f"_{i}": f"nanvl(double({quoted(column)}), NULL)" for i, column in enumerate(columns)}
     labelled = named(**{column: quoted(slot) for column, slot in zip(columns, values)})
-    return project(df, keep, **values).unpivot(quoted_all(keep), labelled, name, "_value")
+    return project(df, keep, **values).unpivot(backticked_all(keep), labelled, name, "_value")
 
 
 def join_groups(
@@ -62,12 +62,13 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of ``schema``, with its spelling, order and types."""
-    casts = {
-        field.name: f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()})"
-        for field in StructType.fromDDL(schema)
-    }
-    return project(df, [], **casts)
+    """Exactly the columns of ``schema``, with its spelling and order. No value is ever cast."""
+    wanted = StructType.fromDDL(schema)
+    for field in wanted:
+        found = find_field(df, field.name).dataType.simpleString()
+        if found != field.dataType.simpleString():
+            raise ValueError(f"column {field.name!r} holds {found}, not its declared type")
+    return project(df, [], **{name: quoted(name) for name in wanted.names})
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.numbers import percentage
-from cohortstats.functions.sql import ALL_ROWS, over, quoted
+from cohortstats.functions.sql import ALL_ROWS, backticked, over, quoted
 from cohortstats.operators.frames import aggregate, derive, project
 from cohortstats.operators.ranking import number_within_groups
 from cohortstats.operators.skew import HotGroups, find_hot_groups, with_group_totals
@@ -26,7 +26,7 @@ def frequency_rank(
 
     Equally frequent values are numbered in ascending order, null last.
     """
-    order = [F.desc(quoted(name)), F.asc_nulls_last(quoted(column))]
+    order = [F.desc(backticked(name)), F.asc_nulls_last(backticked(column))]
     counts = value_frequencies(df, keys, column, name)
     return number_within_groups(counts, find_hot_groups(df, keys), order, "frequency_rank")
 
@@ -75,7 +75,7 @@ def group_pages(df: DataFrame, keys: Sequence[str], column: str, page_size: int)
     """Each group's non-null values in ascending order, as lists numbered by ``page_no`` from 1."""
     values = project(df, [*keys, column]).where(f"{quoted(column)} IS NOT NULL")
     hot = find_hot_groups(values, keys)
-    placed = number_within_groups(values, hot, [F.asc(quoted(column))], "_number")
+    placed = number_within_groups(values, hot, [F.asc(backticked(column))], "_number")
     paged = derive(placed, page_no=f"(_number - 1) div {int(page_size)} + 1")
     return group_lists(paged, [*keys, "page_no"], column).drop("row_count")
 

@@ -3,32 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import all_present, literals, over, quoted
-from cohortstats.operators.frames import (
-    aggregate,
-    collect_at_most,
-    derive,
-    numeric_field,
-    project,
-    stack_numbers,
-)
-from cohortstats.operators.ranking import top_row
-from cohortstats.operators.skew import within_groups
+from cohortstats.functions.sql import all_present, backticked, over, quoted
+from cohortstats.operators.frames import aggregate, derive, project, stack_numbers
+from cohortstats.operators.ranking import top_row, with_offsets
+from cohortstats.operators.skew import attach, within_groups
 from cohortstats.operators.statistics import compare_samples
 from cohortstats.sources.workspace import stored
 
-# Periods come from the calendar and do not grow with the data. A column with more values than
-# this is refused as not being a period.
-MAX_PERIODS = 10_000
 
-
-def period_array(df: DataFrame, period: str) -> str:
-    """An array literal of the numbered periods that occur, in ascending order."""
-    field = numeric_field(df, period)
-    values = project(df, [field.name]).where(f"{quoted(period)} IS NOT NULL").distinct()
-    periods = sorted(row[0] for row in collect_at_most(values, MAX_PERIODS, f"values of {period}"))
-    return f"CAST(array({literals(periods)}) AS array<{field.dataType.simpleString()}>)"
+def numbered_periods(df: DataFrame, period: str) -> DataFrame:
+    """The periods that occur, each with its ``_place`` from 0 in ascending order."""
+    periods = stored(project(df, [period]).where(all_present([period])).distinct())
+    return stored(with_offsets(periods, [F.col(backticked(period))], "1L", "_place"))
 
 
 def distribution_drift(df: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
@@ -36,30 +24,29 @@ def distribution_drift(df: DataFrame, period: str, columns: Sequence[str]) -> Da
 
     Gives the counts, means and ``max_share_gap`` of ``compare_samples``. Null and NaN are skipped.
     """
-    this = quoted(period)
+    this, previous = quoted(period), f"previous_{period}"
     values = stack_numbers(df.where(f"{this} IS NOT NULL"), [period], columns, "column_name")
     counts = stored(aggregate(values, [period, "column_name", "_value"], _rows="count(_value)"))
-    periods = period_array(df, period)
+    periods = numbered_periods(counts, period)
 
     # A period's counts take part twice: in its own comparison, and in that of the next period.
-    sides = derive(counts, _ahead="explode(array(0, 1))")
-    placed = derive(sides, _place=f"int(array_position({periods}, {this})) + _ahead")
     compared = project(
-        placed.where(f"_place BETWEEN 2 AND array_size({periods})"),
-        ["_place", "column_name", "_value"],
+        derive(attach(counts, periods, [period]), _ahead="explode(array(0, 1))"),
+        ["column_name", "_value"],
+        _place="_place + _ahead",
         _now="if(_ahead = 0, _rows, 0L)",
         _before="if(_ahead = 1, _rows, 0L)",
     )
     drift = compare_samples(compared, ["_place", "column_name"], "_value", "_now", "_before")
-    return drift.selectExpr(
-        f"get({periods}, _place - 1) AS {this}",
-        "column_name",
-        f"get({periods}, _place - 2) AS {quoted(f'previous_{period}')}",
-        "first_count AS value_count",
-        "second_count AS previous_count",
-        "first_avg AS avg_value",
-        "second_avg AS previous_avg",
-        "max_share_gap",
+    pairs = periods.join(project(periods, [], _place="_place + 1", **{previous: this}), "_place")
+    return project(
+        drift.join(pairs, "_place"),
+        [period, "column_name", previous],
+        value_count="first_count",
+        previous_count="second_count",
+        avg_value="first_avg",
+        previous_avg="second_avg",
+        max_share_gap="max_share_gap",
     )
 
 

@@ -9,6 +9,7 @@ from cohortstats.functions.numbers import missing_count, percentage, present
 from cohortstats.functions.sql import (
     BITS_PER_WORD,
     array_of,
+    backticked_all,
     literal,
     literals,
     quoted,
@@ -17,6 +18,7 @@ from cohortstats.functions.sql import (
 )
 from cohortstats.operators.frames import aggregate, find_field, project, union_all
 from cohortstats.operators.skew import within_groups
+from cohortstats.sources.workspace import stored
 
 _SLOT_TYPES = {"number": "double", "whole": "bigint", "moment": "timestamp_ntz", "text": "string"}
 _FITS_DOUBLE = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType, T.BooleanType)
@@ -24,6 +26,16 @@ _FITS_DOUBLE = (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleTyp
 # True for the row of ``cell_frequencies`` that counts a column's missing cells.
 IS_MISSING = " AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)
 
+_FIGURES = {
+    "row_count": "coalesce(sum(row_count), 0)",
+    "null_count": f"coalesce(sum(if({IS_MISSING}, row_count, 0)), 0)",
+    "distinct_count": "count(row_count)",
+    "min_value": "min(number)",
+    "max_value": "max(number)",
+    "min_time": "min(moment)",
+    "max_time": "max(moment)",
+}
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``row_count`` and ``column_count``."""
@@ -116,34 +128,27 @@ def column_profile(
     """
     names = columns or [column for column in df.columns if column not in keys]
     fields = [find_field(df, name) for name in names]
-    figures = {
-        "row_count": "coalesce(sum(row_count), 0)",
-        "null_count": f"coalesce(sum(if({IS_MISSING}, row_count, 0)), 0)",
-        "distinct_count": "count(row_count)",
-        "min_value": "min(number)",
-        "max_value": "max(number)",
-        "min_time": "min(moment)",
-        "max_time": "max(moment)",
-    }
+    if not keys:
+        return _overall_profile(cell_frequencies(df, fields), fields)
 
     def profile_groups(rows: DataFrame) -> DataFrame:
-        return aggregate(cell_frequencies(rows, fields, keys), [*keys, "column_no"], **figures)
+        return aggregate(cell_frequencies(rows, fields, keys), [*keys, "column_no"], **_FIGURES)
 
-    if keys:
-        profile = within_groups(df, keys, profile_groups)
-    else:
-        numbers = df.sparkSession.range(1, len(fields) + 1, numPartitions=1)
-        every_column = numbers.selectExpr("int(id) AS column_no")
-        counts = union_all([cell_frequencies(df, fields), every_column])
-        profile = aggregate(counts, ["column_no"], **figures)
-    types = literals(field.dataType.simpleString() for field in fields)
-    return profile.selectExpr(
-        *quoted_all(keys),
-        "column_no",
-        f"element_at(array({literals(field.name for field in fields)}), column_no) AS column_name",
-        f"element_at(array({types}), column_no) AS data_type",
-        *figures,
+    return _labelled(within_groups(df, keys, profile_groups), fields, keys)
+
+
+def profile_with_domains(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``column_profile`` and ``text_domains`` of a table, from one count of its cells."""
+    cells = stored(cell_frequencies(df, df.schema))
+    is_text = literals(isinstance(field.dataType, T.StringType) for field in df.schema)
+    domains = project(
+        cells.where(f"element_at(array({is_text}), column_no)"),
+        [],
+        column_name=f"element_at(array({literals(df.columns)}), column_no)",
+        column_value="text",
+        row_count="row_count",
     )
+    return _overall_profile(cells, df.schema), domains
 
 
 def type_summary(profile: DataFrame) -> DataFrame:
@@ -162,7 +167,7 @@ def text_domains(df: DataFrame) -> DataFrame:
     """Every distinct ``column_value`` of every string column, null too, with its ``row_count``."""
     texts = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
     if texts:
-        cells = df.unpivot([], quoted_all(texts), "column_name", "column_value")
+        cells = df.unpivot([], backticked_all(texts), "column_name", "column_value")
     else:
         cells = project(df, [], column_name="''", column_value="''").where("false")
     return aggregate(cells, ["column_name", "column_value"], row_count="count(*)")
@@ -191,6 +196,23 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
+def _overall_profile(cells: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    numbers = cells.sparkSession.range(1, len(fields) + 1, numPartitions=1)
+    counts = union_all([cells, numbers.selectExpr("int(id) AS column_no")])
+    return _labelled(aggregate(counts, ["column_no"], **_FIGURES), fields, [])
+
+
+def _labelled(profile: DataFrame, fields: Sequence[T.StructField], keys: Sequence[str]) -> DataFrame:
+    types = literals(field.dataType.simpleString() for field in fields)
+    return profile.selectExpr(
+        *quoted_all(keys),
+        "column_no",
+        f"element_at(array({literals(field.name for field in fields)}), column_no) AS column_name",
+        f"element_at(array({types}), column_no) AS data_type",
+        *_FIGURES,
+    )
+
+
 def _slots(field: T.StructField) -> dict[str, str]:
     """Where a column's values go: one slot that keeps them apart, and one for their range."""
     name, kind = quoted(field.name), field.dataType

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from cohortstats.functions.sql import (
     ALL_ROWS,
     ROWS_SO_FAR,
+    backticked_all,
     literals,
     over,
     quoted,
-    quoted_all,
     record,
 )
 from cohortstats.operators.frames import aggregate, derive, join_groups, project
@@ -55,7 +55,7 @@ def number_within_groups(
     df: DataFrame, hot: HotGroups, order: Sequence[Column], name: str
 ) -> DataFrame:
     """Number the rows of each group of ``hot.keys`` from 1. Hot groups take a range sort."""
-    keys = quoted_all(hot.keys)
+    keys = backticked_all(hot.keys)
     row_number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     if not hot:
         return df.withColumn(name, row_number)
@@ -125,8 +125,7 @@ def top_row(
     payload = record(**{column: quoted(column) for column in others})
     top = f"max_by({payload}, struct({', '.join(greatest)}))"
     best = aggregate(df, keys, _top=top, **aggregates)
-    columns = [quoted(c) if c in keys else f"_top.{quoted(c)}" for c in df.columns]
-    return best.selectExpr(*columns, *quoted_all(aggregates))
+    return project(best.select("*", "_top.*"), [*df.columns, *aggregates])
 
 
 def top_rows(
@@ -137,7 +136,7 @@ def top_rows(
     Spark applies a limit on a row number before the shuffle as well as after it, so each task
     passes on at most ``count`` rows per group.
     """
-    place = F.row_number().over(Window.partitionBy(*quoted_all(keys)).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*backticked_all(keys)).orderBy(*order))
     return df.withColumn(name, place).where(f"{quoted(name)} <= {int(count)}")
 
 

@@ -15,14 +15,16 @@ from cohortstats.functions.sql import (
     ROWS_SO_FAR,
     all_present,
     array_of,
+    backticked_all,
     literal,
     literals,
     over,
     quoted,
     record,
 )
-from cohortstats.operators.frames import aggregate, derive, project
-from cohortstats.operators.periods import period_array
+from cohortstats.operators.frames import aggregate, derive, join_groups, project
+from cohortstats.operators.periods import numbered_periods
+from cohortstats.operators.skew import task_count
 
 TASKS_PER_BUNDLE = 1000
 
@@ -127,17 +129,27 @@ def period_sketches(df: DataFrame, period: str, keys: Sequence[str], member: str
 
 
 def members_by_period_range(sketches: DataFrame, period: str, keys: Sequence[str]) -> DataFrame:
-    """From ``period_sketches`` alone: rows and ``member_estimate`` for every range of periods."""
-    periods, this = period_array(sketches, period), quoted(period)
+    """From ``period_sketches`` alone: rows and ``member_estimate`` for every range of periods.
+
+    Each first period has one running union, so the work follows the size of the result.
+    """
+    periods, this = numbered_periods(sketches, period), quoted(period)
     first, last = f"from_{period}", f"to_{period}"
-    ranges = derive(sketches, **{first: f"explode(filter({periods}, p -> p <= {this}))"})
-    ranges = derive(ranges, **{last: f"explode(filter({periods}, p -> p >= {this}))"})
-    return aggregate(
-        ranges,
-        [first, last, *keys],
-        row_count="sum(row_count)",
-        member_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+    places = f"explode(sequence(0L, {periods.count()} - 1))"
+    calendar = project(project(sketches, keys).distinct(), keys, _place=places).join(periods, "_place")
+    filled = join_groups(calendar, sketches, [period, *keys], "left")
+    # The rows are light until they are expanded, so their partitions must not be merged.
+    spread = filled.repartition(task_count(sketches), "_place", *backticked_all(keys))
+    so_far = over([*keys, "_first"], "_place", ROWS_SO_FAR)
+    ranges = project(
+        derive(spread, _first="explode(sequence(0L, _place))"),
+        [*keys, "_first"],
+        **{last: this},
+        row_count=f"sum(row_count) {so_far}",
+        member_estimate=f"hll_sketch_estimate(hll_union_agg(sketch) {so_far})",
     )
+    named = ranges.join(project(periods, [], _first="_place", **{first: this}), "_first")
+    return project(named.where("row_count > 0"), [first, last, *keys, "row_count", "member_estimate"])
 
 
 def _per_bundle(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

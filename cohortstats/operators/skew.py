@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import literals, over, quoted, quoted_all, record
+from cohortstats.functions.sql import backticked_all, literals, over, quoted, quoted_all, record
 from cohortstats.operators.frames import aggregate, derive, find_field, join_groups, project
 
 # The input is thought of as a number of equal shares: a few per task, and more where a share would
@@ -115,7 +115,7 @@ class HotGroups:
         Any chain of aggregates and windows within those groups then needs no further shuffle.
         """
         others = self.split(df)[1]
-        return others.repartition(*quoted_all(self.keys)) if self.keys else others
+        return others.repartition(*backticked_all(self.keys)) if self.keys else others
 
 
 def task_count(df: DataFrame) -> int:

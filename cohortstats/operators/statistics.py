@@ -20,7 +20,6 @@ from cohortstats.functions.sql import (
 from cohortstats.operators.distribution import Summary, summarize, summarize_overlapping
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, stack_numbers
 from cohortstats.operators.ranking import with_running_totals
-from cohortstats.operators.skew import within_groups
 from cohortstats.sources.workspace import stored
 
 # Each moment's name in results, and the Spark aggregate behind it.
@@ -178,17 +177,14 @@ def rollup_stats(
 def _first_appearances(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Counts by finest group that add up to the distinct members at any depth of the hierarchy.
 
-    ``_new_<n>`` counts each member in only one of the groups that share their first n keys.
+    ``_new_<n>`` counts each member in only one of the groups that share their first n keys. The
+    window holds a member's different groups, however many rows the member has.
     """
     in_order = over([member], ", ".join(quoted_all([member, *keys])))
     flags = {}
     for depth in range(len(keys) + 1):
         seen = all_of(f"lag({c}) {in_order} <=> {c}" for c in quoted_all([member, *keys[:depth]]))
         flags[f"_new_{depth}"] = f"NOT ({seen})"
-
-    def flag(rows: DataFrame) -> DataFrame:
-        return project(rows.distinct(), keys, **flags)
-
-    members = project(df, [member, *keys]).where(all_present([member]))
-    flagged = within_groups(members, [member], flag)
+    members = project(df, [member, *keys]).where(all_present([member])).distinct()
+    flagged = project(members, keys, **flags)
     return aggregate(flagged, keys, **{name: f"count_if({name})" for name in flags})

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 from cohortstats.functions.sql import all_of, literal, quoted
 from cohortstats.operators.frames import derive, numeric_field
 
-_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _BIGINT_LIMIT = 2**63
 
 
@@ -39,7 +39,7 @@ class Threshold:
         column, number = (piece.strip(" ") for piece in pieces[:2])
         if not column:
             raise ValueError(f"{text!r} names no column")
-        if not _DECIMAL.fullmatch(number):
+        if not DECIMAL.fullmatch(number):
             raise ValueError(f"{number!r} is not a decimal number")
         return cls(column, float(number), is_max=pieces[2].lower() == "true")
 

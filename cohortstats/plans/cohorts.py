@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import PERFECT_GPA, STANDARD_GROUPS, STANDARD_THRESHOLDS
 from cohortstats.functions.numbers import percentage
-from cohortstats.operators.cohorts import funnel, parse_threshold_sets, sensitivity_grid, sweep
+from cohortstats.operators.cohorts import (
+    funnel,
+    parse_saved_thresholds,
+    sensitivity_grid,
+    sweep_saved_sets,
+)
 from cohortstats.operators.distribution import Summary, summarize
-from cohortstats.operators.frames import collect_at_most, derive, literal_table, project, union_all
+from cohortstats.operators.frames import derive, project
 from cohortstats.operators.statistics import statistic_columns
 from cohortstats.operators.thresholds import at_least, at_most, meets_all, threshold_filter
 from cohortstats.sources.tables import load_records, load_table
 
 log = logging.getLogger(__name__)
 
-# Saved arguments are typed by analysts, so their number does not grow with the records.
-MAX_SAVED_ARGUMENTS = 100_000
 SWEEP_COLUMNS = ("age", "romantic", "goout", "attendancerate", "gpa", "free_time", "test_score")
 
 
@@ -53,21 +56,12 @@ def threshold_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sets_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the saved threshold sets, and size up the cohort of each valid one."""
     records = load_records(spark, data_dir).select(*SWEEP_COLUMNS)
-    saved = load_table(spark, data_dir, "threshold_args")
-    arguments = collect_at_most(saved, MAX_SAVED_ARGUMENTS, "saved threshold arguments")
-    sets, invalid = parse_threshold_sets(arguments, records)
-    for argument in invalid:
-        log.warning("set %s, argument %d: %s", argument.rule_set, argument.arg_no, argument.reason)
-    sized = project(
-        sweep(records, sets, "gpa", PERFECT_GPA.value),
-        ["rule_set"],
-        is_valid="true",
-        match_count="match_count",
-        perfect_gpa_count="target_count",
-        avg_gpa="avg_gpa",
-    )
-    refused = sorted({(argument.rule_set, False) for argument in invalid})
-    return union_all([sized, literal_table(spark, refused, "rule_set string, is_valid boolean")])
+    parsed = parse_saved_thresholds(load_table(spark, data_dir, "threshold_args"), records)
+    invalid = parsed.where("problem IS NOT NULL").select("rule_set", "arg_no", "arg_text", "problem")
+    for argument in invalid.toLocalIterator():
+        log.warning("set %s, argument %d: %r %s", *argument)
+    sized = sweep_saved_sets(records, parsed, "gpa", PERFECT_GPA.value)
+    return sized.withColumnRenamed("target_count", "perfect_gpa_count")
 
 
 def threshold_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV folders with RFC 4180 quoting, read and written without changing any value."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 # A quote inside quotes is doubled, a backslash is an ordinary character and padding is data.
 CSV_DIALECT = {
@@ -40,20 +40,16 @@ def read_csv(
 def read_student_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read student CSV files; without a schema, with names from the header and inferred types.
 
-    Any columns are accepted. Where inference mistakes the kind of a well-known one, its declared
-    type is used, so a stray word among the GPAs costs one value instead of the whole column.
+    Any columns are accepted, but a well-known one keeps its declared type, as it does in a stream.
+    So a stray word among the GPAs, or a fraction among the ages, costs that one value.
     """
     if schema:
         return read_csv(spark, path, schema)
     declared = {field.name.lower(): field for field in StructType.fromDDL(STUDENT_CSV_SCHEMA)}
-
-    def settled(field: StructField) -> StructField:
-        known = declared.get(field.name.lower(), field).dataType
-        same_kind = isinstance(known, NumericType) and isinstance(field.dataType, NumericType)
-        return field if same_kind else StructField(field.name, known)
-
     inferred = read_csv(spark, path)
-    fields = StructType([settled(field) for field in inferred.schema])
+    fields = StructType(
+        [StructField(f.name, declared.get(f.name.lower(), f).dataType) for f in inferred.schema]
+    )
     return inferred if fields == inferred.schema else read_csv(spark, path, fields)
 
 

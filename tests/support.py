@@ -67,7 +67,11 @@ def run_all(spark: SparkSession, data_dir: str, queries: Mapping[str, Callable])
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows. Floats may differ in their last digits, and NaN equals NaN."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    ours, theirs = sorted(map(tuple, rows), key=_order), sorted(map(tuple, expected), key=_order)
+    assert_same_order(sorted(map(tuple, rows), key=_order), sorted(map(tuple, expected), key=_order))
+
+
+def assert_same_order(ours: Sequence[tuple], theirs: Sequence[tuple]) -> None:
+    """Compare two lists of rows, one by one."""
     for our_row, their_row in zip(ours, theirs):
         assert _close(our_row, their_row), f"{our_row} != {their_row}"
     assert len(ours) == len(theirs), f"{len(ours)} rows, but {len(theirs)} expected"

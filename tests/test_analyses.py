@@ -3,7 +3,7 @@
 import pytest
 
 from cohortstats.plans import analyses, equivalent_sql
-from tests.support import assert_same_rows, run_all, run_sql
+from tests.support import assert_same_order, assert_same_rows, run_all, run_sql
 
 SQL = equivalent_sql()
 STATED_IN_SQL = {name: analysis for name, analysis in analyses().items() if name in SQL}
@@ -37,6 +37,11 @@ def test_awkward_tables_with_hot_groups_split(name, awkward_results, awkward_tab
     assert_equals_sql(awkward_results[name], awkward_tables, name)
 
 
+@pytest.mark.parametrize("name", ["sort_asc", "sort_desc", "target_rate"])
+def test_sorted_analyses_come_in_order(name, sample_results, sample_tables):
+    assert_same_order(sample_results[name].result()[1], run_sql(sample_tables, SQL[name])[1])
+
+
 def test_only_estimates_and_models_lack_sql():
     modules = {analysis.__module__ for name, analysis in analyses().items() if name not in SQL}
     assert modules == {"cohortstats.plans.estimates", "cohortstats.plans.learning"}

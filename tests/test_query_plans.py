@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from cohortstats.operators.cohorts import sweep
+from cohortstats.operators.statistics import group_stats
+from cohortstats.operators.thresholds import at_least
 from cohortstats.plans import analyses
+from cohortstats.sources.tables import load_records
 
 
 @pytest.fixture
-def plan_of(spark, sample_tables, capsys):
-    def explain(name, session=spark):
-        result = analyses()[name](session, sample_tables)
+def explained(capsys):
+    def explain(result):
         capsys.readouterr()
         result.explain("formatted")
         return capsys.readouterr().out
@@ -18,6 +21,11 @@ def plan_of(spark, sample_tables, capsys):
     return explain
 
 
+@pytest.fixture
+def plan_of(spark, sample_tables, explained):
+    return lambda name: explained(analyses()[name](spark, sample_tables))
+
+
 def nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -30,8 +38,8 @@ def test_thresholds_reach_the_scan_without_a_shuffle(plan_of):
     assert nodes(plan, "Exchange") == 0
 
 
-def test_statistics_of_hot_groups_read_only_their_columns(plan_of, spark_at_scale):
-    plan = plan_of("school_gpa_stats", spark_at_scale)
+def test_statistics_of_hot_groups_read_only_their_columns(plan_of):
+    plan = plan_of("school_gpa_stats")
     schemas = {s for s in re.findall("ReadSchema: (.*)", plan) if "gpa" in s}
     assert schemas == {"struct<school_id:bigint,gpa:double>"}
     assert not re.search("Python|ObjectHashAggregate|Cartesian|NestedLoop|SinglePartition", plan)
@@ -46,9 +54,7 @@ def test_statistics_of_hot_groups_read_only_their_columns(plan_of, spark_at_scal
         ("threshold_funnel", 1),
         ("top_record_per_school_term", 1),
         ("approx_column_cardinalities", 2),
-        ("threshold_sets_sweep", 2),
         ("wide_column_profile", 2),
-        ("group_stats", 2),
     ],
 )
 def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
@@ -56,5 +62,31 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (1, shuffles)
 
 
+def test_statistics_read_their_input_three_times(spark, sample_tables):
+    records, seen = load_records(spark, sample_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    group_stats(records.mapInArrow(counted, records.schema), ["school_id"], "gpa").collect()
+    assert seen.value == 3 * records.count()
+
+
+def test_a_sweep_is_one_scan(spark, sample_tables, explained):
+    sets = {age: [at_least("age", age)] for age in range(100)}
+    plan = explained(sweep(load_records(spark, sample_tables), sets, "gpa", 4.0))
+    assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (1, 2)
+
+
+def test_only_likely_duplicates_are_shuffled_in_full(plan_of):
+    steps = re.split(r"^\(\d+\) ", plan_of("duplicate_rows"), flags=re.MULTILINE)[1:]
+    probe = next(i for i, step in enumerate(steps) if step.startswith("BroadcastHashJoin"))
+    (early_shuffle,) = (step for step in steps[:probe] if step.startswith("Exchange"))
+    assert "_hash" in early_shuffle and "remarks" not in early_shuffle
+    assert steps[probe + 1].startswith("Filter")
+
+
 def test_top_rows_are_cut_on_both_sides_of_the_shuffle(plan_of):
     assert nodes(plan_of("top_schools_by_perfect_rate"), "WindowGroupLimit") == 2

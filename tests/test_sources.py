@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortstats.operators.frames import conform
 from cohortstats.sources.csv_files import append_csv, read_csv, read_student_csv
 from cohortstats.sources.json_files import replace_json
 from cohortstats.sources.line_archive import unpack_csv_files
@@ -48,11 +49,13 @@ def test_csv_appends_and_keeps_every_character(spark, tmp_path):
     assert exact(archive.collect()) == exact(rows * 2)
 
 
-def test_a_stray_word_costs_one_value_of_a_known_column(spark, tmp_path):
+def test_a_stray_word_or_fraction_costs_one_value_of_a_known_column(spark, tmp_path):
     (tmp_path / "students.csv").write_text("Age,GPA,Race,extra\n16.5,high,007,1\n\n17,3.5\n")
     dataset = read_student_csv(spark, str(tmp_path))
-    assert [kind for _, kind in dataset.dtypes] == ["double", "double", "string", "int"]
-    assert_same_rows(dataset, [(16.5, None, "007", 1), (17.0, 3.5, None, None)])
+    assert [kind for _, kind in dataset.dtypes] == ["int", "double", "string", "int"]
+    assert_same_rows(dataset, [(None, None, "007", 1), (17, 3.5, None, None)])
+    with pytest.raises(ValueError, match="holds double"):
+        conform(dataset, "gpa int")
 
 
 def test_an_archived_file_is_unpacked_by_many_tasks(spark, tmp_path):

@@ -5,7 +5,12 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from cohortstats.operators.cohorts import parse_threshold_sets, sensitivity_grid, sweep
+from cohortstats.operators.cohorts import (
+    parse_saved_thresholds,
+    sensitivity_grid,
+    sweep,
+    sweep_saved_sets,
+)
 from cohortstats.operators.thresholds import Threshold, at_least, at_most, threshold_filter
 from tests.support import arrow_table, assert_same_rows, frame
 
@@ -54,24 +59,40 @@ def test_nan_passes_a_minimum_even_in_a_block_of_low_values(spark, tmp_path):
     assert_same_rows(kept, [(math.nan,)])
 
 
+def saved_sets(df, arguments):
+    table = frame(df.sparkSession, arguments, "rule_set string, arg_no int, arg_text string")
+    return parse_saved_thresholds(table, df)
+
+
 def test_each_invalid_argument_is_reported_and_spoils_only_its_set(spark):
-    df = frame(spark, [], "gpa double, race string")
+    df = frame(spark, [(1.0, "x"), (2.0, "x")], "gpa double, race string")
     arguments = [("a", 1, "gpa,1,true"), ("b", 1, "gpa,1,"), ("b", 2, "race,1,"), ("b", 3, "x,1,")]
-    sets, invalid = parse_threshold_sets(arguments, df)
-    assert sets == {"a": [at_most("gpa", 1)]}
-    assert [(argument.rule_set, argument.arg_no) for argument in invalid] == [("b", 2), ("b", 3)]
+    parsed = saved_sets(df, arguments)
+    invalid = parsed.where("problem IS NOT NULL").select("rule_set", "arg_no")
+    assert_same_rows(invalid, [("b", 2), ("b", 3)])
+    sized = sweep_saved_sets(df, parsed, "gpa", 4.0)
+    assert_same_rows(sized, [("a", True, 1, 0, 1.0), ("b", False, None, None, None)])
+
+
+def test_set_names_come_back_unchanged_over_several_scans(spark, monkeypatch):
+    monkeypatch.setattr("cohortstats.operators.cohorts.SETS_PER_SCAN", 2)
+    names = ["a${x}b", "ab", "${system:java.version}", "it's", "back\\"]
+    df = spark.range(5).toDF("x")
+    parsed = saved_sets(df, [(name, 1, f"x,{n},true") for n, name in enumerate(names)])
+    sized = sweep_saved_sets(df, parsed, "x", 4.0).select("rule_set", "match_count")
+    assert_same_rows(sized, zip(names, range(1, 6)))
 
 
 def test_sweep_of_more_sets_than_a_word_has_bits(spark):
     df = frame(spark, [(x, 4.0) for x in [*range(200), None]], "x int, v double")
-    sets = {f"from {n}": [at_least("x", n), at_most("x", 150)] for n in range(125)} | {"all": []}
-    expected = [(f"from {n}", 151 - n, 151 - n, 4.0) for n in range(125)] + [("all", 201, 201, 4.0)]
+    sets = {n: [at_least("x", n), at_most("x", 150)] for n in range(125)} | {-1: []}
+    expected = [(n, 151 - n, 151 - n, 4.0) for n in range(125)] + [(-1, 201, 201, 4.0)]
     assert_same_rows(sweep(df, sets, "v", 4.0), expected)
 
 
 def test_cohorts_of_an_empty_table_are_listed_with_zero_counts(any_spark):
     df = frame(any_spark, [], "x int, v double")
-    assert_same_rows(sweep(df, {"a": [at_least("x", 1)]}, "v", 4.0), [("a", 0, 0, None)])
+    assert_same_rows(sweep(df, {7: [at_least("x", 1)]}, "v", 4.0), [(7, 0, 0, None)])
     assert_same_rows(sweep(df, {}, "v", 4.0), [])
     grid = sensitivity_grid(df, {"low": {1: at_least("x", 1), 2: at_least("x", 2)}}, "v", 4.0)
     assert_same_rows(grid, [(1, 0, 0, None, None), (2, 0, 0, None, None)])
