@@ -7,10 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cohortstats.conventions import GROWING_COLUMNS, STANDARD_GROUPS
-from cohortstats.jobs import exports, intake, profile, reports
+from cohortstats.jobs import exports, flat_table, intake, links, profile, release, reports
 from cohortstats.jobs.arguments import dataset_arguments, job_arguments, report_arguments
+from cohortstats.jobs.history import RecordHistory
 from cohortstats.jobs.incremental import IncrementalStats
 from cohortstats.jobs.record_table import RecordTable
+from cohortstats.jobs.stored_models import (
+    score_perfect_gpa,
+    store_term_sketches,
+    students_by_term_range,
+    train_perfect_gpa_model,
+)
 from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.plans import analyses
 from cohortstats.session import job_session
@@ -21,7 +28,7 @@ from cohortstats.streaming import forwarding, running_reports
 from cohortstats.streaming.corrected_rate import CorrectedRate
 from cohortstats.streaming.runtime import Progress, watch_csv, watch_table
 
-INPUT_ARGUMENTS = ("dataset_file", "input", "input_folder", "records", "rules", "data_dir")
+INPUT_ARGUMENTS = ("dataset_file", "input", "input_folder", "records", "rules", "model", "data_dir")
 
 # Jobs of the form job(spark, dataset_file, output).
 CSV_JOBS = {
@@ -37,8 +44,14 @@ TABLE_JOBS = {
     "deduplicate": intake.deduplicate_records,
     "export": replace_json,
     "export-ranked": exports.export_ranked,
+    "release": release.release_school_figures,
+    "train-model": train_perfect_gpa_model,
+    "sketch-terms": store_term_sketches,
 }
 
+# Jobs of the form job(spark, data_dir, output), run on a folder of student tables.
+FOLDER_JOBS = {"flat-table": flat_table.build_flat_table, "audit-links": links.audit_links}
+
 RECORD_STREAMS = {
     "stream-thresholds": forwarding.start_threshold_feed,
     "stream-school-stats": running_reports.start_school_stats,
@@ -94,10 +107,17 @@ def build_parser() -> argparse.ArgumentParser:
         add_table(name, _table_job, job)
     add_table("load-records", _load_records)
     add_table("merge-corrections", _merge_corrections)
+    add("compact-records", _compact_records)
+    history = add_table("update-history", _update_history)
+    history.add_argument("--records", required=True, help="Parquet records to start from")
+    add_table("score", _score).add_argument("--model", required=True, help="from train-model")
+    add_table("term-ranges", _term_ranges)
     add_table("reload-terms", _reload_terms)
     add_table("refresh-stats", _refresh_stats).add_argument("--batch_no", type=int, required=True)
     add_table("suggest-rules", _suggest_rules)
     add_table("enforce-rules", _enforce_rules).add_argument("--rules", required=True)
+    for name, job in FOLDER_JOBS.items():
+        add(name, _folder_job, job).add_argument("--data_dir", required=True)
 
     add_stream("stream-csv", _stream_csv, forwarding.start_csv_archive)
     for name, job in RECORD_STREAMS.items():
@@ -134,6 +154,10 @@ def _table_job(spark: SparkSession, args: argparse.Namespace):
     return args.job(spark.read.parquet(args.input), args.output)
 
 
+def _folder_job(spark: SparkSession, args: argparse.Namespace):
+    return args.job(spark, args.data_dir, args.output)
+
+
 def _load_records(spark: SparkSession, args: argparse.Namespace):
     """Store records as the table that corrections are merged into."""
     RecordTable(spark, args.output).load(spark.read.parquet(args.input))
@@ -144,6 +168,29 @@ def _merge_corrections(spark: SparkSession, args: argparse.Namespace):
     RecordTable(spark, args.output).merge(spark.read.parquet(args.input))
 
 
+def _compact_records(spark: SparkSession, args: argparse.Namespace):
+    """Fold the merged corrections into the stored records, which speeds up their readers."""
+    RecordTable(spark, args.output).compact()
+
+
+def _update_history(spark: SparkSession, args: argparse.Namespace):
+    """Add a batch of corrections to the history of all versions of the records."""
+    history = RecordHistory(spark, args.output)
+    history.start(spark.read.parquet(args.records))
+    history.update(spark.read.parquet(args.input))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace):
+    """Write records with their chance of a perfect GPA under a stored model."""
+    scored = score_perfect_gpa(spark.read.parquet(args.input), args.model)
+    return replace_parquet(scored, args.output)
+
+
+def _term_ranges(spark: SparkSession, args: argparse.Namespace):
+    """Estimate the students of every range of terms from the output of sketch-terms."""
+    return replace_json(students_by_term_range(spark, args.input), args.output)
+
+
 def _reload_terms(spark: SparkSession, args: argparse.Namespace):
     """Replace the input's terms in a table divided by term, leaving all other terms alone."""
     return reload_divisions(spark.read.parquet(args.input), args.output, "term")

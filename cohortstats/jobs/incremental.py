@@ -1,66 +1,155 @@
 """Grouped statistics that stay exact as batches arrive, without reading earlier batches again."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstats.operators.distribution import Summary, summarize
-from cohortstats.operators.frames import aggregate, project
+from cohortstats.functions.numbers import is_finite
+from cohortstats.functions.sql import ALL_ROWS, ROWS_SO_FAR, backticked_all, literals, over, quoted
+from cohortstats.operators.distribution import Summary, fold_runs, summarize
+from cohortstats.operators.frames import aggregate, derive, join_groups, project, union_all
+from cohortstats.operators.skew import attach
 from cohortstats.operators.statistics import statistic_columns
-from cohortstats.sources.filesystem import Location, child
+from cohortstats.sources.deltas import DeltaLog
+from cohortstats.sources.filesystem import Location, OwnFolder, child
 from cohortstats.sources.parquet_files import replace_parquet
+from cohortstats.sources.workspace import scratch_scope, stored
 
 APPLIED = "_APPLIED"
 
+# Slices must mean the same in every batch, so they follow from the value alone: this many lie
+# between a number and its double. Null, the infinities and NaN each have their own.
+SLICES_PER_DOUBLING = 512
+_SLICE = f"""
+    CASE WHEN _value IS NULL THEN -2000000 WHEN isnan(_value) THEN 2000000 WHEN _value = 0 THEN 0
+         WHEN NOT {is_finite("_value")} THEN int(sign(_value)) * 1999999
+         ELSE int(sign(_value) * floor((log2(abs(double(_value))) + 1075) * {SLICES_PER_DOUBLING}))
+    END
+"""
+
 
 class IncrementalStats:
     """The seven statistics of one measure per group, over all batches applied so far.
 
-    Exact medians and modes need the frequency of every value, so that is what is kept. It is
-    written to two folders in turn, so a refresh never overwrites the counts that it starts from.
-    A batch counts as applied once ``report/<batch>`` is written and marked; what a stopped refresh
-    left is ignored. There must be one writer at a time.
+    A batch adds its own value counts to ``counts/``, ordered by slice, and updates one row of
+    ``totals/`` per group and slice. The totals give the moments, and show the few slices that can
+    hold a median or mode. Only those are read from the earlier counts.
+
+    A batch counts once ``applied/<batch>`` is marked; what a stopped refresh left is overwritten.
+    With ``keep_reports``, only that many of the reports that this object wrote are kept. There
+    must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], measure: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        measure: str,
+        keep_reports: int | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
+        self._by_slice = [*keys, "_slice"]
         self._measure = measure
+        self._keep_reports = keep_reports
+        self._own_reports: list[OwnFolder] = []
+        self._counts = DeltaLog(spark, child(folder, "counts"), self._summed_by_slice)
 
-    def applied_batches(self) -> list[int]:
-        """The numbers of the batches that count."""
-        markers = Location(self._spark, child(self._folder, "report", "*", APPLIED))
-        return sorted(int(name) for name in markers.parents_of_matches())
+    @cached_property
+    def applied_batches(self) -> set[int]:
+        """The numbers of the batches that count, as listed once and then kept by the writer."""
+        return self._list_applied()
 
     def refresh(self, batch_no: int, batch: DataFrame) -> bool:
         """Add a batch and write its report. Returns False if this number was already applied."""
-        applied = self.applied_batches()
-        if batch_no in applied:
+        if batch_no in self.applied_batches:
             return False
-        by_value = [*self._keys, self._measure]
-        rows = project(batch, by_value, _count="1L")
-        if applied:
-            earlier = self._spark.read.schema(rows.schema).parquet(self._counts(len(applied)))
-            rows = earlier.unionByName(rows)
-        counts = aggregate(rows, by_value, _count="sum(_count)")
-        so_far = replace_parquet(counts, self._counts(len(applied) + 1))
-        stats = summarize(so_far, self._keys, Summary(self._measure, mode=True, frequency="_count"))
-        report = project(stats, [*self._keys, "row_count"], **statistic_columns(self._measure))
-        report.write.parquet(self._report(batch_no), mode="overwrite")
-        Location(self._spark, child(self._report(batch_no), APPLIED)).write_text("")
+        step = len(self.applied_batches) + 1
+        with scratch_scope():
+            values = project(batch, self._keys, _value=quoted(self._measure))
+            tally = aggregate(values, [*self._keys, "_value"], _rows="count(*)")
+            counts = stored(derive(tally, _slice=_SLICE))
+            self._counts.add(counts, step)
+            totals = replace_parquet(self._merged_totals(counts, step), self._totals(step))
+            self._write_report(batch_no, self._statistics(totals, self._counts.read(step)))
+        Location(self._spark, child(self._folder, "applied", str(batch_no), APPLIED)).write_text("")
+        self.applied_batches.add(batch_no)
+        while self._keep_reports and len(self._own_reports) > self._keep_reports:
+            self._own_reports.pop(0).remove()
         return True
 
     def report(self, batch_no: int | None = None) -> DataFrame:
         """The report as it stood after this batch, by default the one with the highest number."""
-        applied = self.applied_batches()
+        applied = self._list_applied()
         batch_no = max(applied, default=None) if batch_no is None else batch_no
         if batch_no not in applied:
             raise FileNotFoundError(f"{self._folder} holds no report for such a batch")
         return self._spark.read.parquet(self._report(batch_no))
 
-    def _counts(self, batch_count: int) -> str:
-        return child(self._folder, "counts", "odd" if batch_count % 2 else "even")
+    def _summed_by_slice(self, counts: DataFrame) -> DataFrame:
+        order = ["_slice", "_value", *self._keys]
+        ranges = counts.repartitionByRange(*backticked_all(order))
+        return aggregate(ranges, order, _rows="sum(_rows)").sortWithinPartitions("_slice")
+
+    def _merged_totals(self, counts: DataFrame, step: int) -> DataFrame:
+        """One run per slice, whose most frequent value occurs from ``_sure`` to ``_most`` times."""
+        single = {"_low": "_value", "_high": "_value", "_mean": "double(_value)", "_variance": "0D"}
+        parts = project(counts, [*self._by_slice, "_rows"], **single, _sure="_rows", _most="0L")
+        if step > 1:
+            earlier = self._spark.read.schema(parts.schema).parquet(self._totals(step - 1))
+            parts = parts.unionByName(earlier)
+        mean = "sum(_rows * _mean) / sum(_rows)"
+        centres = stored(aggregate(parts, self._by_slice, _centre=mean))
+        return aggregate(
+            attach(parts, centres, self._by_slice),
+            self._by_slice,
+            _rows="sum(_rows)",
+            _low="min(_low)",
+            _high="max(_high)",
+            _mean="max(_centre)",
+            _variance="sum(_rows * (_variance + pow(_mean - _centre, 2))) / sum(_rows)",
+            _sure="if(min(_low) = max(_high), sum(_rows), max(_sure))",
+            _most="max(_most) + max(if(_most = 0, _rows, 0))",
+        )
+
+    def _statistics(self, totals: DataFrame, counts: DataFrame) -> DataFrame:
+        keys, whole_group = self._keys, over(self._keys, "_slice", ALL_ROWS)
+        upto, total = f"sum(_rows) {over(keys, '_slice', ROWS_SO_FAR)}", f"sum(_rows) {whole_group}"
+        holds_median = f"2 * ({upto} - _rows) <= {total} AND {total} <= 2 * {upto}"
+        needed = f"{holds_median} OR _most >= max(_sure) {whole_group}"
+        slices = stored(derive(totals.where("_low IS NOT NULL"), _open=f"_low < _high AND ({needed})"))
+        wanted = project(slices.where("_open"), self._by_slice)
+        (numbers,) = aggregate(wanted, [], numbers="collect_set(_slice)").first()
+        pruned = counts.where(f"_slice IN ({literals(numbers or [None])})")
+        opened = attach(pruned, wanted, self._by_slice, "left_semi")
+        exact = stored(aggregate(opened, [*keys, "_value"], _rows="sum(_rows)", _sure="sum(_rows)"))
+
+        # No middle rank falls between the different values of a closed slice, so one stands for all.
+        closed = project(slices.where("NOT _open"), [*keys, "_rows", "_sure"], _value="_low")
+        values = union_all([exact, closed])
+        medians = summarize(values, keys, Summary("_value", frequency="_rows"))
+        modes = aggregate(values, keys, mode="min((-_sure, _value))._value")
+        stats = fold_runs(derive(totals, _hits="0L"), keys, Summary("_value")).drop("percentiles")
+        for part in (project(medians, [*keys, "percentiles"]), modes):
+            stats = join_groups(stats, part, keys, "left")
+        return project(stats, [*keys, "row_count"], **statistic_columns(self._measure))
+
+    def _write_report(self, batch_no: int, report: DataFrame) -> None:
+        location = Location(self._spark, self._report(batch_no))
+        if not location.exists():
+            self._own_reports.append(location.make_folder())
+        report.write.parquet(self._report(batch_no), mode="overwrite")
+
+    def _list_applied(self) -> set[int]:
+        markers = Location(self._spark, child(self._folder, "applied", "*", APPLIED))
+        return {int(name) for name in markers.parents_of_matches()}
+
+    def _totals(self, step: int) -> str:
+        """Two folders serve in turn, so a refresh never overwrites what it starts from."""
+        return child(self._folder, "totals", "odd" if step % 2 else "even")
 
     def _report(self, batch_no: int) -> str:
         return child(self._folder, "report", str(batch_no))

@@ -1,7 +1,7 @@
 """A job's set of JSON folders, and the status file that says whether they are complete."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,21 +21,15 @@ def begin_run(spark: SparkSession, output: str) -> None:
 
 
 def write_outputs(
-    spark: SparkSession,
-    output: str,
-    tables: Mapping[str, DataFrame],
-    before_write: Callable[[str], None] | None = None,
+    spark: SparkSession, output: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """Replace one folder per table below ``output``, and return the folders as tables.
 
     The status is set to running before the first folder changes, and to complete after the last.
     So a stopped run never looks finished, and the next run simply replaces every folder.
-    ``before_write`` is told the name of each folder that is about to be replaced.
     """
 
     def write(name: str) -> DataFrame:
-        if before_write:
-            before_write(name)
         return replace_json(tables[name], child(output, name))
 
     status = Location(spark, child(output, STATUS_FILE))

@@ -1,27 +1,61 @@
 """The stored table of current records, kept up to date by merging corrections into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import CORRECTED_COLUMNS
-from cohortstats.operators.corrections import IS_CURRENT, merge_corrections, uncorrected
+from cohortstats.operators.corrections import (
+    IS_CURRENT,
+    merge_corrections,
+    uncorrected,
+    winning_corrections,
+)
+from cohortstats.sources.deltas import DeltaLog
+from cohortstats.sources.filesystem import child
 from cohortstats.sources.versions import VersionedTable
 
 
 class RecordTable:
-    """One row per record. Each change is a new version, so a stopped merge harms nothing."""
+    """One row per record: a base table, and the corrections that were merged since.
+
+    A merge writes only its own corrections, and readers apply them. A stopped one harms nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._versions = VersionedTable(spark, folder)
+        self._spark = spark
+        self._folder = folder
+        self._bases = VersionedTable(spark, folder)
 
     def load(self, records: DataFrame) -> None:
         """Start afresh from these records. Rows with the same id must be copies."""
-        self._versions.publish(uncorrected(records.distinct()))
+        self._bases.publish(uncorrected(records.distinct()))
 
     def merge(self, corrections: DataFrame) -> None:
         """Update, add and withdraw records. Merging the same corrections again changes nothing."""
-        merged = merge_corrections(self._versions.read(), corrections, CORRECTED_COLUMNS)
-        self._versions.publish(merged)
+        self._changes(self._base_version()).add(corrections)
+
+    def compact(self) -> None:
+        """Write a new base with all corrections applied, once readers spend too long on them."""
+        self._bases.publish(self._merged())
 
     def current(self) -> DataFrame:
         """The records that are not withdrawn, each with the ``correction_id`` it follows."""
-        return self._versions.read().where(IS_CURRENT).drop("corrected_at", "withdrawn")
+        return self._merged().where(IS_CURRENT).drop("corrected_at", "withdrawn")
+
+    def _merged(self) -> DataFrame:
+        version = self._base_version()
+        base, changes = self._bases.read(version), self._changes(version)
+        if not changes.count():
+            return base
+        return merge_corrections(base, changes.read(), CORRECTED_COLUMNS)
+
+    def _base_version(self) -> int:
+        version = self._bases.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"no records were loaded into {self._folder}")
+        return version
+
+    def _changes(self, version: int) -> DeltaLog:
+        winners = partial(winning_corrections, values=CORRECTED_COLUMNS)
+        return DeltaLog(self._spark, child(self._folder, f"changes{version:06d}"), winners)

@@ -30,7 +30,6 @@ def student_report(
     thresholds: Sequence[Threshold] = (),
     groups: Sequence[str] = (),
     schema: str | None = None,
-    before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the folders ``threshold``, ``group`` and ``GPA_by_GoOut``.
 
@@ -41,7 +40,7 @@ def student_report(
     def tables(dataset: DataFrame) -> dict[str, DataFrame]:
         return report_tables(dataset, thresholds, groups)
 
-    return _run(spark, dataset_file, output, tables, schema, before_write)
+    return _run(spark, dataset_file, output, tables, schema)
 
 
 def run_student_report(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -128,12 +127,11 @@ def _run(
     output: str,
     tables: Callable[[DataFrame], dict[str, DataFrame]],
     schema: str | None,
-    before_write: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     started = time.monotonic()
     begin_run(spark, output)
     dataset = read_student_csv(spark, dataset_file, schema)
     dataset.printSchema()
-    written = write_outputs(spark, output, tables(dataset), before_write)
+    written = write_outputs(spark, output, tables(dataset))
     print(f"Wrote {', '.join(written)} to {output} in {time.monotonic() - started:.2f} s")
     return written

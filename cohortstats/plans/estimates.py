@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import STANDARD_GROUPS, VALID_GPA
+from cohortstats.jobs.stored_models import store_term_sketches, students_by_term_range
 from cohortstats.operators import sketches
 from cohortstats.operators.frames import aggregate
 from cohortstats.operators.sampling import sample_per_group
 from cohortstats.sources.tables import load_records
-from cohortstats.sources.workspace import stored
+from cohortstats.sources.workspace import new_folder
 
 PREVIEW_SAMPLE_SIZE = 1000
 
@@ -30,10 +31,9 @@ def approx_frequent_gpa_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_students_by_term_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated students per going-out level over every range of terms, from stored sketches."""
-    records = load_records(spark, data_dir)
-    per_term = stored(sketches.period_sketches(records, "term", ["goout"], "student_id"))
-    ranges = sketches.members_by_period_range(per_term, "term", ["goout"])
-    return ranges.withColumnRenamed("member_estimate", "student_estimate")
+    folder = new_folder(spark, "sketches")
+    store_term_sketches(load_records(spark, data_dir), folder)
+    return students_by_term_range(spark, folder)
 
 
 def sampled_gpa_preview(spark: SparkSession, data_dir: str) -> DataFrame:

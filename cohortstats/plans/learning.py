@@ -11,14 +11,19 @@ from cohortstats.conventions import (
 )
 from cohortstats.functions.numbers import all_finite
 from cohortstats.functions.sql import all_of, literal, literals
+from cohortstats.jobs.stored_models import (
+    CAN_BE_SCORED,
+    MODEL_FEATURES,
+    score_perfect_gpa,
+    train_perfect_gpa_model,
+)
 from cohortstats.models.linear import adjusted_means, fit_linear
-from cohortstats.models.logistic import LogisticModel, fit_logistic, score_quality
+from cohortstats.models.logistic import score_quality
 from cohortstats.models.rules import enforce_rules, suggest_rules
 from cohortstats.models.segments import fit_segments
 from cohortstats.models.tree import learn_cohorts
 from cohortstats.operators.frames import aggregate, derive, literal_table, project, union_all
 from cohortstats.session import concurrently
-from cohortstats.sources.filesystem import child
 from cohortstats.sources.tables import load_records, load_table, load_unique_records
 from cohortstats.sources.workspace import new_folder, stored
 
@@ -49,15 +54,14 @@ def gpa_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perfect_gpa_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's chance of a perfect GPA, from a stored model that never saw the newest term."""
-    features = ["goout", "attendancerate", "study_hours", "test_score"]
-    usable = all_of(["term IS NOT NULL", VALID_GPA, VALID_ATTENDANCE, all_finite(features)])
-    unique = load_unique_records(spark, data_dir, "term", "gpa", *features).where(usable)
-    records = stored(derive(unique, is_perfect=PERFECT_GPA.condition).drop("gpa"))
-    marked = derive(records, held_out=_in_newest_term(records))
-
-    model_file = child(new_folder(spark, "model"), "perfect_gpa.json")
-    fit_logistic(marked.where("NOT held_out"), features, "is_perfect").save(spark, model_file)
-    scored = LogisticModel.load(spark, model_file).score(marked)
+    usable = all_of(["term IS NOT NULL", VALID_GPA, CAN_BE_SCORED])
+    unique = load_unique_records(spark, data_dir, "term", "gpa", *MODEL_FEATURES)
+    records = stored(unique.where(usable))
+    marked = derive(records, held_out=_in_newest_term(records), is_perfect=PERFECT_GPA.condition)
+
+    model_folder = new_folder(spark, "model")
+    train_perfect_gpa_model(marked.where("NOT held_out"), model_folder)
+    scored = score_perfect_gpa(marked, model_folder)
     return scored.select("record_id", "held_out", "is_perfect", "probability")
 
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.conventions import CORRECTED_COLUMNS, PERFECT_GPA
 from cohortstats.jobs.exports import export_ranked
+from cohortstats.jobs.flat_table import build_flat_table
 from cohortstats.jobs.intake import deduplicate_records, ingest_uploads, validate_records
+from cohortstats.jobs.links import audit_links
 from cohortstats.jobs.record_table import RecordTable
+from cohortstats.jobs.release import release_school_figures
 from cohortstats.operators.corrections import correction_impact
 from cohortstats.operators.frames import aggregate, derive, union_all
 from cohortstats.operators.imputation import fill_by_group
@@ -59,6 +62,24 @@ def corrections_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flat_analysis_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each record with its school and latest survey, and return the main columns."""
+    flat = build_flat_table(spark, data_dir, new_folder(spark, "flat"))
+    record = ("record_id", "student_id", "school_id", "recorded_at", "gpa")
+    response = ("response_id", "submitted_at", "sleep_hours", "has_internet", "home_language")
+    return flat.select(*record, "region_name", "sector", *response)
+
+
+def small_group_safe_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each school's GPA by group, with no row of fewer than ten students."""
+    return release_school_figures(load_records(spark, data_dir), new_folder(spark, "release"))
+
+
+def table_links_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that point to nothing, and return the counts of each link between tables."""
+    return audit_links(spark, data_dir, new_folder(spark, "audit"))["links"]
+
+
 def records_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all records as JSON Lines over an earlier export, and return what reads back."""
     records, folder = load_records(spark, data_dir), new_folder(spark, "export")

@@ -28,10 +28,13 @@ class Location:
         """Whether ``other`` is this path or lies below it."""
         return child(other.uri, "").startswith(child(self.uri, ""))
 
+    def names_of_matches(self) -> list[str]:
+        """Take the path as a glob pattern and name each match."""
+        return [match.getName() for match in self._matches()]
+
     def parents_of_matches(self) -> list[str]:
         """Take the path as a glob pattern and name the folder that holds each match."""
-        matches = self._files.globStatus(self._path) or []
-        return [match.getPath().getParent().getName() for match in matches]
+        return [match.getParent().getName() for match in self._matches()]
 
     def write_text(self, text: str) -> None:
         """Create or replace a small text file."""
@@ -60,6 +63,9 @@ class Location:
         self._files.mkdirs(self._path)
         return OwnFolder(self._files, self._path)
 
+    def _matches(self) -> list:
+        return [match.getPath() for match in self._files.globStatus(self._path) or []]
+
 
 class OwnFolder:
     """A folder that this process created, and may therefore remove."""

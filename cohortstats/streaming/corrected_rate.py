@@ -5,15 +5,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortstats.conventions import PERFECT_GPA
 from cohortstats.functions.numbers import is_finite, percentage
+from cohortstats.functions.sql import literals
 from cohortstats.operators.corrections import IS_CURRENT, PRECEDENCE, RECORD_ID, uncorrected
 from cohortstats.operators.frames import aggregate, derive, project, union_all
+from cohortstats.sources.deltas import DeltaLog
 from cohortstats.sources.filesystem import child
 from cohortstats.sources.parquet_files import replace_parquet
 from cohortstats.sources.versions import VersionedTable
+from cohortstats.sources.workspace import scratch_scope, stored
 from cohortstats.streaming.runtime import Progress, start
 
 REPORT_COLUMNS = ("goout", "total_count", "perfect_gpa_count", "perfect_gpa_percentage", "avg_gpa")
 
+BUCKETS = 16_384
+
 # A record's state. Its first fields give the precedence, so the greatest state is the current one.
 _STATE = f"struct({', '.join(PRECEDENCE)}, withdrawn, goout, gpa)"
 
@@ -40,22 +45,24 @@ _GPA_SUM = """
 class CorrectedRate:
     """Records, perfect GPAs and mean GPA per going-out level, under a feed of corrections.
 
-    ``ledger/`` holds the state of each record at the start, and then per batch the states that
-    changed. A batch picks out only the records it names, takes back what they had contributed and
-    adds their new values; nothing earlier is rewritten. ``report/`` holds the totals after each
-    batch. A batch that is repeated after a stop starts from the same earlier state.
+    ``seed/`` holds the state of each record at the start, and ``ledger/`` the states that changed
+    since. Both are ordered by a bucket of ``record_id``, so Parquet skips the parts that a batch
+    does not name. The batch takes back what its records had contributed and adds their new values.
+    ``report/`` holds the totals after each batch. A batch that is repeated after a stop starts
+    from the same earlier state.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._ledger = child(folder, "ledger")
+        self._seed = child(folder, "seed")
+        self._ledger = DeltaLog(spark, child(folder, "ledger"), _latest_by_bucket)
         self._totals = VersionedTable(spark, child(folder, "report"))
 
     def seed(self, records: DataFrame) -> None:
         """Start from these records, each id once, unless the report was started before."""
         if self._totals.latest_version() is None:
-            unique = uncorrected(records.select(RECORD_ID, "goout", "gpa").distinct())
-            states = self._log(project(unique, [RECORD_ID], state=_STATE), 0)
+            rows = _states(uncorrected(records.select(RECORD_ID, "goout", "gpa")))
+            states = replace_parquet(_latest_by_bucket(rows), self._seed)
             self._publish([_contributions(states, "state", 1)], 0)
 
     def start(self, corrections: DataFrame, progress: Progress) -> StreamingQuery:
@@ -69,28 +76,32 @@ class CorrectedRate:
             return
         if latest != step - 1:
             raise RuntimeError(f"batch {batch_id} does not follow report version {latest}")
-        offered = project(corrections, [RECORD_ID], state=_STATE)
-        ledger = self._spark.read.schema(offered.schema).parquet(self._ledger)
-        named_ids = offered.select(RECORD_ID).distinct()
-        known = ledger.where(f"step < {step}").join(named_ids, RECORD_ID, "left_semi")
-        outcomes = aggregate(
-            union_all([known, offered]),
-            [RECORD_ID],
-            state="max(state)",
-            former="max(state) FILTER (WHERE step IS NOT NULL)",
-        )
-        changed = outcomes.where("NOT state.correction_id <=> former.correction_id")
-        changes = self._log(changed, step)
-        added = _contributions(changes, "state", 1)
-        taken_back = _contributions(changes, "former", -1)
-        self._publish([self._totals.read(latest), added, taken_back], step)
+        with scratch_scope():
+            changes = stored(self._changes(stored(_states(corrections)), earlier_batches=batch_id))
+            self._ledger.add(changes.drop("former"), step)
+            added = _contributions(changes, "state", 1)
+            taken_back = _contributions(changes, "former", -1)
+            self._publish([self._totals.read(latest), added, taken_back], step)
 
     def report(self) -> DataFrame:
         """The latest stored report: one row per going-out level that still has records."""
         return self._totals.read().select(*REPORT_COLUMNS)
 
-    def _log(self, states: DataFrame, step: int) -> DataFrame:
-        return replace_parquet(states, child(self._ledger, f"step={step}"))
+    def _changes(self, offered: DataFrame, earlier_batches: int) -> DataFrame:
+        """The new ``state`` and the ``former`` one of each record that the batch changes."""
+        history = self._spark.read.schema(offered.schema).parquet(self._seed)
+        if earlier_batches:
+            history = history.unionByName(self._ledger.read(earlier_batches))
+        (buckets,) = aggregate(offered, [], buckets="collect_set(bucket)").first()
+        nearby = history.where(f"bucket IN ({literals(buckets or [None])})")
+        known = nearby.join(offered.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
+        outcomes = aggregate(
+            union_all([derive(known, former="state"), offered]),
+            ["bucket", RECORD_ID],
+            state="max(state)",
+            former="max(former)",
+        )
+        return outcomes.where("NOT state.correction_id <=> former.correction_id")
 
     def _publish(self, parts: list[DataFrame], step: int) -> None:
         sums = {name: f"sum({name})" for name in _CONTRIBUTIONS}
@@ -104,6 +115,18 @@ class CorrectedRate:
         self._totals.publish(report, step)
 
 
+def _states(rows: DataFrame) -> DataFrame:
+    """One state per record, reduced before the shuffle, with the record's ``bucket``."""
+    latest = aggregate(rows, [RECORD_ID], state=f"max({_STATE})")
+    return derive(latest, bucket=f"int(pmod(xxhash64({RECORD_ID}), {BUCKETS}))")
+
+
+def _latest_by_bucket(states: DataFrame) -> DataFrame:
+    ranges = states.repartitionByRange("bucket", RECORD_ID)
+    latest = aggregate(ranges, ["bucket", RECORD_ID], state="max(state)")
+    return latest.sortWithinPartitions("bucket")
+
+
 def _contributions(states: DataFrame, column: str, sign: int) -> DataFrame:
     counted = states.where(f"{column} IS NOT NULL").select(f"{column}.*").where(IS_CURRENT)
     return project(counted, ["goout"], **{n: f"{sign} * {c}" for n, c in _CONTRIBUTIONS.items()})

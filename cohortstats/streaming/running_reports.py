@@ -16,6 +16,7 @@ from cohortstats.operators.statistics import moment_formulas
 from cohortstats.streaming.runtime import (
     Progress,
     first_arrivals,
+    publish_changed_rows,
     publish_each_batch,
     require_own_output,
     start,
@@ -25,9 +26,12 @@ LATE_AFTER_HOURS = 168
 
 
 def start_school_stats(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
-    """Keep each school's row count and the mean, spread and extremes of its GPA."""
+    """Keep each school's row count and the mean, spread and extremes of its GPA.
+
+    A batch stores only the schools that it names. Read the result with ``KeyedTable(...).read()``.
+    """
     totals = aggregate(records, ["school_id"], row_count="count(*)", **moment_formulas("gpa"))
-    return publish_each_batch(totals, output, progress, large_state=True)
+    return publish_changed_rows(totals, ["school_id"], output, progress)
 
 
 def start_group_stats(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
@@ -35,10 +39,10 @@ def start_group_stats(records: DataFrame, output: str, progress: Progress) -> St
 
     Read the result with ``IncrementalStats(...).report()``.
     """
-    stats = IncrementalStats(records.sparkSession, output, STANDARD_GROUPS, "gpa")
+    stats = IncrementalStats(records.sparkSession, output, STANDARD_GROUPS, "gpa", keep_reports=3)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        require_own_output(output, max(stats.applied_batches(), default=None), batch_id)
+        require_own_output(output, max(stats.applied_batches, default=None), batch_id)
         stats.refresh(batch_id, batch)
 
     return start(records.sparkSession, records.writeStream.foreachBatch(refresh), progress)

@@ -1,6 +1,6 @@
 """What the streaming jobs share: sources, saved progress, state and sinks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortstats.session import is_local
 from cohortstats.sources.csv_files import CSV_DIALECT, STUDENT_CSV_SCHEMA
+from cohortstats.sources.deltas import KeyedTable
 from cohortstats.sources.tables import SCHEMAS
 from cohortstats.sources.versions import VersionedTable
 
@@ -84,20 +85,20 @@ def publish_each_batch(
     The batch number is the version, so a batch that Spark repeats after a stop is stored once.
     """
     table = VersionedTable(totals.sparkSession, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        latest = table.latest_version()
-        require_own_output(output, latest, batch_id)
-        if latest == batch_id:
-            # Spark saves a batch's state only if the batch is computed in full.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.publish(finish(batch), batch_id)
-
+    publish = _publisher(table, output, finish)
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return start(totals.sparkSession, writer, progress, large_state)
 
 
+def publish_changed_rows(
+    totals: DataFrame, keys: Sequence[str], output: str, progress: Progress
+) -> StreamingQuery:
+    """Store a streaming aggregate with ever more groups as a ``KeyedTable``."""
+    publish = _publisher(KeyedTable(totals.sparkSession, output, keys), output, lambda rows: rows)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish)
+    return start(totals.sparkSession, writer, progress, large_state=True)
+
+
 def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
     """One row per non-null ``identity``, however far apart its copies arrive.
 
@@ -111,3 +112,18 @@ def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
             yield batch.take(np.unique(ids, return_index=True)[1])
 
     return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([identity])
+
+
+def _publisher(
+    table: VersionedTable | KeyedTable, output: str, finish: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        latest = table.latest_version()
+        require_own_output(output, latest, batch_id)
+        if latest == batch_id:
+            # Spark saves a batch's state only if the batch is computed in full.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.publish(finish(batch), batch_id)
+
+    return publish

@@ -12,6 +12,7 @@ from cohortstats.jobs.outputs import is_complete
 from cohortstats.jobs.record_table import RecordTable
 from cohortstats.jobs.reports import student_report
 from cohortstats.operators.thresholds import at_least
+from cohortstats.sources.json_files import replace_json
 from cohortstats.sources.tables import SCHEMAS, load_records
 from tests.awkward_tables import correction_row, record_row
 from tests.support import arrow_table, assert_same_rows, frame
@@ -97,6 +98,26 @@ def test_report_accepts_headers_with_dots_and_spaces(any_spark, tmp_path, output
     assert {row["a`b"]: row["mode_GPA"] for row in json_rows(output / "group")} == {"x": 2, "y": 3}
 
 
+def test_headers_are_never_read_as_settings_or_sql(run, tmp_path, output):
+    names = ["a${x}b", "ab", "${system:java.version}", "it's \\ `x`"]
+    (tmp_path / "odd.csv").write_text(f"GoOut,GPA,{','.join(names)}\n" + "1,2.0,p,q,r,s\n" * 40)
+    run("report", "--dataset_file", tmp_path / "odd.csv", *(f"--group={name}" for name in names))
+    (group,) = json_rows(output / "group")
+    assert [group[name] for name in names] == list("pqrs")
+    run("profile", "--dataset_file", tmp_path / "odd.csv")
+    values = {row["column_name"]: row["column_value"] for row in json_rows(output / "text_values")}
+    assert values == dict(zip(names, "pqrs"))
+
+
+def test_a_fraction_among_whole_numbers_splits_no_group(run, tmp_path, output):
+    (tmp_path / "odd.csv").write_text("Romantic,GoOut,GPA\n0,3,4\n0.5,3.5,2\n0,3000000000,1\n")
+    run("report", "--dataset_file", tmp_path / "odd.csv", "--group=Romantic", *USUAL[:2])
+    assert json_rows(output / "threshold") == [{"Romantic": 0, "GoOut": 3, "GPA": 4.0}]
+    assert [row.get("GoOut") for row in json_rows(output / "GPA_by_GoOut")] == [None, 3]
+    means = {row.get("Romantic"): row["avg_GPA"] for row in json_rows(output / "group")}
+    assert means == {0: 2.5, None: 2.0}
+
+
 @pytest.mark.parametrize(
     "argv",
     [
@@ -118,16 +139,18 @@ def test_the_application_has_a_default_name():
 
 
 def test_a_stopped_report_is_not_complete_and_its_rerun_leaves_nothing_stale(
-    spark, run, dataset, output
+    spark, run, dataset, output, monkeypatch
 ):
-    def stop(folder):
-        if folder == "group":
+    def stop(table, folder):
+        if folder.endswith("group"):
             raise InterruptedError
+        return replace_json(table, folder)
 
     run("report", "--dataset_file", dataset, "--group", "GoOut")
     assert is_complete(spark, str(output))
-    with pytest.raises(InterruptedError):
-        student_report(spark, dataset, str(output), groups=["Race"], before_write=stop)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("cohortstats.jobs.outputs.replace_json", stop)
+        student_report(spark, dataset, str(output), groups=["Race"])
     assert not is_complete(spark, str(output))
     (output / "group" / "_temporary").mkdir()
 
@@ -280,6 +303,54 @@ def test_a_batch_that_breaks_learned_rules_fails_the_command(spark, run, parquet
         run("enforce-rules", "--input", bad, "--rules", rules)
 
 
+def test_later_runs_need_only_the_stored_model_and_sketches(spark, run, parquet_file, tmp_path):
+    habits = {"attendancerate": 0.5, "study_hours": 1.0, "test_score": 50.0}
+    rows = [
+        record_row(n, student_id=n % 4, term=n // 4, goout=1, gpa=4.0 - (n % 4 > 0), **habits)
+        for n in range(8)
+    ]
+    past = parquet_file(rows, "student_records")
+    for command in ("train-model", "sketch-terms"):
+        run_command(spark, [command, f"--input={past}", f"--output={tmp_path / command}"])
+    past.unlink()
+
+    later = parquet_file([record_row(1, goout=1, **habits), record_row(2)], "student_records")
+    scored = run("score", "--input", later, "--model", tmp_path / "train-model")
+    assert [row.probability for row in sorted(scored.collect())] == [pytest.approx(0.25), None]
+    ranges = run("term-ranges", "--input", tmp_path / "sketch-terms")
+    assert_same_rows(ranges, [(0, 0, 1, 4, 4), (0, 1, 1, 8, 4), (1, 1, 1, 4, 4)])
+
+
+def test_small_groups_are_pooled_topped_up_or_withheld(run, parquet_file):
+    students = {
+        (1, "kept"): range(10),
+        (1, "a"): range(5),
+        (1, "b"): range(5, 10),
+        (2, "kept"): range(10),
+        (2, None): range(10),
+        (2, "small"): range(8, 11),
+        (3, "a"): range(9),
+        (3, "the same students"): range(9),
+    }
+    members = [(*group, student) for group, ids in students.items() for student in ids]
+    rows = [
+        record_row(n, school_id=school, race=race, student_id=student, gpa=2.0)
+        for n, (school, race, student) in enumerate(members)
+    ]
+    released = run("release", "--input", parquet_file(rows * 2, "student_records"))
+    assert_same_rows(
+        released.select("school_id", "race", "student_count", "record_count"),
+        [(1, "kept", 10, 10), (1, None, 10, 10), (2, "kept", 10, 10), (2, None, 11, 13)],
+    )
+
+
+def test_the_audit_lists_every_orphan_that_it_counts(run, awkward_tables, output):
+    run("audit-links", "--data_dir", awkward_tables)
+    links, orphans = json_rows(output / "links"), json_rows(output / "orphans")
+    assert len(orphans) == sum(link["orphan_id_count"] for link in links) > 0
+    assert sum(row["row_count"] for row in orphans) == sum(link["orphan_count"] for link in links)
+
+
 def test_an_analysis_can_be_run_by_name(run, awkward_tables, output):
     run("analysis", "table_shape", "--data_dir", awkward_tables)
     assert json_rows(output) == [{"row_count": 1963, "column_count": 18}]

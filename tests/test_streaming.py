@@ -9,7 +9,8 @@ import pytest
 from cohortstats.cli import run_command
 from cohortstats.conventions import STANDARD_GROUPS
 from cohortstats.jobs.incremental import IncrementalStats
-from cohortstats.sources.csv_files import STUDENT_CSV_SCHEMA, read_csv
+from cohortstats.sources.csv_files import STUDENT_CSV_SCHEMA, read_csv, read_student_csv
+from cohortstats.sources.deltas import KeyedTable
 from cohortstats.sources.json_files import read_json
 from cohortstats.sources.tables import SCHEMAS
 from cohortstats.sources.versions import VersionedTable
@@ -65,6 +66,16 @@ def test_csv_archive_takes_each_file_once(spark, tmp_path):
     assert_same_rows(read_csv(spark, stream.output, STUDENT_CSV_SCHEMA, header=False), [row] * 4)
 
 
+def test_batch_and_stream_agree_on_unreadable_whole_numbers(spark, tmp_path):
+    stream = Stream(spark, tmp_path, "stream-csv")
+    lines = [f"1,,16,A,0,{goout},,2.5" for goout in ("3", "3.5", "3000000000", "abc")]
+    stream.next_file().write_text("\n".join([EXPORT_HEADER, *lines]))
+    stream.run()
+    batch = read_student_csv(spark, str(stream.landing)).collect()
+    assert [row.GoOut for row in batch] == [3, None, None, None]
+    assert_same_rows(read_csv(spark, stream.output, STUDENT_CSV_SCHEMA, header=False), batch)
+
+
 def test_threshold_feed_passes_each_record_once_however_late(spark, tmp_path):
     stream = Stream(spark, tmp_path, "stream-thresholds")
     match = record_row(1, goout=3, attendancerate=0.8, study_hours=math.nan, remarks="")
@@ -81,7 +92,9 @@ def test_school_statistics_continue_across_a_stop(spark, tmp_path):
     stream.deliver([record_row(1, gpa=1.0), record_row(2, school_id=5)])
     stream.lose_last_commit()
     stream.deliver([record_row(3, gpa=3.0)])
-    assert_same_rows(stream.report(), [(None, 2, 2.0, 1.0, 1.0, 3.0, 1.0), (5, 1, *[None] * 5)])
+    schools = KeyedTable(spark, stream.output, ["school_id"]).read()
+    assert_same_rows(schools, [(None, 2, 2.0, 1.0, 1.0, 3.0, 1.0), (5, 1, *[None] * 5)])
+    assert spark.read.parquet(f"{stream.output}/*").where("school_id = 5").count() == 1
 
 
 def test_exact_median_and_mode_continue_across_a_stop(spark, tmp_path):
