@@ -40,7 +40,7 @@ class ChainField:
 
 
 def fit_chain_field(
-    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.1
+    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 1.0
 ) -> ChainField:
     """Maximise the conditional likelihood of the labels, less ``penalty`` / 2 times the squares."""
     chains = Lockstep(lengths)

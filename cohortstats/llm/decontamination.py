@@ -11,26 +11,20 @@ around likely hits go on to the joins, however large the benchmark is.
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortstats.functions.sql import literal, record
 from cohortstats.llm.documents import IDENTITY, identified, with_findings, without_documents
 from cohortstats.llm.winnowing import NO_SPANS, Winnowing, hash_of, merged_spans, place_of
+from cohortstats.operators.bloom import with_likely_match
 from cohortstats.operators.frames import aggregate, derive, project, union_all
 from cohortstats.operators.skew import attach
 from cohortstats.sources.workspace import stored
 
-# The Bloom filter has at most this many rows of 64 bits.
-FILTER_SLOTS = 2**21
-
 # A word is a run of digits, letters from a to z and characters beyond ASCII.
 _WORD_PATTERN = literal(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER_TEXT = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_LOWER_TEXT}, {_WORD_PATTERN}, 0)"
 
-_FILTER_SLOT = f"pmod(xxhash64(fingerprint), {FILTER_SLOTS})"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, shiftright(fingerprint, {at}) & 63)" for at in (0, 6, 12))
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Find each occurrence of ``window_words`` consecutive words of an item (``item_id, text``).
@@ -102,11 +96,10 @@ def _likely_hits(
         fingerprint=hash_of("mark"),
         place=place_of("mark"),
     )
-    bloom = aggregate(derive(windows, slot=_FILTER_SLOT), ["slot"], bits=f"bit_or({_FILTER_BITS})")
-    probed = derive(fingerprints, slot=_FILTER_SLOT).join(F.broadcast(bloom), "slot", "left")
+    probed = with_likely_match(fingerprints, windows, "fingerprint")
     first = f"greatest(place - {Winnowing(length).window - 1}, 0)"
     return project(
-        probed.where(f"mark IS NULL OR (~bits & ({_FILTER_BITS})) = 0"),
+        probed.where("mark IS NULL OR _likely"),
         [*IDENTITY, "fingerprint", "place"],
         n_words="bigint(size(words))",
         around_start=first,

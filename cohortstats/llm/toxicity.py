@@ -51,8 +51,8 @@ class Training:
     max_documents: int = 20_000
     max_segments: int = 10_000
     max_cues: int = 200_000
-    min_cue_documents: int = 2
-    min_cue_precision: float = 0.9
+    min_cue_documents: int = 3
+    min_cue_precision: float = 0.75
 
 
 @dataclass(frozen=True)
