@@ -62,7 +62,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def metadata_field(metadata: str, name: str) -> str:
     """The expression for a field's first value in a list of metadata records; null if absent."""
-    lines = f"split(array_join(transform({metadata}, part -> string(part.payload)), '\\n'), '\\r?\\n')"
+    lines = rf"flatten(transform({metadata}, part -> split(string(part.payload), '\r?\n')))"
     prefix = literal(f"{name.lower()}:")
     line = f"get(filter({lines}, line -> startswith(lower(line), {prefix})), 0)"
     return f"trim(substr({line}, {len(name) + 2}))"

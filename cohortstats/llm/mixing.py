@@ -27,7 +27,7 @@ from cohortstats.sources.workspace import stored
 MAX_BLOCK_WORDS = 2048
 MIN_BLOCKS = 65_536
 
-_BIDS_PER_CHUNK = 256
+_MIN_LANE_BIDS = 256
 
 
 @dataclass(frozen=True)
@@ -167,12 +167,13 @@ def _apportion(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFram
     ).where("votes > 0")
     (seats,) = aggregate(parties, [], seats="bigint(round(coalesce(sum(votes), 0D)))").first()
 
-    chunks = derive(parties, chunk=f"explode(sequence(0L, supply - 1, {_BIDS_PER_CHUNK}))")
-    # The chunks are light until they are expanded, so their partitions must not be merged.
-    spread = chunks.repartition(task_count(sources), "source", "chunk")
-    last = f"least(chunk + {_BIDS_PER_CHUNK}, supply) - 1"
+    tasks = task_count(sources)
+    lanes = f"least(ceil(supply / {_MIN_LANE_BIDS}), {tasks})"
+    laned = derive(parties, lane=f"explode(sequence(0L, {lanes} - 1))")
+    # The lanes are light until they are expanded, so their partitions must not be merged.
+    spread = laned.repartition(tasks, "source", "lane")
     bids = project(
-        derive(spread, block_no=f"explode(sequence(chunk, {last}))"),
+        derive(spread, block_no=f"explode(sequence(lane, supply - 1, {lanes}))"),
         ["source", "block_no"],
         quotient="votes / (2 * block_no + 1)",
     )

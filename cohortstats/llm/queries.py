@@ -5,6 +5,8 @@ can be compared and audited.
 """
 
 import os
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,5 +147,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def equivalent_sql(query: Callable) -> str:
+    """A DuckDB query for the same result, over views named after the tables."""
+    file = resources.files(__package__).joinpath("sql", f"{query.__name__}.sql")
+    return file.read_text(encoding="utf-8")
+
+
 def _fold(count: int) -> str:
     return f"crc32(binary(string(doc_id))) % {count}"

@@ -124,7 +124,7 @@ def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
 
 
 def _cell_chunks(fingerprints: DataFrame, cuts: list[int], chunk_members: int) -> DataFrame:
-    """The ``members`` of each chunk of a cell, and the bits that are ``ones`` or ``zeros`` in all."""
+    """Each chunk of a cell: its ``members``, and the ``ones`` and ``zeros`` that they all have."""
     values = array_of(
         f"shiftrightunsigned(fingerprint, {low}) & {2 ** (high - low) - 1}L"
         for low, high in pairwise(cuts)

@@ -96,7 +96,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, layout
     id_type = np.dtype("u2" if largest_id < 2**16 else "u4")
 
     def write_partition(batches: Batches) -> Batches:
-        encoder, remaining = text_encoder(definition.value), pieces(batches, "text", layout.piece_bytes)
+        encoder = text_encoder(definition.value)
+        remaining = pieces(batches, "text", layout.piece_bytes)
         for number, first in enumerate(remaining):
             name, stream = create_file(folder, ".arrows")
             with stream:

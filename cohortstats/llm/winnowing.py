@@ -68,7 +68,7 @@ def places(count: str) -> str:
 
 
 def merged_spans(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite each text's ranges (``start``, exclusive ``end``) into its ordered, maximal ``spans``."""
+    """Unite each text's ranges (``start``, exclusive ``end``) into ordered, maximal ``spans``."""
     earlier = over(keys, "start, end", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     opening = derive(ranges, _opens=f"start > coalesce(max(end) {earlier}, -1)")
     numbered = derive(opening, _span=f"count_if(_opens) {over(keys, 'start, end')}")

@@ -140,12 +140,12 @@ def contamination(rows, items, length: int) -> list[tuple]:
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, max_repeats: int) -> dict:
-    capped = {}
+    caps, capped = {source: float(max_repeats * size) for source, size in sizes.items()}, {}
     while True:
         free = [source for source in sizes if source not in capped]
         rest = total * sum(sizes.values()) - sum(capped.values())
         shares = {s: rest * weights[s] / sum(weights[other] for other in free) for s in free}
-        over = {s: float(max_repeats * sizes[s]) for s in free if shares[s] > max_repeats * sizes[s]}
+        over = {source: caps[source] for source in free if shares[source] > caps[source]}
         if not over:
             return capped | shares
         capped |= over

@@ -1,20 +1,21 @@
 """Small corpora for the tests. All their texts, pages and labels are made up."""
 
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortstats.llm.queries import equivalent_sql
 from cohortstats.llm.tables import SCHEMAS
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, assert_same_rows, frame, run_sql
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = (
-    "text_hash", "block", "size", "spans", "fingerprint", "words", "lines", "score", "kept",
-    "start", "offset", "weight", "toxic", "training", "content", "payload", "_row", "_id",
-    "_copies", "_lane", "odd.name",
-)
+CLASHING_COLUMNS = """
+    text_hash block size spans fingerprint words lines score kept start offset weight toxic training
+    content payload _row _id _copies _lane odd.name
+""".split()
 
 
 def prose(seed: int, words: int, line_words: int = 12) -> str:
@@ -70,6 +71,13 @@ def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*(stored[name].to_pylist() for name in columns)))
 
 
+def assert_equals_its_sql(query: Callable, spark: SparkSession, data_dir: str) -> None:
+    """Compare a query with its SQL, as run by DuckDB."""
+    result, (columns, rows) = query(spark, data_dir), run_sql(data_dir, equivalent_sql(query))
+    assert rows and result.columns == columns
+    assert_same_rows(result, rows)
+
+
 def write_corpus(folder: Path, **tables) -> str:
     """Write the corpus tables; those not given are empty."""
     for name, schema in SCHEMAS.items():

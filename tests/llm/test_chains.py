@@ -53,5 +53,6 @@ def test_a_field_lets_neighbours_decide_an_ambiguous_token():
     tokens = [plain, marked, either, marked, plain, plain, either, plain] * 50
     labels = np.array([0, 1, 1, 1, 0, 0, 0, 0] * 50, bool)
     field = fit_chain_field(features(tokens), labels, np.full(50, 8))
-    found = field.marginals(features([marked, either, marked, plain, either, plain]), np.array([3, 3]))
+    unseen = features([marked, either, marked, plain, either, plain])
+    found = field.marginals(unseen, np.array([3, 3]))
     assert list(found.round()) == [1, 1, 1, 0, 0, 0]

@@ -1,6 +1,5 @@
 """Benchmark passages in documents."""
 
-import hashlib
 import random
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from cohortstats.llm.decontamination import drop_contaminated, find_contamination
 from cohortstats.llm.queries import benchmark_overlap
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_IDS, ODD_TEXTS, PASSAGE, documents, prose, read_rows
+from tests.llm.corpus import ODD_IDS, ODD_TEXTS, PASSAGE, assert_equals_its_sql, documents, prose
 from tests.support import assert_same_rows, frame
 
 ITEMS = "item_id long, text string"
@@ -42,11 +41,5 @@ def test_the_end_of_a_very_long_text_is_searched(spark):
     assert_same_rows(found.select("spans"), [([(400_000, 400_011)],)])
 
 
-def test_sample_corpus_equals_brute_force(spark, sample_tables):
-    rows = read_rows(sample_tables, "documents", "doc_id", "text")
-    items = read_rows(sample_tables, "benchmark", "item_id", "text")
-    expected = []
-    for doc_id, words, hit, _, item_ids in brute_force.contamination(rows, items, 10):
-        digest = hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
-        expected.append((doc_id, words, hit, len(item_ids), digest, hit > 0))
-    assert_same_rows(benchmark_overlap(spark, sample_tables), expected)
+def test_sample_corpus_equals_its_sql(spark, sample_tables):
+    assert_equals_its_sql(benchmark_overlap, spark, sample_tables)

@@ -1,6 +1,5 @@
 """Winnowing, and the removal of repeated runs of lines."""
 
-import hashlib
 import random
 
 import pytest
@@ -9,14 +8,15 @@ from cohortstats.llm.line_dedup import remove_repeated_lines
 from cohortstats.llm.queries import repeated_lines
 from cohortstats.llm.winnowing import Winnowing, place_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, read_rows
+from tests.llm.corpus import ODD_TEXTS, assert_equals_its_sql, documents
 from tests.support import assert_same_rows
 
 
 def test_winnowing_picks_few_places_but_one_in_every_window(spark):
     winnowing = Winnowing(10)
     items = spark.range(1).selectExpr("sequence(1, 5000) AS items")
-    (picked,) = items.selectExpr(f"transform({winnowing.marks('items')}, m -> {place_of('m')})").first()
+    places = f"transform({winnowing.marks('items')}, mark -> {place_of('mark')})"
+    (picked,) = items.selectExpr(places).first()
     assert max(b - a for a, b in zip([-1, *picked], picked)) <= winnowing.window
     assert len(picked) / 5000 == pytest.approx(2 / (winnowing.window + 1), abs=0.02)
 
@@ -48,10 +48,5 @@ def test_a_text_of_very_many_lines_is_handled_whole(spark):
     assert_same_rows(result.select("doc_id", "text"), [(1, text), (2, "end")])
 
 
-def test_sample_corpus_equals_brute_force(spark, sample_tables):
-    rows = read_rows(sample_tables, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, lines, removed, len(spans), hashlib.sha256(text.encode()).hexdigest())
-        for doc_id, lines, removed, spans, text in brute_force.line_dedup(rows, 3)
-    ]
-    assert_same_rows(repeated_lines(spark, sample_tables), expected)
+def test_sample_corpus_equals_its_sql(spark, sample_tables):
+    assert_equals_its_sql(repeated_lines, spark, sample_tables)

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cohortstats.llm import queries
+from cohortstats.llm.__main__ import main
 from cohortstats.llm.token_shards import read_token_documents
 from cohortstats.sources.workspace import stored
 from tests.llm.corpus import PASSAGE, documents, prose, write_corpus
@@ -39,7 +40,8 @@ def test_an_empty_corpus_gives_an_empty_result(query, empty_results):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [*((i, prose(i, 200)) for i in range(40)), (None, prose(41, 200)), (42, prose(42, 4000))]
+    clean = [(i, prose(i, 200)) for i in range(40)]
+    clean += [(None, prose(41, 200)), (42, prose(42, 4000))]
     # The first text is deliberately corrupted, and made up like all the others.
     poor = [(50, prose(50, 200).replace(" ", "### ")), (51, None), (52, ""), (None, None)]
     copies = [(60, clean[0][1]), clean[1], (62, f"{clean[-1][1]} Postscript.")]
@@ -60,6 +62,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert written == mixed
 
 
+def test_the_command_line_stores_full_outputs(spark, tmp_path):
+    rows = [(i, "a\nb\nc", None, None, None) for i in (1, 2)]
+    write_corpus(tmp_path, documents=rows, pages=[(1, None, "<p>")])
+    steps = {"dedup-lines": "documents.parquet", "archive": "pages.parquet", "captures": "archive"}
+    for command, source in steps.items():
+        main([command, f"--input={tmp_path / source}", f"--output={tmp_path / command}"])
+    cleaned = spark.read.parquet(str(tmp_path / "dedup-lines")).select("doc_id", "text")
+    assert dict(cleaned.collect()) == {1: "a\nb\nc", 2: ""}
+    assert spark.read.parquet(str(tmp_path / "captures")).first().response.payload == b"<p>"
+
+
 def test_a_run_leaves_its_shards_in_the_chosen_folder(spark, tmp_path):
     rows = [(i, prose(i, 100), "en", "web", 0) for i in range(10)]
     output = str(tmp_path / "shards")

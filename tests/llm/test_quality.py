@@ -30,7 +30,8 @@ def test_accuracies_are_recovered_without_labels(spark):
     chance, accuracies = np.random.default_rng(5), [0.95, 0.85, 0.75, 0.65]
     truth = np.where(chance.random((30_000, 1)) < 0.7, 1, -1)
     right, voting = chance.random((30_000, 4)) < accuracies, chance.random((30_000, 4)) < 0.6
-    votes = frame(spark, (np.where(right, truth, -truth) * voting).tolist(), "a int, b int, c int, d int")
+    ballots = np.where(right, truth, -truth) * voting
+    votes = frame(spark, ballots.tolist(), "a int, b int, c int, d int")
     model = fit_label_model(votes, [Rule(name, f"{name} < 0", f"{name} > 0") for name in "abcd"])
     assert list(model.accuracies.values()) == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)

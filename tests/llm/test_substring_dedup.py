@@ -1,6 +1,5 @@
 """Suffix sorting, and the removal of byte strings that earlier documents hold."""
 
-import hashlib
 import random
 
 import numpy as np
@@ -12,7 +11,7 @@ from cohortstats.llm.queries import repeated_substrings
 from cohortstats.llm.substring_dedup import remove_repeated_substrings
 from cohortstats.llm.suffix_sorting import sort_suffixes
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, prose, read_rows
+from tests.llm.corpus import ODD_IDS, ODD_TEXTS, assert_equals_its_sql, documents, prose
 from tests.support import assert_same_rows
 
 PARTS = [b"a", b"b", b"\x00", b"\xff", b"a" * 30, b"ab" * 20, b"abcdefghijklmnopqrstuvwxyz"]
@@ -37,7 +36,8 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
 
 
 @pytest.mark.parametrize(
-    ("length", "block_bytes", "hot_count"), [(50, 10**7, 4096), (50, 9000, 3), (9, 50_000, 20), (130, 50_000, 4)]
+    ("length", "block_bytes", "hot_count"),
+    [(50, 10**7, 4096), (50, 9000, 3), (9, 50_000, 20), (130, 50_000, 4)],
 )
 def test_odd_rows_equal_brute_force_however_they_are_routed(spark, length, block_bytes, hot_count):
     chance, stock = random.Random(length), prose(77, 300)
@@ -56,10 +56,5 @@ def test_a_long_copy_goes_as_one_span(spark):
     assert_same_rows(spans, [(1, [], size), (2, [(0, size)], 0)])
 
 
-def test_sample_corpus_equals_brute_force(spark, sample_tables):
-    rows = read_rows(sample_tables, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force.substring_dedup(rows, 50)
-    ]
-    assert_same_rows(repeated_substrings(spark, sample_tables), expected)
+def test_sample_corpus_equals_its_sql(spark, sample_tables):
+    assert_equals_its_sql(repeated_substrings, spark, sample_tables)

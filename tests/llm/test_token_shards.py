@@ -24,6 +24,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, read_rows
 from tests.support import assert_same_rows
 
+TINY_SHARDS = Layout(70_000, sequence_length=7, batch_sequences=9, shard_tokens=99, piece_bytes=900)
 FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000as'1.!<é漢😀", "  ", "'ll", " the", "<|endoftext|>"]
 
 
@@ -52,10 +53,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [Layout(0), Layout(70_000, sequence_length=7, batch_sequences=30, shard_tokens=500, piece_bytes=900)],
-)
+@pytest.mark.parametrize("layout", [Layout(0), TINY_SHARDS])
 def test_odd_rows_come_back_in_order(spark, tmp_path, layout):
     rows = [*ODD_TEXTS, *ODD_TEXTS[:6], (None, "last!!"), (30, "!")]
     write_token_shards(documents(spark, [(1, "stale")]), str(tmp_path), tokenizer_file(), layout)

@@ -10,7 +10,7 @@ import pytest
 from cohortstats.llm.captures import assemble_captures, resolve_revisits
 from cohortstats.llm.queries import archived_pages
 from cohortstats.llm.warc_files import read_warc, write_warc
-from tests.llm.corpus import CLASHING_COLUMNS, prose, read_rows, write_corpus
+from tests.llm.corpus import CLASHING_COLUMNS, assert_equals_its_sql, prose, write_corpus
 from tests.support import assert_same_rows, frame
 
 PAGES = "page_id long, url string, html string"
@@ -50,8 +50,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark_at_scale, tmp_path)
 
 
 def test_sample_pages_come_back(spark, sample_tables):
-    pages = read_rows(sample_tables, "pages", "page_id", "url", "html")
-    assert_same_rows(archived_pages(spark, sample_tables), expected_captures(pages))
+    assert_equals_its_sql(archived_pages, spark, sample_tables)
 
 
 def test_payloads_survive_and_only_the_latest_write_counts(spark, tmp_path):
