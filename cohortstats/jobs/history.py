@@ -64,7 +64,7 @@ def _entries(corrections: DataFrame) -> DataFrame:
 
 
 def _in_sequence(entries: DataFrame) -> DataFrame:
-    """Add ``valid_to`` and ``version_no``, without gathering a much-corrected record in one task."""
+    """Add ``valid_to`` and ``version_no``, spreading a much-corrected record over tasks."""
     hot, order = find_hot_groups(entries, [RECORD_ID]), [F.asc_nulls_first("valid_from")]
     placed = stored(number_within_groups(entries, hot, order, "_entry"))
     following = project(placed, [RECORD_ID], _entry="_entry - 1", valid_to="valid_from")

@@ -119,15 +119,15 @@ class IncrementalStats:
         keys, whole_group = self._keys, over(self._keys, "_slice", ALL_ROWS)
         upto, total = f"sum(_rows) {over(keys, '_slice', ROWS_SO_FAR)}", f"sum(_rows) {whole_group}"
         holds_median = f"2 * ({upto} - _rows) <= {total} AND {total} <= 2 * {upto}"
-        needed = f"{holds_median} OR _most >= max(_sure) {whole_group}"
-        slices = stored(derive(totals.where("_low IS NOT NULL"), _open=f"_low < _high AND ({needed})"))
+        needed = f"_low < _high AND ({holds_median} OR _most >= max(_sure) {whole_group})"
+        slices = stored(derive(totals.where("_low IS NOT NULL"), _open=needed))
         wanted = project(slices.where("_open"), self._by_slice)
         (numbers,) = aggregate(wanted, [], numbers="collect_set(_slice)").first()
         pruned = counts.where(f"_slice IN ({literals(numbers or [None])})")
         opened = attach(pruned, wanted, self._by_slice, "left_semi")
         exact = stored(aggregate(opened, [*keys, "_value"], _rows="sum(_rows)", _sure="sum(_rows)"))
 
-        # No middle rank falls between the different values of a closed slice, so one stands for all.
+        # The median does not depend on the values within a closed slice, so one stands for all.
         closed = project(slices.where("NOT _open"), [*keys, "_rows", "_sure"], _value="_low")
         values = union_all([exact, closed])
         medians = summarize(values, keys, Summary("_value", frequency="_rows"))

@@ -28,8 +28,8 @@ def train_perfect_gpa_model(records: DataFrame, output: str) -> LogisticModel:
 
 def score_perfect_gpa(records: DataFrame, model_folder: str) -> DataFrame:
     """Add each record's ``probability`` from a stored model; null where a feature is unusable."""
-    scored = LogisticModel.load(records.sparkSession, child(model_folder, MODEL_FILE)).score(records)
-    return derive(scored, probability=f"if({CAN_BE_SCORED}, probability, NULL)")
+    model = LogisticModel.load(records.sparkSession, child(model_folder, MODEL_FILE))
+    return derive(model.score(records), probability=f"if({CAN_BE_SCORED}, probability, NULL)")
 
 
 def store_term_sketches(records: DataFrame, output: str) -> DataFrame:

@@ -202,7 +202,9 @@ def _overall_profile(cells: DataFrame, fields: Sequence[T.StructField]) -> DataF
     return _labelled(aggregate(counts, ["column_no"], **_FIGURES), fields, [])
 
 
-def _labelled(profile: DataFrame, fields: Sequence[T.StructField], keys: Sequence[str]) -> DataFrame:
+def _labelled(
+    profile: DataFrame, fields: Sequence[T.StructField], keys: Sequence[str]
+) -> DataFrame:
     types = literals(field.dataType.simpleString() for field in fields)
     return profile.selectExpr(
         *quoted_all(keys),

@@ -136,8 +136,8 @@ def members_by_period_range(sketches: DataFrame, period: str, keys: Sequence[str
     periods, this = numbered_periods(sketches, period), quoted(period)
     first, last = f"from_{period}", f"to_{period}"
     places = f"explode(sequence(0L, {periods.count()} - 1))"
-    calendar = project(project(sketches, keys).distinct(), keys, _place=places).join(periods, "_place")
-    filled = join_groups(calendar, sketches, [period, *keys], "left")
+    calendar = project(project(sketches, keys).distinct(), keys, _place=places)
+    filled = join_groups(calendar.join(periods, "_place"), sketches, [period, *keys], "left")
     # The rows are light until they are expanded, so their partitions must not be merged.
     spread = filled.repartition(task_count(sketches), "_place", *backticked_all(keys))
     so_far = over([*keys, "_first"], "_place", ROWS_SO_FAR)
@@ -148,8 +148,9 @@ def members_by_period_range(sketches: DataFrame, period: str, keys: Sequence[str
         row_count=f"sum(row_count) {so_far}",
         member_estimate=f"hll_sketch_estimate(hll_union_agg(sketch) {so_far})",
     )
-    named = ranges.join(project(periods, [], _first="_place", **{first: this}), "_first")
-    return project(named.where("row_count > 0"), [first, last, *keys, "row_count", "member_estimate"])
+    starts = project(periods, [], _first="_place", **{first: this})
+    named = ranges.where("row_count > 0").join(starts, "_first")
+    return project(named, [first, last, *keys, "row_count", "member_estimate"])
 
 
 def _per_bundle(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

@@ -57,9 +57,8 @@ def threshold_sets_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the saved threshold sets, and size up the cohort of each valid one."""
     records = load_records(spark, data_dir).select(*SWEEP_COLUMNS)
     parsed = parse_saved_thresholds(load_table(spark, data_dir, "threshold_args"), records)
-    invalid = parsed.where("problem IS NOT NULL").select("rule_set", "arg_no", "arg_text", "problem")
-    for argument in invalid.toLocalIterator():
-        log.warning("set %s, argument %d: %r %s", *argument)
+    for bad in parsed.where("problem IS NOT NULL").toLocalIterator():
+        log.warning("set %s, number %d: %r %s", bad.rule_set, bad.arg_no, bad.arg_text, bad.problem)
     sized = sweep_saved_sets(records, parsed, "gpa", PERFECT_GPA.value)
     return sized.withColumnRenamed("target_count", "perfect_gpa_count")
 

@@ -1,6 +1,7 @@
 """Sessions, and the comparison of results as bags of rows."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortstats.sources.tables import SCHEMAS
-
 
 def local_session(folder: Path | str) -> SparkSession:
     """A local session whose shared storage lies in ``folder``."""
@@ -44,11 +43,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def run_sql(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over the student tables in a folder."""
+    """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            if table in sql:
-                database.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", sql):
+                database.execute(f"CREATE TABLE {table.stem} AS FROM '{table}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -67,7 +66,7 @@ def run_all(spark: SparkSession, data_dir: str, queries: Mapping[str, Callable])
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows. Floats may differ in their last digits, and NaN equals NaN."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    assert_same_order(sorted(map(tuple, rows), key=_order), sorted(map(tuple, expected), key=_order))
+    assert_same_order(*(sorted(map(tuple, bag), key=_order) for bag in (rows, expected)))
 
 
 def assert_same_order(ours: Sequence[tuple], theirs: Sequence[tuple]) -> None:

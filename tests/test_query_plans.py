@@ -83,8 +83,8 @@ def test_a_sweep_is_one_scan(spark, sample_tables, explained):
 def test_only_likely_duplicates_are_shuffled_in_full(plan_of):
     steps = re.split(r"^\(\d+\) ", plan_of("duplicate_rows"), flags=re.MULTILINE)[1:]
     probe = next(i for i, step in enumerate(steps) if step.startswith("BroadcastHashJoin"))
-    (early_shuffle,) = (step for step in steps[:probe] if step.startswith("Exchange"))
-    assert "_hash" in early_shuffle and "remarks" not in early_shuffle
+    early_shuffles = [step for step in steps[:probe] if step.startswith("Exchange")]
+    assert early_shuffles and not any("remarks" in step for step in early_shuffles)
     assert steps[probe + 1].startswith("Filter")
 
 

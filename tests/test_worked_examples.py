@@ -12,6 +12,7 @@ from cohortstats.operators.corrections import correction_impact
 from cohortstats.operators.distribution import Summary
 from cohortstats.operators.mean_split import recursive_split
 from cohortstats.operators.outliers import median_outliers
+from cohortstats.operators.profiling import text_domains
 from cohortstats.operators.rates import Target
 from cohortstats.operators.thresholds import at_least, at_most
 from tests.support import assert_same_rows, frame
@@ -79,7 +80,8 @@ def test_the_overall_mode_need_not_be_that_of_any_group(spark):
 def test_each_measure_skips_its_own_gaps(spark):
     df = frame(spark, [(0, 1, math.nan), (0, 3, None), (0, None, None)], "k int, a int, b double")
     stats = statistics.multi_measure_stats(df, ["k"], ["a", "b"])
-    assert_same_rows(stats, [(0, "a", 2, 2.0, 1.0, 1.0, 3.0, 1.0, 2.0, 1.0), (0, "b", 0, *[None] * 7)])
+    expected = [(0, "a", 2, 2.0, 1.0, 1.0, 3.0, 1.0, 2.0, 1.0), (0, "b", 0, *[None] * 7)]
+    assert_same_rows(stats, expected)
 
 
 def test_impact_covers_the_groups_that_records_leave_and_join(spark):
@@ -120,7 +122,7 @@ def test_rows_at_the_mean_go_to_neither_band(spark):
 
 def test_the_usual_spelling_is_the_most_frequent_and_then_the_first(spark):
     labels = [("ab",), ("ab",), (" AB",), ("cd",), ("Cd",), ("alone",), (None,)]
-    variants = duplicates.spelling_variants(duplicates.text_domains(frame(spark, labels, "k string")))
+    variants = duplicates.spelling_variants(text_domains(frame(spark, labels, "k string")))
     expected = [("ab", "ab"), (" AB", "ab"), ("cd", "Cd"), ("Cd", "Cd")]
     assert_same_rows(variants.select("spelling", "usual_spelling"), expected)
 
@@ -128,7 +130,8 @@ def test_the_usual_spelling_is_the_most_frequent_and_then_the_first(spark):
 def test_copies_and_incomplete_keys_are_no_conflict(spark):
     rows = [(1, "a", 1.0), (1, "a", 1.0), (2, "a", None), (3, "b", 1.0), (3, "b", 1.0)]
     df = frame(spark, [*rows, (4, None, 1.0), (5, None, 2.0)], f"id int, {KEYED}")
-    assert_same_rows(duplicates.conflicting_entries(df, ["k"], "id", "v"), [("a", 2, 3, 2, 1.0, 1.0)])
+    conflicts = duplicates.conflicting_entries(df, ["k"], "id", "v")
+    assert_same_rows(conflicts, [("a", 2, 3, 2, 1.0, 1.0)])
 
 
 def test_rows_with_equal_hashes_are_still_compared_in_full(spark):
