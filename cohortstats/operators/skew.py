@@ -151,8 +151,7 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None =
     sample_size = SAMPLE_PER_SHARE * min(share_count, MAX_SHARES)
     value = f"double({quoted(sliced_by) if sliced_by else 'NULL'})"
     draws = project(df, [], key=_key_hash(keys), value=value, draw=f"rand({SAMPLE_SEED})")
-    drawn = draws.where(f"draw * {likely_rows} < {sample_size}").orderBy("draw").limit(sample_size)
-    sample = drawn.toArrow().to_pydict()
+    sample = _least_draws(draws, sample_size, likely_rows)
     seen = Counter(sample["key"])
     shares = {key: n / SAMPLE_PER_SHARE for key, n in seen.items() if n >= SAMPLE_PER_SHARE}
     values = (number for key, number in zip(sample["key"], sample["value"]) if key in shares)
@@ -211,5 +210,13 @@ def with_group_totals(df: DataFrame, hot: HotGroups, **aggregates: str) -> DataF
     return derive(df, **{name: f"{call} {over(hot.keys)}" for name, call in aggregates.items()})
 
 
+def _least_draws(draws: DataFrame, size: int, likely_rows: int) -> dict[str, list]:
+    """Up to ``size`` rows. Where rows prove far fewer than was likely, they are drawn again."""
+    sample = draws.where(f"draw * {likely_rows} < {size}").orderBy("draw").limit(size).toArrow()
+    if likely_rows > size > 4 * len(sample):
+        return _least_draws(draws, size, likely_rows * len(sample) // (2 * size))
+    return sample.to_pydict()
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(quoted_all(keys))})" if keys else "0L"

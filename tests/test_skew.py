@@ -14,6 +14,7 @@ from cohortstats.operators.ranking import (
 )
 from cohortstats.operators.skew import BROADCAST_SETTING, Slices, attach, find_hot_groups
 from cohortstats.sources.tables import load_records
+from cohortstats.sources.workspace import stored
 from tests.support import frame
 
 ROWS = 60_000
@@ -53,6 +54,12 @@ def test_small_files_are_split_like_large_ones(spark, sample_tables):
     assert find_hot_groups(load_records(spark, sample_tables), ["race"])
 
 
+def test_a_hot_key_is_found_among_rows_far_wider_than_usual(spark):
+    filler = "transform(sequence(1, 400), i -> xxhash64(id, i)) AS filler"
+    wide = stored(spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS k", filler))
+    assert len(find_hot_groups(wide, ["k"]).shares) == 1
+
+
 def test_groups_that_are_all_light_are_gathered_instead_of_split(spark):
     even = spark.range(ROWS).selectExpr("id % 2000 AS k")
     light = find_hot_groups(even, ["k"])
