@@ -10,7 +10,7 @@ from cohortstats.llm.decontamination import find_contamination
 from cohortstats.llm.language_model import score_texts
 from cohortstats.llm.line_dedup import remove_repeated_lines
 from cohortstats.llm.mixing import Recipe, mix_sources
-from cohortstats.llm.quality import judge_quality
+from cohortstats.llm.quality import assess_quality
 from cohortstats.llm.simhash import group_near_duplicates
 from cohortstats.llm.substring_dedup import remove_repeated_substrings
 from cohortstats.llm.token_shards import Layout, write_token_shards
@@ -25,7 +25,7 @@ PLAIN_OPERATORS = {
     "dedup-substrings": remove_repeated_substrings,
     "dedup-lines": remove_repeated_lines,
     "near-duplicates": group_near_duplicates,
-    "quality": judge_quality,
+    "quality": assess_quality,
 }
 INPUT_ARGUMENTS = ("input", "labels", "benchmark", "weights")
 

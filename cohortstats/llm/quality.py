@@ -1,4 +1,4 @@
-"""Judging the quality of texts by rules that vote, instead of rules that must all pass.
+"""Assessing the quality of texts by rules that vote, instead of rules that must all pass.
 
 One pass measures every text. The rules are SQL conditions on those measures, so a team can bring
 its own. Their accuracies are estimated from the corpus, and the posterior probability decides.
@@ -78,7 +78,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return map_texts(identified(docs), _measure, ", ".join(f"{name} long" for name in names))
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_quality: float = 0.5
 ) -> DataFrame:
     """``measure_texts`` with the verdict on each row.
@@ -89,17 +89,17 @@ def judge_quality(
     """
     measures = stored(measure_texts(docs))
     model = fit_label_model(measures, rules)
-    judged = derive(
+    assessed = derive(
         measures, base_failed=BASE_FAILURE, quality=model.probability, objections=model.objections
     )
-    return derive(judged, kept=f"NOT base_failed AND quality >= {literal(min_quality)}")
+    return derive(assessed, kept=f"NOT base_failed AND quality >= {literal(min_quality)}")
 
 
 def drop_poor_documents(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_quality: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, rules, min_quality).where("NOT kept")
+    """The rows of ``docs``, unchanged, that ``assess_quality`` keeps."""
+    rejected = assess_quality(docs, rules, min_quality).where("NOT kept")
     return without_documents(docs, stored(project(rejected, IDENTITY)))
 
 

@@ -15,7 +15,7 @@ from cohortstats.llm.decontamination import find_contamination
 from cohortstats.llm.language_model import score_texts
 from cohortstats.llm.line_dedup import remove_repeated_lines
 from cohortstats.llm.mixing import Recipe, cyclic_weights, mix_sources
-from cohortstats.llm.quality import judge_quality
+from cohortstats.llm.quality import assess_quality
 from cohortstats.llm.simhash import group_near_duplicates
 from cohortstats.llm.substring_dedup import remove_repeated_substrings
 from cohortstats.llm.tables import load_corpus_table, load_documents
@@ -73,8 +73,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(load_documents(spark, data_dir))
-    return project(judged, ["doc_id", *measures, "base_failed", "kept", "quality"])
+    assessed = assess_quality(load_documents(spark, data_dir))
+    return project(assessed, ["doc_id", *measures, "base_failed", "kept", "quality"])
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortstats.llm.quality import drop_poor_documents, judge_quality
+from cohortstats.llm.quality import assess_quality, drop_poor_documents
 from cohortstats.llm.queries import quality_verdicts
 from cohortstats.llm.weak_supervision import Rule, fit_label_model
 from tests.llm import brute_force
@@ -22,8 +22,8 @@ def test_measures_of_odd_rows_equal_brute_force(spark):
     chance = np.random.default_rng(3)
     two_words = [" ".join(chance.choice(["a", "b"], size)) for size in range(60)]
     rows = [*ODD_TEXTS, *ODD_IDS, *enumerate(two_words, start=500)]
-    judged = judge_quality(documents(spark, rows))
-    assert_same_rows(judged.select(*BASE, "base_failed"), expected_base(rows))
+    assessed = assess_quality(documents(spark, rows))
+    assert_same_rows(assessed.select(*BASE, "base_failed"), expected_base(rows))
 
 
 def test_accuracies_are_recovered_without_labels(spark):
@@ -41,7 +41,7 @@ def test_one_objection_does_not_reject_a_text_but_several_do(spark):
     refrain = prose(1, 72).replace("\n", "\nOnce more.\n")
     # Deliberately corrupted text, made up for the test.
     spam = prose(2, 72).replace(" ", "$$$ ")
-    first, second = sorted(judge_quality(documents(spark, [(1, refrain), (2, spam)])).collect())
+    first, second = sorted(assess_quality(documents(spark, [(1, refrain), (2, spam)])).collect())
     assert (first.objections, first.kept) == (["repeated_lines"], True)
     assert len(second.objections) > 1 and not second.base_failed and not second.kept
 
@@ -58,6 +58,6 @@ def test_sample_corpus_agrees_with_brute_force_and_with_labels_it_never_saw(spar
     rows = read_rows(sample_tables, "documents", "doc_id", "text")
     assert_same_rows([row[:7] for row in verdicts], expected_base(rows))
     good = dict(read_rows(sample_tables, "labels", "doc_id", "quality"))
-    judged = [row for row in verdicts if row.doc_id in good and not row.base_failed]
+    assessed = [row for row in verdicts if row.doc_id in good and not row.base_failed]
     for label in (0, 1):
-        assert np.mean([row.kept == label for row in judged if good[row.doc_id] == label]) > 0.97
+        assert np.mean([row.kept == label for row in assessed if good[row.doc_id] == label]) > 0.97
