@@ -1,32 +1,42 @@
 """Encoding batches of text with a file of the ``tokenizers`` library."""
 
 import json
+import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cohortstats.llm.buffers import Texts, binary_array, byte_class
 
 # The first bytes of all white space in UTF-8, and ASCII's control characters.
 _MAY_OPEN_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+_GAPS, _MARKS = " \n", ".,;:!?#$%&*"
 
-_PIECES_AT_A_TIME = 4096
+_REMEMBERED_BYTES = 48 * 1024 * 1024
+_PIECES_AT_A_TIME = 1024
+_IDS = pa.large_list(pa.uint32())
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but sooner.
 
-    A plain byte-level tokenizer never merges across the space before a word. So its texts are cut
-    there, and each different piece of a batch is encoded once. Others get their texts whole.
+    A plain byte-level tokenizer never merges a word with what precedes the gap before it, nor a
+    letter with punctuation. So its texts are cut at those places, and a piece is encoded only if
+    it was not seen lately. Other tokenizers get their texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._opens_word = byte_class(_word_openers(json.loads(definition)))
+        parts = json.loads(definition)
+        special = {token["content"].encode()[0] for token in parts["added_tokens"]}
+        self._can_cut = _is_plain(parts)
+        self._opens_word = byte_class(set(range(256)) - _MAY_OPEN_WHITE_SPACE - special)
+        self._seen, self._seen_ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     @property
     def largest_id(self) -> int:
@@ -35,22 +45,40 @@ class TextEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and the bounds between the texts."""
         texts = Texts(column)
-        cut = np.append((texts.data[:-1] == ord(" ")) & texts.flags(self._opens_word)[1:], False)
-        cut[texts.bounds] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(texts)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
-        ids = self._encode_each(pieces.dictionary).take(pieces.indices)
+        ids = self._look_up(pieces.dictionary).take(pieces.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
 
-    def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        kind = pa.large_list(pa.uint32())
-        encoded = [pa.array([], kind)]
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        cut = np.zeros(len(texts.data), bool)
+        if self._can_cut:
+            kinds = (_GAPS, string.ascii_letters, _MARKS)
+            gap, letter, mark = (texts.flags(byte_class(kind.encode())) for kind in kinds)
+            cut[:-1] = gap[:-1] & texts.flags(self._opens_word)[1:]
+            cut[1:] |= letter[:-1] & mark[1:]
+        cut[texts.bounds] = True
+        return np.flatnonzero(cut)
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A full memory forgets its newer, and so rarer, half."""
+        places = pc.index_in(pieces, self._seen).fill_null(-1).to_numpy()
+        new = places < 0
+        places = np.where(new, len(self._seen) + np.cumsum(new) - 1, places)
+        seen = pa.concat_arrays([self._seen, pieces.filter(new)])
+        seen_ids = pa.concat_arrays([self._seen_ids, *self._encode_each(pieces.filter(new))])
+        self._seen, self._seen_ids = seen, seen_ids
+        while self._seen.nbytes + self._seen_ids.nbytes > _REMEMBERED_BYTES:
+            half = len(self._seen) // 2
+            self._seen, self._seen_ids = seen[:half], seen_ids[:half]
+        return seen_ids.take(places)
+
+    def _encode_each(self, pieces: pa.Array):
         for first in range(0, len(pieces), _PIECES_AT_A_TIME):
             part = pieces.slice(first, _PIECES_AT_A_TIME).to_pylist()
             texts = [piece.decode(errors="replace") for piece in part]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], kind))
-        return pa.concat_arrays(encoded)
+            yield pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
 @lru_cache(maxsize=1)
@@ -59,16 +87,12 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _word_openers(definition: dict) -> set[int]:
-    """The bytes that, after a space, certainly begin a part that is encoded on its own."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    plain = (
+def _is_plain(parts: dict) -> bool:
+    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not splitter["add_prefix_space"]
+        and not parts["normalizer"]
+        and not any(token["rstrip"] or {*token["content"]} & {*_GAPS, *_MARKS} for token in added)
     )
-    special = {token["content"].encode()[0] for token in added}
-    return set(range(256)) - _MAY_OPEN_WHITE_SPACE - special if plain else set()
