@@ -1,6 +1,7 @@
 """Toxic spans and scores. The "insults" here are nonsense words, made up for the tests."""
 
 import zlib
+from pathlib import Path
 
 import pytest
 
@@ -16,15 +17,15 @@ def text_of(number: int) -> str:
     return prose(number, 25) + insult + prose(-number - 5000, 15)
 
 
-LABELLED = [(number, text_of(number)) for number in range(200)]
-LABELS = [(number, None, int(number % 5 == 0)) for number in range(200)]
+LABELLED = [(number, text_of(number)) for number in range(800)]
+LABELS = [(number, None, int(number % 5 == 0)) for number in range(800)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     odd_labels = [(None, None, 1), (1, None, None), (5, None, 1), (999, None, 1)]
     labels = frame(spark, LABELS + odd_labels, "doc_id long, quality int, toxic int")
-    return learn_toxicity(documents(spark, LABELLED), labels, Training(max_documents=150))
+    return learn_toxicity(documents(spark, LABELLED), labels, Training(max_documents=700))
 
 
 def test_new_forms_of_a_stem_are_found_at_their_code_points(spark, model):
@@ -62,10 +63,11 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     assert len({row.score for row in rows}) == 1 and not any(row.predicted for row in rows)
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_tables):
-    toxic = dict(read_rows(sample_tables, "labels", "doc_id", "toxic"))
-    rows = toxicity_scores(spark, sample_tables).where("held_out").collect()
+def test_held_out_accuracy_with_some_thousand_labels(spark, sample_tables):
+    data_dir = str(Path(sample_tables).with_name("sf0.1"))
+    toxic = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = toxicity_scores(spark, data_dir).where("held_out").collect()
     outcomes = [(toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic]
     hits = outcomes.count((1, 1))
-    assert hits / (hits + outcomes.count((0, 1))) >= 0.85
-    assert hits / (hits + outcomes.count((1, 0))) >= 0.7
+    assert hits / (hits + outcomes.count((0, 1))) >= 0.95
+    assert hits / (hits + outcomes.count((1, 0))) >= 0.9
