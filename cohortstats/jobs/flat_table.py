@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstats.operators.as_of import as_of_join
+from cohortstats.operators.as_of import as_of_join, find_hot_keys
 from cohortstats.operators.ranking import top_row
 from cohortstats.operators.skew import attach, find_hot_groups
 from cohortstats.sources.parquet_files import replace_parquet
 from cohortstats.sources.tables import load_records, load_table
-from cohortstats.sources.workspace import stored
 
 
 def build_flat_table(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -18,9 +17,9 @@ def build_flat_table(spark: SparkSession, data_dir: str, output: str) -> DataFra
     stays, with nulls in their columns.
     """
     records, schools = load_records(spark, data_dir), load_table(spark, data_dir, "schools")
-    large_schools = find_hot_groups(records, ["school_id"])
-    placed = stored(attach(records.distinct(), schools, ["school_id"], hot=large_schools))
     surveys = load_table(spark, data_dir, "student_surveys")
-    responses = stored(top_row(surveys, ["student_id", "submitted_at"], ["response_id"]))
-    flat = as_of_join(placed, responses, ["student_id"], "recorded_at", "submitted_at")
+    responses = top_row(surveys, ["student_id", "submitted_at"], ["response_id"])
+    students = find_hot_keys(records, surveys, ["student_id"])
+    surveyed = as_of_join(records.distinct(), responses, students, "recorded_at", "submitted_at")
+    flat = attach(surveyed, schools, ["school_id"], hot=find_hot_groups(records, ["school_id"]))
     return replace_parquet(flat, output)

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstats.functions.numbers import is_finite
+from cohortstats.functions.numbers import is_finite, weighted_covariance, weighted_mean
 from cohortstats.functions.sql import ALL_ROWS, ROWS_SO_FAR, backticked_all, literals, over, quoted
 from cohortstats.operators.distribution import Summary, fold_runs, summarize
 from cohortstats.operators.frames import aggregate, derive, join_groups, project, union_all
@@ -101,26 +101,40 @@ class IncrementalStats:
         if step > 1:
             earlier = self._spark.read.schema(parts.schema).parquet(self._totals(step - 1))
             parts = parts.unionByName(earlier)
-        mean = "sum(_rows * _mean) / sum(_rows)"
-        centres = stored(aggregate(parts, self._by_slice, _centre=mean))
+        between = f"greatest({weighted_covariance('_mean', '_mean', '_rows')}, 0D)"
         return aggregate(
-            attach(parts, centres, self._by_slice),
+            parts,
             self._by_slice,
             _rows="sum(_rows)",
             _low="min(_low)",
             _high="max(_high)",
-            _mean="max(_centre)",
-            _variance="sum(_rows * (_variance + pow(_mean - _centre, 2))) / sum(_rows)",
+            _mean=weighted_mean("_mean", "_rows"),
+            _variance=f"{weighted_mean('_variance', '_rows')} + {between}",
             _sure="if(min(_low) = max(_high), sum(_rows), max(_sure))",
             _most="max(_most) + max(if(_most = 0, _rows, 0))",
         )
 
-    def _statistics(self, totals: DataFrame, counts: DataFrame) -> DataFrame:
+    def _deciding_slices(self, totals: DataFrame) -> DataFrame:
+        """The slices that can hold a median or mode, and each stretch between them as one."""
         keys, whole_group = self._keys, over(self._keys, "_slice", ALL_ROWS)
         upto, total = f"sum(_rows) {over(keys, '_slice', ROWS_SO_FAR)}", f"sum(_rows) {whole_group}"
         holds_median = f"2 * ({upto} - _rows) <= {total} AND {total} <= 2 * {upto}"
-        needed = f"_low < _high AND ({holds_median} OR _most >= max(_sure) {whole_group})"
-        slices = stored(derive(totals.where("_low IS NOT NULL"), _open=needed))
+        needed = f"{holds_median} OR _most >= max(_sure) {whole_group}"
+        marked = derive(totals.where("_low IS NOT NULL"), _needed=needed)
+        stretches = derive(marked, _stretch=f"count_if(_needed) {over(keys, '_slice')}")
+        merged = aggregate(
+            stretches,
+            [*keys, "_stretch", "_needed"],
+            _slice="min(_slice)",
+            _rows="sum(_rows)",
+            _low="min(_low)",
+            _sure="max(_sure)",
+            _open="any(_needed AND _low < _high)",
+        )
+        return merged.drop("_stretch", "_needed")
+
+    def _statistics(self, totals: DataFrame, counts: DataFrame) -> DataFrame:
+        keys, slices = self._keys, stored(self._deciding_slices(totals))
         wanted = project(slices.where("_open"), self._by_slice)
         (numbers,) = aggregate(wanted, [], numbers="collect_set(_slice)").first()
         pruned = counts.where(f"_slice IN ({literals(numbers or [None])})")

@@ -5,30 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.sql import all_present, backticked, quoted
-from cohortstats.operators.frames import derive, project
+from cohortstats.functions.sql import ROWS_SO_FAR, all_present, backticked, over, quoted, record
+from cohortstats.operators.frames import derive, project, union_all
 from cohortstats.operators.ranking import with_offsets
-from cohortstats.operators.skew import attach
+from cohortstats.operators.skew import HotGroups, attach, find_hot_groups
 from cohortstats.sources.workspace import stored
 
 
+def find_hot_keys(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The complete keys that are hot in both tables taken together."""
+    both = union_all([project(table, keys) for table in (rows, events)])
+    return find_hot_groups(both.where(all_present(keys)), keys)
+
+
 def as_of_join(
+    rows: DataFrame, events: DataFrame, hot: HotGroups, time: str, event_time: str
+) -> DataFrame:
+    """Every row, with the event of its ``hot.keys`` whose ``event_time`` is the last by ``time``.
+
+    The event's columns are null without one, and a null key or time matches nothing. ``events``
+    must have one row per key and time, and share no other column with ``rows``. No row ever meets
+    more than one event.
+    """
+    usable = events.where(all_present([*hot.keys, event_time]))
+    (hot_rows, other_rows), (hot_events, other_events) = hot.split(rows), hot.split(usable)
+    parts = [_by_window(other_rows, other_events, hot.keys, time, event_time)]
+    if hot:
+        parts.append(_by_ranges(stored(hot_rows), stored(hot_events), hot.keys, time, event_time))
+    return union_all(parts)
+
+
+def _by_window(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str
 ) -> DataFrame:
-    """Every row, with the columns of the event of its keys whose ``event_time`` is last by then.
+    """Sort each key's rows and events together. Rows without a key stay spread over the tasks."""
+    event = record(**{name: quoted(name) for name in events.columns if name not in keys})
+    lane = f"if({all_present(keys)}, -1, spark_partition_id())"
+    asked = derive(rows, _time=quoted(time), _lane=lane)
+    offered = project(events, keys, _time=quoted(event_time), _lane="-1", _event=event)
+    so_far = over([*keys, "_lane"], "_time, _event IS NULL", ROWS_SO_FAR)
+    answered = derive(union_all([asked, offered]), _latest=f"last(_event, true) {so_far}")
+    kept = project(answered.where("_event IS NULL"), [*rows.columns, "_latest"])
+    return kept.select("*", "_latest.*").drop("_latest")
 
-    They are null without such an event, and a null key or time matches nothing. ``events`` must
-    have one row per key and time, and share no other column with ``rows``.
 
-    Only the distinct keys and times are sorted, by range, so no key is gathered in one task and no
-    row meets more than one event. Counting the events so far gives a row its event's number.
-    """
+def _by_ranges(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str
+) -> DataFrame:
+    """Sort the distinct keys and times by range. The count of events so far names a row's event."""
 
     def moments(df: DataFrame, column: str, is_event: int) -> DataFrame:
-        known = df.where(all_present([*keys, column]))
-        return project(known, keys, _time=quoted(column), _is_event=str(is_event))
+        return project(df, keys, _time=quoted(column), _is_event=str(is_event))
 
-    timeline = stored(moments(rows, time, 0).distinct().unionByName(moments(events, event_time, 1)))
+    timeline = moments(rows, time, 0).distinct().unionByName(moments(events, event_time, 1))
     order = [*(F.col(backticked(key)) for key in keys), F.col("_time"), F.desc("_is_event")]
     counted = with_offsets(timeline, order, "_is_event", "_before")
     numbered = stored(derive(counted, _event="_before + _is_event"))

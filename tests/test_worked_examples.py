@@ -6,7 +6,7 @@ import pytest
 
 from cohortstats.functions.arrays import array_median, array_mode
 from cohortstats.operators import duplicates, factors, frequencies, periods, statistics
-from cohortstats.operators.as_of import as_of_join
+from cohortstats.operators.as_of import as_of_join, find_hot_keys
 from cohortstats.operators.cohorts import funnel
 from cohortstats.operators.corrections import correction_impact
 from cohortstats.operators.distribution import Summary
@@ -173,15 +173,13 @@ def test_median_and_mode_of_an_array(spark, values, median, mode):
     assert_same_rows(df.selectExpr(array_median("a"), array_mode("a")), [(median, mode)])
 
 
-def test_a_row_gets_the_last_event_of_its_own_key_up_to_its_time(any_spark):
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_row_gets_the_last_event_of_its_own_key_up_to_its_time(any_spark, copies):
     events = [("a", 2, "x"), ("a", 5, None), ("b", None, "y"), (None, 1, "z")]
     expected = [("a", 1, None, None), ("a", 2, 2, "x"), ("a", 9, 5, None), ("b", 9, None, None)]
-    expected += [(None, 9, None, None), ("a", None, None, None), *[("a", 4, 2, "x")] * 50]
-    joined = as_of_join(
-        frame(any_spark, [row[:2] for row in expected], "k string, t int"),
-        frame(any_spark, events, "k string, at int, answer string"),
-        ["k"],
-        "t",
-        "at",
-    )
-    assert_same_rows(joined, expected)
+    expected += [(None, 9, None, None), ("a", None, None, None), *[("a", 4, 2, "x")] * copies]
+    rows = frame(any_spark, [row[:2] for row in expected], "k string, t int")
+    answers = frame(any_spark, events, "k string, at int, answer string")
+    hot = find_hot_keys(rows, answers, ["k"])
+    assert bool(hot) == (copies > 1)
+    assert_same_rows(as_of_join(rows, answers, hot, "t", "at"), expected)
