@@ -17,16 +17,20 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from cohortstats.llm.buffers import Texts, binary_array
 from cohortstats.llm.tasks import supply_package
 from cohortstats.operators.frames import aggregate, derive
 from cohortstats.operators.skew import task_count
 
 BLOCK_BYTES = 4 * 1024 * 1024
-PACKETS = "receiver int, sender int, payload binary"
+PACKETS = "receiver int, sender int, compressed boolean, payload binary"
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
+# Packets shrink as homes get more. Compressing the smallest would cost time and save nothing.
+_MIN_COMPRESSED_BYTES = 128
+
 # The sender of a note, which a block addresses to its own next step.
 _NOTE = -1
 
@@ -82,9 +86,11 @@ def pack(sender: int, receivers: np.ndarray, layout: np.dtype, /, **fields) -> p
     order = np.argsort(receivers, kind="stable")
     receivers = receivers[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [compress(part.tobytes()) for part in np.split(records.take(order), firsts)[1:]]
-    return _packets(receivers[firsts], sender, pa.array(payloads, pa.binary()))
+    bounds = np.append(firsts, len(records)) * layout.itemsize
+    payloads = binary_array(records.take(order).view(np.uint8), bounds)
+    large = pa.array(np.diff(bounds) >= _MIN_COMPRESSED_BYTES)
+    payloads = _converted(payloads, large, zstandard.ZstdCompressor(level=1).compress)
+    return _packets(receivers[firsts], sender, large, payloads)
 
 
 def unpack(inbox: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -102,21 +108,27 @@ def read_note(inbox: pa.Table, layout: np.dtype) -> np.ndarray:
     return _records(_notes(inbox), layout)[1]
 
 
-def _packets(receivers, sender: int, payloads) -> pa.Table:
-    senders = np.full(len(receivers), sender, np.int32)
-    return pa.table({"receiver": receivers, "sender": senders, "payload": payloads})
+def _packets(receivers, sender: int, compressed, payloads) -> pa.Table:
+    columns = [receivers, np.full(len(receivers), sender, np.int32), compressed, payloads]
+    return pa.table(columns, names=["receiver", "sender", "compressed", "payload"])
 
 
 def _notes(inbox: pa.Table) -> pa.Table:
     notes = inbox.filter(pc.equal(inbox["sender"], _NOTE))
-    return _packets(notes["receiver"], _NOTE, notes["payload"].cast(pa.binary()))
+    payloads = notes["payload"].cast(pa.binary())
+    return _packets(notes["receiver"], _NOTE, notes["compressed"], payloads)
 
 
 def _records(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    payloads = list(map(zstandard.ZstdDecompressor().decompress, packets["payload"].to_pylist()))
-    counts = np.array([len(payload) // layout.itemsize for payload in payloads], np.int64)
-    senders = np.repeat(packets["sender"].to_numpy(), counts)
-    return senders, np.frombuffer(b"".join(payloads), layout)
+    payloads, compressed = (packets[name].combine_chunks() for name in ("payload", "compressed"))
+    content = Texts(_converted(payloads, compressed, zstandard.ZstdDecompressor().decompress))
+    senders = packets["sender"].to_numpy().repeat(np.diff(content.bounds) // layout.itemsize)
+    return senders, content.data[: content.size].view(layout)
+
+
+def _converted(payloads: pa.Array, chosen: pa.Array, convert: Callable[[bytes], bytes]) -> pa.Array:
+    converted = pa.array(map(convert, payloads.filter(chosen).to_pylist()), payloads.type)
+    return pc.replace_with_mask(payloads, chosen, converted)
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
