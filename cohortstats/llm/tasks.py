@@ -19,7 +19,7 @@ from cohortstats.sources.workspace import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes per byte of text.
-PIECE_BYTES = 2 * 1024 * 1024
+PIECE_BYTES = 1024 * 1024
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied = weakref.WeakSet()
@@ -45,8 +45,14 @@ def supply_package(spark: SparkSession) -> None:
 
 def map_partitions(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker process lives on, and should not hold this memory while it serves other jobs.
+        pa.default_memory_pool().release_unused()
+
     supply_package(df.sparkSession)
-    return df.mapInArrow(step, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(
