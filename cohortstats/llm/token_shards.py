@@ -55,7 +55,7 @@ class Layout:
     sequence_length: int = 2048
     batch_sequences: int = 512
     shard_tokens: int = 1 << 28
-    piece_bytes: int = 12 * 1024 * 1024
+    piece_bytes: int = 4 * 1024 * 1024
 
     def __post_init__(self):
         sizes = (self.sequence_length, self.batch_sequences, self.shard_tokens, self.piece_bytes)

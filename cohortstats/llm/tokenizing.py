@@ -2,6 +2,7 @@
 
 import json
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +16,7 @@ from cohortstats.llm.buffers import Texts, binary_array, byte_class
 _MAY_OPEN_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 _GAPS, _MARKS = " \n", ".,;:!?#$%&*"
 
-_REMEMBERED_BYTES = 48 * 1024 * 1024
+_REMEMBERED_BYTES = 24 * 1024 * 1024
 _PIECES_AT_A_TIME = 1024
 _IDS = pa.large_list(pa.uint32())
 
@@ -61,19 +62,21 @@ class TextEncoder:
         return np.flatnonzero(cut)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces. A full memory forgets its newer, and so rarer, half."""
-        places = pc.index_in(pieces, self._seen).fill_null(-1).to_numpy()
-        new = places < 0
-        places = np.where(new, len(self._seen) + np.cumsum(new) - 1, places)
-        seen = pa.concat_arrays([self._seen, pieces.filter(new)])
-        seen_ids = pa.concat_arrays([self._seen_ids, *self._encode_each(pieces.filter(new))])
-        self._seen, self._seen_ids = seen, seen_ids
+        """The ids of distinct pieces. A full memory forgets its newest, and so rarest, ones."""
+        wanted = pc.index_in(self._seen, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._seen) + np.arange(len(new))
+        self._seen = pa.concat_arrays([self._seen, new])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, *self._encode_each(new)])
+        ids = self._seen_ids.take(places)
         while self._seen.nbytes + self._seen_ids.nbytes > _REMEMBERED_BYTES:
-            half = len(self._seen) // 2
-            self._seen, self._seen_ids = seen[:half], seen_ids[:half]
-        return seen_ids.take(places)
+            kept = len(self._seen) * 3 // 4
+            self._seen, self._seen_ids = self._seen[:kept], self._seen_ids[:kept]
+        return ids
 
-    def _encode_each(self, pieces: pa.Array):
+    def _encode_each(self, pieces: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(pieces), _PIECES_AT_A_TIME):
             part = pieces.slice(first, _PIECES_AT_A_TIME).to_pylist()
             texts = [piece.decode(errors="replace") for piece in part]
