@@ -22,6 +22,18 @@ from cohortstats.sources.workspace import checkpointed, stored
 MAX_BROADCAST_SLICES = 1_000_000
 
 
+def sort_in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows in order, within each partition and from one partition to the next.
+
+    Equal rows are told apart by the partition they came from, so even a huge run of copies is
+    spread over many tasks.
+    """
+    # Copies compress so well that Spark would merge their ranges, unless given their number.
+    tagged = derive(df, _origin="spark_partition_id()")
+    ranges = tagged.repartitionByRange(task_count(df), *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort the whole table and number its rows from 1. The result stays in that order.
 
@@ -141,15 +153,8 @@ def top_rows(
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The rows in order, with the number of their range in ``_part`` and a rising ``_id``.
-
-    Equal rows are told apart by the partition they came from, so even a huge run of copies is
-    spread over many tasks.
-    """
-    # Copies compress so well that Spark would merge their ranges, unless given their number.
-    tagged = derive(df, _origin="spark_partition_id()")
-    ranges = tagged.repartitionByRange(task_count(df), *order, "_origin")
-    ordered = ranges.drop("_origin").sortWithinPartitions(*order)
+    """The rows in order, with the number of their range in ``_part`` and a rising ``_id``."""
+    ordered = sort_in_ranges(df, order)
     return derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()")
 
 
