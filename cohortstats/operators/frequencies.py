@@ -37,12 +37,13 @@ def group_mode(
     """One most frequent value per group as ``mode_<column>``, the smallest on a tie.
 
     The column may have any ordered type. With ``count_nulls`` null competes too, and loses ties.
+    Ties are settled first, so that numbers need only hash aggregates and are never sorted.
     """
     value = quoted(column)
     support = "_count" if count_nulls else f"if({value} IS NULL, 0L, _count)"
-    best = f"min(struct(-{support}, {value} IS NULL, {value} AS value)).value"
-    counts = value_frequencies(df, keys, column, "_count")
-    return aggregate(counts, keys, **{f"mode_{column}": best})
+    counts = derive(value_frequencies(df, keys, column, "_count"), _support=support)
+    finalists = aggregate(counts, [*keys, "_support"], _least=f"min({value})")
+    return aggregate(finalists, keys, **{f"mode_{column}": "max_by(_least, _support)"})
 
 
 def rows_at_maximum(df: DataFrame, hot: HotGroups, column: str) -> DataFrame:

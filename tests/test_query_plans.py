@@ -90,3 +90,7 @@ def test_only_likely_duplicates_are_shuffled_in_full(plan_of):
 
 def test_top_rows_are_cut_on_both_sides_of_the_shuffle(plan_of):
     assert nodes(plan_of("top_schools_by_perfect_rate"), "WindowGroupLimit") == 2
+
+
+def test_the_mode_of_a_number_needs_no_sort(plan_of):
+    assert "Sort" not in plan_of("group_mode")
