@@ -41,16 +41,17 @@ def read_student_csv(spark: SparkSession, path: str, schema: str | None = None)
     """Read student CSV files; without a schema, with names from the header and inferred types.
 
     Any columns are accepted, but a well-known one keeps its declared type, as it does in a stream.
-    So a stray word among the GPAs, or a fraction among the ages, costs that one value.
+    So a stray word among the GPAs, or a fraction among the ages, costs that one value. The pass
+    that infers types is made only if the header names some other column.
     """
     if schema:
         return read_csv(spark, path, schema)
     declared = {field.name.lower(): field for field in StructType.fromDDL(STUDENT_CSV_SCHEMA)}
-    inferred = read_csv(spark, path)
-    fields = StructType(
-        [StructField(f.name, declared.get(f.name.lower(), f).dataType) for f in inferred.schema]
-    )
-    return inferred if fields == inferred.schema else read_csv(spark, path, fields)
+    found = read_csv(spark, path, inferSchema="false").schema
+    if not all(name.lower() in declared for name in found.names):
+        found = read_csv(spark, path).schema
+    fields = [StructField(f.name, declared.get(f.name.lower(), f).dataType) for f in found]
+    return read_csv(spark, path, StructType(fields))
 
 
 def append_csv(df: DataFrame, folder: str, header: bool = False) -> None:
