@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 
 def local_session(folder: Path | str) -> SparkSession:
-    """A local session whose shared storage lies in ``folder``."""
+    """A local session whose shared storage lies in ``folder``. It retries a failed task once."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
