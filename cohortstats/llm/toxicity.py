@@ -25,8 +25,9 @@ from cohortstats.llm.tasks import in_place_of, map_texts
 from cohortstats.operators.frames import aggregate, project, union_all
 from cohortstats.sources.workspace import stored
 
-# Stems are shared by the forms of a word, so its first bytes count as features beside it.
-PREFIX_BYTES = (4, 5, 6, 8)
+# Stems are shared by the forms of a word, so its first bytes count as features beside it. They
+# differ by whether the word goes on, since a harmless word may be the start of offensive ones.
+PREFIX_BYTES = (4, 5, 6, 7, 8)
 
 # The field learns from stretches of this many tokens.
 SEGMENT_TOKENS = 12
@@ -44,14 +45,16 @@ class Training:
 
     ``max_documents``: labelled documents in which cues are counted and scores are calibrated.
     ``max_segments``: stretches with a toxic token, and as many without, that fit the field.
-    ``max_cues``: cues, of which each is in ``min_cue_documents`` different toxic texts or more,
-    and these make up ``min_cue_precision`` of the texts that hold it.
+    ``max_cues``: cues. A text *uses* a cue once for each different word that has it. A cue needs
+    ``min_cue_uses`` uses in ``min_cue_documents`` toxic texts or more, and these must make up
+    ``min_cue_precision`` of all its uses. So a stem with many forms is learned from few texts.
     """
 
     max_documents: int = 20_000
     max_segments: int = 10_000
     max_cues: int = 200_000
-    min_cue_documents: int = 3
+    min_cue_documents: int = 2
+    min_cue_uses: int = 3
     min_cue_precision: float = 0.75
 
 
@@ -98,11 +101,15 @@ def learn_toxicity(
 
 def label_spans(examples: DataFrame, training: Training = Training()) -> DataFrame:
     """From texts that are ``toxic`` or not, each ``text`` with the ``spans`` of its cues."""
-    counts = map_texts(examples, _count_features, "feature long, texts long, toxic long")
-    totals = aggregate(counts, ["feature"], texts="sum(texts)", toxic="sum(toxic)")
-    precise = f"toxic >= {literal(training.min_cue_precision)} * texts"
-    chosen = totals.where(f"toxic >= {training.min_cue_documents} AND {precise}")
-    table = chosen.orderBy(F.desc("toxic"), "feature").limit(training.max_cues).toArrow()
+    schema = "feature long, uses long, toxic_uses long, toxic_texts long"
+    counts = map_texts(examples, _count_features, schema)
+    totals = aggregate(counts, ["feature"], **{name: f"sum({name})" for name in counts.columns[1:]})
+    chosen = totals.where(
+        f"toxic_texts >= {training.min_cue_documents} AND toxic_uses >= {training.min_cue_uses} "
+        f"AND toxic_uses >= {literal(training.min_cue_precision)} * uses"
+    )
+    ranked = chosen.select("feature", "toxic_uses").orderBy(F.desc("toxic_uses"), "feature")
+    table = ranked.limit(training.max_cues).toArrow()
     cues = examples.sparkSession.sparkContext.broadcast(table)
 
     def label_piece(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,7 +118,7 @@ def label_spans(examples: DataFrame, training: Training = Training()) -> DataFra
         suspect = np.flatnonzero(_flags(batch["toxic"])[rows])
         features = _features(words)[:, suspect].view(np.int64)
         found = pc.index_in(features.ravel(), cues.value["feature"])
-        strengths = cues.value["toxic"].take(found).fill_null(0).to_numpy()
+        strengths = cues.value["toxic_uses"].take(found).fill_null(0).to_numpy()
         strength, strongest = np.zeros(len(words), np.int64), np.ones(len(batch), np.int64)
         strength[suspect] = strengths.reshape(features.shape).max(axis=0)
         np.maximum.at(strongest, rows, strength)
@@ -162,8 +169,10 @@ def _tokens(rows: pa.RecordBatch | pa.Table) -> Words:
 
 
 def _features(words: Words) -> np.ndarray:
-    heads = words.heads()
+    heads, lengths = words.heads(), words.lengths
     prefixes = [scrambled((heads << (64 - 8 * count)) + count) for count in PREFIX_BYTES]
+    for count, prefix in zip(PREFIX_BYTES, prefixes):
+        np.invert(prefix, out=prefix, where=lengths > count)
     return np.stack([words.hashes(), *prefixes])
 
 
@@ -186,16 +195,21 @@ def _flags(column: pa.Array) -> np.ndarray:
 
 
 def _count_features(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many of the texts, and of the toxic ones, each feature occurs."""
+    """Each feature's uses in all texts and in the toxic ones, and how many toxic texts use it."""
     words = _tokens(batch)
-    features = _features(words)
+    _, firsts = np.unique(words.codes()[0] * len(batch) + words.rows, return_index=True)
+    features, rows = _features(words)[:, firsts], words.rows[firsts]
     encoded = pa.array(features.ravel().view(np.int64)).dictionary_encode()
     codes = encoded.indices.to_numpy().reshape(features.shape).astype(np.int64)
-    pairs = np.sort(codes * len(batch) + words.rows, axis=None)
-    code, row = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
-    toxic = np.bincount(code[_flags(batch["toxic"])[row]], minlength=len(encoded.dictionary))
-    columns = {"feature": encoded.dictionary, "texts": np.bincount(code), "toxic": toxic}
-    return pa.record_batch(columns)
+    toxic = _flags(batch["toxic"])[rows]
+    counted = {
+        "uses": codes,
+        "toxic_uses": codes[:, toxic],
+        "toxic_texts": np.unique(codes[:, toxic] * len(batch) + rows[toxic]) // len(batch),
+    }
+    size = len(encoded.dictionary)
+    counts = {name: np.bincount(seen.ravel(), minlength=size) for name, seen in counted.items()}
+    return pa.record_batch({"feature": encoded.dictionary, **counts})
 
 
 def _spans(words: Words, marked: np.ndarray) -> pa.Array:

@@ -55,6 +55,13 @@ def test_a_cue_must_be_repeated_and_precise(spark):
     assert_same_rows(labelled.where("size(spans) > 0"), expected)
 
 
+def test_a_stem_is_a_cue_by_its_forms_though_the_bare_word_is_harmless(spark):
+    toxic = ["quoxa quoxe quox", "quoxi wyxxa wyxxe wyxxi"]
+    rows = [*((text, True) for text in toxic), *((f"quox {n}", False) for n in range(9))]
+    labelled = label_spans(frame(spark, rows, "text string, toxic boolean"))
+    assert_same_rows(labelled.where("size(spans) > 0"), zip(toxic, [[(0, 11)], [(0, 5)]]))
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     held_out = [row for row in LABELS if zlib.crc32(str(row[0]).encode()) % 4 == 2]
     scores = toxicity_scores(spark, write_corpus(tmp_path, documents=LABELLED, labels=held_out))
@@ -63,11 +70,12 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     assert len({row.score for row in rows}) == 1 and not any(row.predicted for row in rows)
 
 
-def test_held_out_accuracy_with_some_thousand_labels(spark, sample_tables):
-    data_dir = str(Path(sample_tables).with_name("sf0.1"))
+@pytest.mark.parametrize(("scale", "least_recall"), [("sf0.01", 0.7), ("sf0.1", 0.95)])
+def test_held_out_accuracy_with_few_and_many_labels(spark, sample_tables, scale, least_recall):
+    data_dir = str(Path(sample_tables).with_name(scale))
     toxic = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = toxicity_scores(spark, data_dir).where("held_out").collect()
     outcomes = [(toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic]
     hits = outcomes.count((1, 1))
-    assert hits / (hits + outcomes.count((0, 1))) >= 0.95
+    assert hits / (hits + outcomes.count((0, 1))) >= least_recall
     assert hits / (hits + outcomes.count((1, 0))) >= 0.9
