@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortstats.functions.sql import literal
 from cohortstats.operators.frames import aggregate, derive, project
-from cohortstats.operators.skew import HotGroups, attach
+from cohortstats.operators.skew import HotGroups, attach, find_hot_groups
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -43,14 +43,20 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame, chosen: DataFrame, copies: str = "1") -> DataFrame:
     """Each chosen document ``copies`` times, unchanged, however often ``docs`` holds it.
 
-    A document that is chosen several times gets the sum of their copies.
+    A document that is chosen several times gets the sum of their copies. The repeated rows of a
+    hot id are thinned out in the tasks that read them, so they never meet in the join.
     """
     key = ["_id", "text_hash"]
     counts = aggregate(derive(chosen, _id=ID_NULLS_LAST), key, _copies=f"sum({copies})")
     rows = project(identified(docs, _row="struct(*)"), ["text_hash", "_row"], _id=ID_NULLS_LAST)
-    numbered = derive(
-        rows.join(counts.where("_copies > 0"), key),
-        _place="row_number() OVER (PARTITION BY _id, text_hash ORDER BY _id)",
-    )
-    repeated = derive(numbered.where("_place = 1"), _copy="explode(sequence(1L, _copies))")
-    return repeated.select("_row.*")
+    if hot := find_hot_groups(rows, ["_id"]):
+        crowded, others = hot.split(rows)
+        rows = others.unionByName(_one_row_each(crowded))
+    single = _one_row_each(rows.join(counts.where("_copies > 0"), key))
+    return derive(single, _copy="explode(sequence(1L, _copies))").select("_row.*")
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle as well as after it."""
+    numbered = derive(rows, _place="row_number() OVER (PARTITION BY _id, text_hash ORDER BY _id)")
+    return numbered.where("_place = 1").drop("_place")

@@ -36,8 +36,7 @@ from cohortstats.llm.task_files import (
 from cohortstats.llm.tasks import Batches, map_partitions, pieces
 from cohortstats.llm.tokenizing import text_encoder
 from cohortstats.operators.frames import project
-from cohortstats.operators.ranking import with_offsets
-from cohortstats.operators.skew import task_count
+from cohortstats.operators.ranking import sort_in_ranges, with_offsets
 from cohortstats.sources.filesystem import child
 from cohortstats.sources.workspace import stored
 
@@ -111,9 +110,8 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, layout
             names = [column.split()[0] for column in _SHARDS.split(",")]
             yield pa.record_batch([[value] for value in row], names=names)
 
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    ranges = identified(docs).repartitionByRange(task_count(docs), *order)
-    ordered = ranges.sortWithinPartitions(*order).drop("text_hash")
+    order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
+    ordered = sort_in_ranges(identified(docs), order).drop("text_hash")
     shards = stored(map_partitions(ordered, write_partition, _SHARDS))
     placed = with_offsets(shards, [F.col("part"), F.col("part_shard")], "n_tokens", "start")
     return publish_manifest(project(placed, ["file", "start", "n_documents", "n_tokens"]), folder)
