@@ -127,3 +127,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("other", "jobs"), [("Age", 1), ("siblings", 3)])
+def test_types_are_inferred_only_for_an_undeclared_column(spark, tmp_path, other, jobs):
+    """One job reads the header. Inference reads it again, and then all rows."""
+    (tmp_path / "students.csv").write_text(f"gpa,{other}\n4,17\n")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    students = read_student_csv(spark, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert students.dtypes == [("gpa", "double"), (other, "int")]
+    assert_same_rows(students, [(4.0, 17)])
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == jobs
