@@ -78,6 +78,14 @@ def test_sequences_and_masks_are_reached_without_copying(spark, tmp_path):
     assert ids.astype("<u4").tobytes() == expected_documents(rows, layout.end_id)[0][2]
 
 
+def test_the_copies_of_one_row_are_encoded_by_many_tasks(spark, tmp_path):
+    copies = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'same' AS text")
+    manifest = write_token_shards(copies, str(tmp_path), tokenizer_file(), Layout(0))
+    assert max(shard.n_documents for shard in manifest.collect()) <= 1000
+    found = read_token_documents(spark, str(tmp_path))
+    assert_same_rows(found, expected_documents([(7, "same")] * 4000, end_id=0))
+
+
 def test_sample_corpus_comes_back(spark, sample_tables):
     rows = read_rows(sample_tables, "documents", "doc_id", "text")
     encoded = expected_documents(rows, end_id=0)
