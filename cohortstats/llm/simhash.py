@@ -5,6 +5,9 @@ The fingerprints that share a segment's value form a *cell*. Each cell is indexe
 variant of that value with one bit as a wildcard, and an equality join on the variants brings
 together the cells that are one bit apart. Their members are then verified on all 64 bits.
 
+For an even d the last segment needs no wildcard: if all others differ by two bits, it is equal.
+It is then cut shorter than they are, so that all segments bring about as many chance candidates.
+
 Equal fingerprints are joined as one, a large cell is cut into chunks of bounded size, and verified
 pairs leave their task only as a spanning forest. So no group makes all its pairs.
 """
@@ -60,14 +63,12 @@ def link_fingerprints(
     """Links ``a, b`` that connect exactly the fingerprints joined by steps of ``max_distance``."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
-    # Two segments at least, so that a value and its variants fit a positive long.
-    segment_count = max(max_distance // 2 + 1, 2)
-    cuts = [64 * i // segment_count for i in range(segment_count + 1)]
+    cuts, wildcards = _segments(max_distance)
     chunks = stored(_cell_chunks(fingerprints, cuts, chunk_members))
 
     # A variant's key is the value with 0 at the wildcard. Bit -1 stands for the value as it is.
-    widths = f"array({literals(high - low for low, high in pairwise(cuts))})"
-    variants = derive(chunks, bit=f"explode(sequence(-1, {widths}[segment] - 1))")
+    last_bit = f"array({literals(wildcards)})[segment] - 1"
+    variants = derive(chunks, bit=f"explode(sequence(-1, {last_bit}))")
     signed = derive(variants, variant="if(bit < 0, value, value & ~shiftleft(1L, bit))")
     lower = signed.where("variant = value").alias("x")
     upper = signed.where("variant != value OR bit < 0").alias("y")
@@ -111,6 +112,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return repeat_documents(docs, project(groups.where("is_first"), IDENTITY).distinct())
 
 
+def _segments(max_distance: int) -> tuple[list[int], list[int]]:
+    """The bits at which segments are cut, and the number of wildcard variants of each."""
+    # Two segments at least, so that a value and its variants fit a positive long.
+    count = max(max_distance // 2 + 1, 2)
+    last_is_exact = max_distance <= 2 * (count - 1)
+    shortfall = (64 // count).bit_length() if last_is_exact else 0
+    cuts = [*((64 + shortfall) * i // count for i in range(count)), 64]
+    *widths, last_width = (high - low for low, high in pairwise(cuts))
+    return cuts, [*widths, 0 if last_is_exact else last_width]
+
+
 def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
     width = min(shingle_words, len(words))
     count = len(words) - width + 1 if words else 0

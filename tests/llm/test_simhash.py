@@ -1,6 +1,7 @@
 """Fingerprints, the links between them, and the groups that the links form."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -38,6 +39,18 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance, chunk_membe
     assert brute_force.groups(points, links) == brute_force.hamming_groups(points, distance)
 
 
+@pytest.mark.parametrize("distance", [2, 3, 4])
+def test_a_pair_is_linked_wherever_its_bits_differ(spark, distance):
+    chance, bits = random.Random(distance), [0, 1, 22, 23, 24, 31, 32, 34, 35, 45, 46, 47, 63]
+    pairs = []
+    for flips in combinations(bits, distance):
+        point = chance.getrandbits(64)
+        pairs.append(sorted([point - 2**63, (point ^ sum(1 << bit for bit in flips)) - 2**63]))
+    table = frame(spark, [(point,) for pair in pairs for point in pair], "fingerprint long")
+    links = link_fingerprints(table, distance).selectExpr("least(a, b)", "greatest(a, b)")
+    assert_same_rows(links.distinct(), pairs)
+
+
 def test_a_dense_cloud_gives_far_fewer_links_than_pairs(spark):
     points = scattered(random.Random(1), 1, 9000, 2)
     links = link_fingerprints(frame(spark, [(p,) for p in points], "fingerprint long")).collect()
