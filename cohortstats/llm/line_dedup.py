@@ -4,28 +4,35 @@ Only the picked fingerprints are counted across the corpus, each with the few li
 either side. Where one occurs twice, its positions are extended both ways into runs of the least
 length. Each run is compared with its earliest occurrence alone, so boilerplate in a third of all
 documents makes no pairs. Overlapping repeats then merge into the full length of the match.
+
+Runs with too few lines for a fingerprint are joined by their line hashes directly, if they have
+many words or make up a whole text.
 """
 
 from pyspark.sql import DataFrame
 
-from cohortstats.functions.sql import literal, record
+from cohortstats.functions.sql import array_of, literal, record
 from cohortstats.llm.documents import (
     ID_NULLS_LAST,
     IDENTITY,
     WHITE_SPACE,
+    WORD_PATTERN,
     identified,
     with_findings,
 )
 from cohortstats.llm.winnowing import NO_SPANS, Winnowing, merged_spans, place_of, places
-from cohortstats.operators.frames import aggregate, derive, project
+from cohortstats.operators.frames import aggregate, derive, project, union_all
 from cohortstats.operators.skew import attach
 from cohortstats.sources.workspace import stored
 
 _LINES = r"split(text, '\n')"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every substantial run of lines that also starts at an earlier place.
+
+    A run is substantial if it has ``min_lines`` or more lines, has ``min_words`` or more words, or
+    is all of its text. Other repeats, such as a common heading within a longer text, stay.
 
     Earlier means a smaller ``doc_id`` or an earlier line of the same text. Lines are compared
     without their outer white space. Blank lines are skipped, and go only from within a run.
@@ -37,25 +44,33 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     rows = identified(docs)
     winnowing = Winnowing(min_lines)
-    positions = stored(_fingerprint_positions(rows, winnowing))
-    shared = aggregate(positions, ["fingerprint"], seen="count(*)").where("seen > 1")
-    runs = stored(_extended(attach(positions, shared, ["fingerprint"], "left_semi"), winnowing))
+    lines = stored(_filled_lines(rows))
+    positions = stored(_fingerprint_positions(lines, winnowing))
+    long_runs = derive(_extended(_shared(positions), winnowing), substantial="true")
+    short_runs = [_short_runs(lines, length, min_words) for length in range(1, min_lines)]
+    candidates = stored(union_all([long_runs, *short_runs]))
+    runs = stored(_shared(derive(candidates, fingerprint="xxhash64(run)")))
 
     place = record(doc=ID_NULLS_LAST, text="text_hash", line="start")
     firsts = aggregate(runs, ["run"], earliest=f"min({place})")
-    later = attach(runs, firsts, ["run"], "inner").where(f"{place} > earliest")
+    later = attach(runs, firsts, ["run"], "inner").where(f"substantial AND {place} > earliest")
     spans = stored(merged_spans(project(later, [*IDENTITY, "start", "end"]), IDENTITY))
     return _without_spans(with_findings(rows, spans))
 
 
-def _fingerprint_positions(rows: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Each picked gram, with the hashes and numbers of the lines that a run around it can reach."""
+def _filled_lines(rows: DataFrame) -> DataFrame:
+    """The ``numbers``, ``hashes`` and counts of ``words`` of each text's non-blank lines."""
     trimmed = f"transform({_LINES}, line -> btrim(line, {literal(WHITE_SPACE)}))"
-    hashed = record(number="i", hash="xxhash64(line)")
+    hashed = record(number="i", hash="xxhash64(line)", words=f"regexp_count(line, {WORD_PATTERN})")
     filled = f"array_compact(transform({trimmed}, (line, i) -> if(line = '', NULL, {hashed})))"
     lines = project(rows, IDENTITY, lines=filled)
-    columns = project(lines, IDENTITY, numbers="lines.number", hashes="lines.hash")
-    marked = derive(derive(columns, marks=winnowing.marks("hashes")), mark="explode_outer(marks)")
+    columns = {"numbers": "lines.number", "hashes": "lines.hash", "words": "lines.words"}
+    return project(lines, IDENTITY, **columns)
+
+
+def _fingerprint_positions(lines: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each picked gram, with the hashes and numbers of the lines that a run around it can reach."""
+    marked = derive(derive(lines, marks=winnowing.marks("hashes")), mark="explode_outer(marks)")
     place = place_of("mark")
     first = f"greatest({place} - {winnowing.window - 1}, 0)"
     reach = f"{first} + 1, {place} + {winnowing.span} - {first}"
@@ -68,6 +83,12 @@ def _fingerprint_positions(rows: DataFrame, winnowing: Winnowing) -> DataFrame:
     )
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose ``fingerprint`` occurs more than once, without that column."""
+    shared = stored(aggregate(rows, ["fingerprint"], seen="count(*)").where("seen > 1"))
+    return attach(rows, shared, ["fingerprint"], "left_semi").drop("fingerprint")
+
+
 def _extended(positions: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Every way of extending a position left and right into a run of the least length."""
     return project(
@@ -79,6 +100,27 @@ def _extended(positions: DataFrame, winnowing: Winnowing) -> DataFrame:
     )
 
 
+def _short_runs(lines: DataFrame, length: int, min_words: int) -> DataFrame:
+    """The runs of ``length`` lines that have enough words or equal some whole text.
+
+    A run of few words within a longer text is not ``substantial``: it is never removed, but it may
+    be the earlier place of a whole text.
+    """
+    whole = f"size(hashes) = {length}"
+    steps = [f"i + {step}" for step in range(length)]
+    words = " + ".join(f"words[{step}]" for step in steps)
+    run = record(
+        run=array_of(f"hashes[{step}]" for step in steps),
+        start="numbers[i]",
+        end=f"numbers[{steps[-1]}] + 1",
+        substantial=f"({whole} OR {words} >= {min_words})",
+    )
+    starts = places(f"size(hashes) - {length - 1}")
+    runs = lines.selectExpr(*IDENTITY, f"inline(transform({starts}, i -> {run}))")
+    texts = stored(project(lines.where(whole), [], run="hashes", is_text="true").distinct())
+    return attach(runs, texts, ["run"]).where("substantial OR is_text").drop("is_text")
+
+
 def _without_spans(rows: DataFrame) -> DataFrame:
     split = project(rows, ["doc_id", "text"], lines=_LINES, spans=f"coalesce(spans, {NO_SPANS})")
     gap_start = "if(gap = 0, 0, spans[gap - 1].end)"

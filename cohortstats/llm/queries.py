@@ -46,9 +46,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the runs of three or more lines that came before."""
+    """What is left of each document without the runs of lines that came before.
+
+    A run counts from three lines or 50 words on, or if it is the whole text.
+    """
     return project(
-        remove_repeated_lines(load_documents(spark, data_dir), min_lines=3),
+        remove_repeated_lines(load_documents(spark, data_dir), min_lines=3, min_words=50),
         ["doc_id", "n_lines", "n_removed"],
         n_spans="bigint(size(spans))",
         kept_sha256="sha2(text, 256)",

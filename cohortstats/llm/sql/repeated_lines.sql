@@ -5,15 +5,22 @@ WITH lines AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines
     WHERE content != ''
-), runs AS (
-    SELECT doc_id, place AS first_line, max(place) OVER ahead AS last_line,
-           list(content) OVER ahead AS run
+), starts AS (
+    SELECT doc_id, list(place) OVER ahead AS places, list(content) OVER ahead AS contents,
+           count(*) OVER (PARTITION BY doc_id) AS n_filled
     FROM filled
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-), repeats AS (
+), runs AS (
+    SELECT doc_id, n_filled, places[1] AS first_line, places[n] AS last_line, contents[1:n] AS run
+    FROM starts, (VALUES (1), (2), (3)) AS lengths(n)
+    WHERE n <= len(contents)
+), later AS (
     FROM runs
-    WHERE len(run) = 3
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
+), repeats AS (
+    FROM later
+    WHERE len(run) IN (3, n_filled)
+       OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 50
 ), covered AS (
     SELECT *, EXISTS (FROM repeats r
                       WHERE r.doc_id = lines.doc_id AND place BETWEEN first_line AND last_line)

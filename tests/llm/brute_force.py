@@ -52,14 +52,16 @@ def substring_dedup(rows, length: int) -> list[tuple]:
     return results
 
 
-def line_dedup(rows, length: int) -> list[tuple]:
+def line_dedup(rows, length: int, min_words: int = 50) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows, key=lambda row: rank(row[0])):
         lines = (text or "").split("\n")
         gone = [False] * len(lines)
-        for numbers in windows([i for i, line in enumerate(lines) if words(line)], length):
+        filled = [i for i, line in enumerate(lines) if words(line)]
+        for numbers in (each for n in range(1, length + 1) for each in windows(filled, n)):
             run = tuple(lines[i].strip(" \t\r\x0b\x0c") for i in numbers)
-            if run in seen:
+            counts = len(run) in (length, len(filled)) or len(words(" ".join(run))) >= min_words
+            if counts and run in seen:
                 gone[numbers[0] : numbers[-1] + 1] = [True] * (numbers[-1] + 1 - numbers[0])
             seen.add(run)
         kept = "\n".join(line for line, removed in zip(lines, gone) if not removed)

@@ -8,7 +8,7 @@ from cohortstats.llm.line_dedup import remove_repeated_lines
 from cohortstats.llm.queries import repeated_lines
 from cohortstats.llm.winnowing import Winnowing, place_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, assert_equals_its_sql, documents
+from tests.llm.corpus import ODD_TEXTS, assert_equals_its_sql, documents, prose
 from tests.support import assert_same_rows
 
 
@@ -27,6 +27,27 @@ def test_a_match_is_extended_both_ways_and_short_ones_stay(spark):
     assert_same_rows(result, [(2, 9, 6, [(1, 7)], "x\n\ny")])
 
 
+def test_a_text_of_one_or_two_lines_goes_if_it_occurred_anywhere_before(any_spark):
+    kept = [(1, "one"), (2, "a\nb"), (3, "x\ny\nz"), (4, "one\nmore"), (5, "b\na"), (6, " ")]
+    copies = [(7, "one"), (8, " a\n\nb "), (9, "y\nz"), (None, "x")]
+    result = remove_repeated_lines(documents(any_spark, kept + copies)).select("doc_id", "text")
+    assert_same_rows(result, [*kept, *((doc_id, "") for doc_id, _ in copies)])
+
+
+def test_a_run_of_one_or_two_lines_goes_from_fifty_words_on(spark):
+    line, pair = prose(1, 50, line_words=50), prose(2, 50, line_words=25)
+    brief_line, brief_pair = prose(3, 49, line_words=49), prose(4, 49, line_words=25)
+    own = prose(5, 60, line_words=60)
+    rows = [
+        (1, f"{line}\na\n{pair}\nb\n{brief_line}\nc\n{brief_pair}"),
+        (2, f"d\n{line}\ne\n{pair}\nf"),
+        (3, f"g\n{brief_line}\nh\n{brief_pair}\ni"),
+        (4, f"{own}\n{own}"),
+    ]
+    result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, [rows[0], (2, "d\ne\nf"), rows[2], (4, own)])
+
+
 def test_null_ids_come_last_and_repeated_rows_share_their_result(spark):
     rows = [(None, "a\nb\nc"), (9, "a\nb\nc"), (9, "a\nb\nc"), (9, "other"), (None, None)]
     result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
