@@ -3,6 +3,8 @@
 The mix is a row of *blocks* with equally many words. A source's bid for its next block is its
 target divided by 1, 3, 5, ..., and the highest quotient wins each place. Every stretch of that
 row is close to the target shares, so consecutive stretches serve as shards with whole quotas.
+A source whose target needs all its whole blocks gets them for certain, and gives the rest of that
+target in one last, shorter block.
 
 A seed then shuffles each source's documents into a ring, from which its blocks are cut one after
 another. So no word is taken twice before all have been taken once. Only one narrow row per
@@ -123,10 +125,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
         aggregate(laid, ["source"], source_size="sum(size)", origin="min(offset)"), weights, recipe
     )
     block_words = recipe.block_words or _fitting_block_words(sources)
+    sources = _with_supply(sources, block_words, recipe)
     blocks = stored(_apportion(sources, block_words, recipe))
 
     won = aggregate(blocks, ["source"], words=f"count(*) * {block_words}")
-    quotas = stored(join_groups(sources, won, ["source"], "left"))
+    seated = join_groups(sources, won, ["source"], "left")
+    quotas = stored(derive(seated, words="coalesce(granted, words)"))
     last_lap = "least(greatest(words % source_size - (offset - origin), 0), size)"
     documents = project(
         attach(laid, quotas, ["source"]),
@@ -159,13 +163,21 @@ def _fitting_block_words(sources: DataFrame) -> int:
     return min(2 ** int(math.log2(max(words / MIN_BLOCKS, 1))), MAX_BLOCK_WORDS)
 
 
+def _with_supply(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
+    """Add the ``supply`` of blocks, and the words ``granted`` if a target needs all whole ones."""
+    whole = f"source_size * {recipe.max_repeats} DIV {block_words}"
+    granted = f"if(target >= {whole} * {block_words}, bigint(round(target)), NULL)"
+    supply = f"coalesce((granted + {block_words - 1}) DIV {block_words}, {whole})"
+    return derive(derive(sources, granted=granted), supply=supply)
+
+
 def _apportion(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
-    """Rank a bid for every block that a source can supply, and keep as many as the mix holds."""
-    supply = f"source_size * {recipe.max_repeats} DIV {block_words}"
+    """Rank the bids for all granted blocks, and for as many others as the mix still holds."""
     parties = project(
-        sources, ["source"], supply=supply, votes=f"least(target / {block_words}, {supply})"
-    ).where("votes > 0")
-    (seats,) = aggregate(parties, [], seats="bigint(round(coalesce(sum(votes), 0D)))").first()
+        sources, ["source", "supply"], votes=f"target / {block_words}", sure="granted IS NOT NULL"
+    ).where("votes > 0 AND supply > 0")
+    rivals = parties.where("NOT sure")
+    (seats,) = aggregate(rivals, [], seats="bigint(round(coalesce(sum(votes), 0D)))").first()
 
     tasks = task_count(sources)
     lanes = f"least(ceil(supply / {_MIN_LANE_BIDS}), {tasks})"
@@ -174,9 +186,11 @@ def _apportion(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFram
     spread = laned.repartition(tasks, "source", "lane")
     bids = project(
         derive(spread, block_no=f"explode(sequence(lane, supply - 1, {lanes}))"),
-        ["source", "block_no"],
+        ["source", "block_no", "sure"],
         quotient="votes / (2 * block_no + 1)",
     )
-    ranked = with_offsets(bids, [F.desc("quotient"), F.asc_nulls_last("source")], "1L", "place")
-    won = derive(ranked.where(f"place < {seats}"), shard=f"place DIV {recipe.shard_blocks}")
+    order = [F.desc("quotient"), F.asc_nulls_last("source")]
+    ranked = with_offsets(bids, order, "if(sure, 0L, 1L)", "seat")
+    kept = project(ranked.where(f"sure OR seat < {seats}"), ["source", "block_no", "quotient"])
+    won = derive(with_offsets(kept, order, "1L", "place"), shard=f"place DIV {recipe.shard_blocks}")
     return project(won, ["shard", "place", "source", "block_no"])

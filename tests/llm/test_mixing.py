@@ -66,6 +66,24 @@ def test_odd_rows_stop_at_their_cap_when_more_is_wanted(spark_at_scale):
     assert_same_rows(full.whole_documents(docs), worded.collect() * 2)
 
 
+def test_a_capped_source_fills_one_last_partial_block(spark):
+    rows = [(1, "w " * 1000, "a"), (2, "w " * 10, "b"), (3, "w " * 1100, "c")]
+    docs = frame(spark, [*rows, (4, "w " * 20_000, "d")], DOCUMENTS)
+    mix = mix_sources(docs, cyclic_weights(docs, (1,)), Recipe(1.5, 2, block_words=2048))
+    taken = [(1, 2000), (2, 20), (3, 2200), (4, 14 * 2048)]
+    assert_same_rows(mix.documents.select("doc_id", "taken"), taken)
+    filled = dict(mix.excerpts().groupBy("place").sum("n_words").collect())
+    assert sorted(filled) == list(range(18))
+    assert sorted(filled.values()) == [20, 152, 2000, *[2048] * 15]
+    assert_same_rows(mix.whole_documents(docs).where("doc_id < 4"), rows * 2)
+
+
+def test_sources_smaller_than_a_block_meet_targets_below_their_cap(spark):
+    docs = frame(spark, [(i, "w " * 100, str(i)) for i in range(30)], DOCUMENTS)
+    mix = mix_sources(docs, cyclic_weights(docs, (1,)), Recipe(1.5, 2, block_words=2048))
+    assert_same_rows(mix.documents.select("doc_id", "taken"), [(i, 150) for i in range(30)])
+
+
 def test_weights_follow_code_points_with_null_last(spark):
     names = ["", "Z", "a", "\uffff", "😀", None]
     docs = frame(spark, [(1, "", name) for name in names * 2], DOCUMENTS)
