@@ -1,9 +1,12 @@
 """Assembling WARC records into captures, through their WARC-Concurrent-To identifiers.
 
 The records of a capture may lie in any order and in different files, and either of two records
-may name the other. So they are joined by identifier rather than paired while reading.
+may name the other. So they are joined by identifier rather than paired while reading. Links are
+followed however far they lead, by one join for each step.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from cohortstats.functions.sql import array_of, literal, literals, record
@@ -13,9 +16,6 @@ from cohortstats.sources.workspace import stored
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 
-# Metadata may name the request instead of the response, which puts it two links away.
-_LINK_STEPS = 2
-
 _IS_ANSWER = f"type IN ({literals(ANSWER_TYPES)})"
 
 
@@ -74,10 +74,11 @@ def _owners(parts: DataFrame) -> DataFrame:
     ends = array_of(record(known=a, record_id=b) for a, b in (named.columns, named.columns[::-1]))
     links = named.selectExpr(f"inline({ends})")
     owners = project(parts.where(_IS_ANSWER), ["record_id"], owner="record_id", steps="0")
-    for step in range(1, _LINK_STEPS + 1):
+    for step in count(1):
         front = project(owners.where(f"steps = {step - 1}"), ["owner"], known="record_id")
         reached = attach(links, front.distinct(), ["known"], "inner")
         offers = owners.unionByName(project(reached, ["record_id", "owner"], steps=str(step)))
         nearest = aggregate(offers, ["record_id"], best="min(struct(steps, owner))")
         owners = stored(nearest.select("record_id", "best.*"))
-    return owners.drop("steps")
+        if owners.where(f"steps = {step}").isEmpty():
+            return owners.drop("steps")

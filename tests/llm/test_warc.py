@@ -112,6 +112,24 @@ def test_records_are_joined_across_files_and_in_either_direction(any_spark, tmp_
     )
 
 
+def test_links_are_followed_to_their_end_and_cycles_stop(spark, tmp_path):
+    records = [
+        record("response", "r"),
+        record("request", "q", "r"),
+        record("metadata", "m1", "q"),
+        record("metadata", "m2", "m1", "m3"),
+        record("metadata", "m3", "m3"),
+        record("metadata", "x", "y"),
+        record("metadata", "y", "x"),
+    ]
+    (tmp_path / "chain.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)))
+    assert_same_rows(
+        captures.select("capture_id", "requests.record_id", "metadata.record_id"),
+        [("<r>", ["<q>"], ["<m1>", "<m2>", "<m3>"]), ("<x>", [], ["<x>"]), ("<y>", [], ["<y>"])],
+    )
+
+
 def test_a_truncated_archive_fails_by_name(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("resource", "r", block="x" * 50)[:-30])
     with pytest.raises(Exception, match="cut.warc ends within a record"):
