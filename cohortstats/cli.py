@@ -42,13 +42,14 @@ TABLE_JOBS = {
     "ingest-uploads": intake.ingest_uploads,
     "validate": intake.validate_records,
     "deduplicate": intake.deduplicate_records,
-    "export": replace_json,
-    "export-ranked": exports.export_ranked,
     "release": release.release_school_figures,
     "train-model": train_perfect_gpa_model,
     "sketch-terms": store_term_sketches,
 }
 
+# Jobs of the form job(table, output, compressed), which write all rows of a Parquet table.
+EXPORT_JOBS = {"export": replace_json, "export-ranked": exports.export_ranked}
+
 # Jobs of the form job(spark, data_dir, output), run on a folder of student tables.
 FOLDER_JOBS = {"flat-table": flat_table.build_flat_table, "audit-links": links.audit_links}
 
@@ -105,6 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in TABLE_JOBS.items():
         add_table(name, _table_job, job)
+    for name, job in EXPORT_JOBS.items():
+        export = add_table(name, _export_job, job)
+        export.add_argument("--gzip", action="store_true", help="write .json.gz files")
     add_table("load-records", _load_records)
     add_table("merge-corrections", _merge_corrections)
     add("compact-records", _compact_records)
@@ -154,6 +158,10 @@ def _table_job(spark: SparkSession, args: argparse.Namespace):
     return args.job(spark.read.parquet(args.input), args.output)
 
 
+def _export_job(spark: SparkSession, args: argparse.Namespace):
+    return args.job(spark.read.parquet(args.input), args.output, args.gzip)
+
+
 def _folder_job(spark: SparkSession, args: argparse.Namespace):
     return args.job(spark, args.data_dir, args.output)
 

@@ -23,11 +23,11 @@ def preview_and_append(spark: SparkSession, input_folder: str, output: str) -> D
     return read_csv(spark, output, dataset.schema, header=False)
 
 
-def export_ranked(records: DataFrame, output: str) -> DataFrame:
+def export_ranked(records: DataFrame, output: str, compressed: bool = False) -> DataFrame:
     """Write the records by going-out level and then best GPA first, each with its ``row_no``.
 
     The JSON Lines files, taken in name order, hold the rows in that order.
     """
     order = [F.asc_nulls_first("goout"), F.desc_nulls_last("gpa"), F.asc("record_id")]
     numbered = number_rows(records, order, "row_no")
-    return replace_json(project(numbered, ["row_no", *records.columns]), output)
+    return replace_json(project(numbered, ["row_no", *records.columns]), output, compressed)

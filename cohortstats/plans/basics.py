@@ -31,8 +31,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report columns, written as JSON Lines and read back."""
-    return replace_json(project(spark, data_dir), new_folder(spark, "json"))
+    """The report columns, written as gzipped JSON Lines and read back."""
+    return replace_json(project(spark, data_dir), new_folder(spark, "json"), compressed=True)
 
 
 def csv_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:

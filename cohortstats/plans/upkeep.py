@@ -81,13 +81,13 @@ def table_links_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all records as JSON Lines over an earlier export, and return what reads back."""
+    """Export all records as gzipped JSON Lines over an earlier export, and read them back."""
     records, folder = load_records(spark, data_dir), new_folder(spark, "export")
-    replace_json(records, folder)
-    return replace_json(records, folder)
+    replace_json(records, folder, compressed=True)
+    return replace_json(records, folder, compressed=True)
 
 
 def records_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records by going-out level and best GPA first, each with its place."""
     records = load_records(spark, data_dir).select("record_id", "goout", "gpa")
-    return export_ranked(records, new_folder(spark, "export"))
+    return export_ranked(records, new_folder(spark, "export"), compressed=True)

@@ -7,13 +7,26 @@ from cohortstats.sources.csv_files import MICROSECOND_FORMATS
 
 JSON_DIALECT = {"ignoreNullFields": "true", **MICROSECOND_FORMATS}
 
+# Most of a line is field names, which even the fastest level removes. A gzip file is read by a
+# single task, so a long partition continues in further files.
+GZIP_FILES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "500000",
+}
+
 
 def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a JSON Lines folder. The schema restores types and the fields left out as null."""
     return spark.read.options(**JSON_DIALECT).json(folder, schema=schema)
 
 
-def replace_json(df: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder with one JSON object per row, and return the folder as a table."""
-    df.write.options(**JSON_DIALECT).json(folder, mode="overwrite")
+def replace_json(df: DataFrame, folder: str, compressed: bool = False) -> DataFrame:
+    """Replace a folder with one JSON object per row, and return the folder as a table.
+
+    ``compressed`` writes the same lines as ``.json.gz`` files. Use it for whole tables, whose plain
+    text is many times the size of their Parquet files.
+    """
+    options = JSON_DIALECT | GZIP_FILES if compressed else JSON_DIALECT
+    df.write.options(**options).json(folder, mode="overwrite")
     return read_json(df.sparkSession, folder, df.schema)
