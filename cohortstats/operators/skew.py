@@ -30,6 +30,9 @@ SAMPLE_SEED = 7
 # Rows are estimated from file sizes, which saves a pass. A wrong guess only changes the sample.
 STORED_ROW_BYTES = 64
 
+# Gathered groups are dealt to tasks of about this many rows, however large the table is.
+GATHERED_TASK_ROWS = 500_000
+
 # The default is Spark's own for a table that is small enough to hand whole to every task.
 BROADCAST_SETTING = "spark.cohortstats.broadcastBytes"
 BROADCAST_BYTES = 10 * 1024 * 1024
@@ -79,11 +82,15 @@ class Slices:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The large groups of a table, known by the hash of their keys. False if there are none."""
+    """The large groups of a table, known by the hash of their keys. False if there are none.
+
+    ``table_rows`` is the sample's estimate of the rows in all groups.
+    """
 
     keys: tuple[str, ...]
     shares: Mapping[int, float] = field(default_factory=dict)
     slices: Slices = Slices()
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -113,9 +120,12 @@ class HotGroups:
         """The rows of the other groups, each group in one partition.
 
         Any chain of aggregates and windows within those groups then needs no further shuffle.
+        Each step of it holds the whole partition in memory, at many times its shuffled size. So
+        the number of partitions grows with the rows, and is stated so that Spark merges none.
         """
         others = self.split(df)[1]
-        return others.repartition(*backticked_all(self.keys)) if self.keys else others
+        tasks = max(task_count(df), math.ceil(self.table_rows / GATHERED_TASK_ROWS))
+        return others.repartition(tasks, *backticked_all(self.keys)) if self.keys else others
 
 
 def task_count(df: DataFrame) -> int:
@@ -155,7 +165,7 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], sliced_by: str | None =
     seen = Counter(sample["key"])
     shares = {key: n / SAMPLE_PER_SHARE for key, n in seen.items() if n >= SAMPLE_PER_SHARE}
     values = (number for key, number in zip(sample["key"], sample["value"]) if key in shares)
-    return HotGroups(tuple(keys), shares, Slices.from_sample(values))
+    return HotGroups(tuple(keys), shares, Slices.from_sample(values), _rows_behind(sample["draw"]))
 
 
 def within_groups(
@@ -218,5 +228,10 @@ def _least_draws(draws: DataFrame, size: int, likely_rows: int) -> dict[str, lis
     return sample.to_pydict()
 
 
+def _rows_behind(least_draws: Sequence[float]) -> int:
+    """About how many rows drew, since the k-th least of n uniform draws lies near k / n."""
+    return round((len(least_draws) - 1) / max(least_draws)) if any(least_draws) else 0
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(quoted_all(keys))})" if keys else "0L"

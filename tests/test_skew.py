@@ -1,21 +1,28 @@
 """A key, or one repeated row, that holds a third of a table must not end up in one task."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortstats.operators.duplicates import surplus_copies
+from cohortstats.operators.duplicates import conflicting_entries, surplus_copies
 from cohortstats.operators.ranking import (
     number_rows,
     number_within_groups,
     with_offsets,
     with_running_totals,
 )
-from cohortstats.operators.skew import BROADCAST_SETTING, Slices, attach, find_hot_groups
+from cohortstats.operators.skew import (
+    BROADCAST_SETTING,
+    Slices,
+    attach,
+    find_hot_groups,
+    within_groups,
+)
 from cohortstats.sources.tables import load_records
 from cohortstats.sources.workspace import stored
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 ROWS = 60_000
 
@@ -66,6 +73,23 @@ def test_groups_that_are_all_light_are_gathered_instead_of_split(spark):
     assert not light and light.gather_others(even).count() == ROWS
 
 
+@pytest.mark.parametrize("rows", [20_000_000, 200_000_000])
+def test_a_task_looks_for_conflicts_in_no_more_rows_as_the_table_grows(spark, capsys, rows):
+    entries = spark.range(rows).selectExpr("id", "id div 2 AS k", "double(id) AS v")
+    conflicting_entries(entries, ["k"], "id", "v").explain()
+    plan = capsys.readouterr().out
+    tasks, origin = re.search(r"hashpartitioning\(k#\w+, (\d+)\), (\w+)", plan).groups()
+    assert 400_000 < rows / int(tasks) < 600_000
+    assert origin == "REPARTITION_BY_NUM"
+
+
+def test_gathered_groups_stay_spread_and_whole_beside_a_hot_one(spark_at_scale):
+    df = skewed(spark_at_scale)
+    counts = within_groups(df, ["k"], lambda rows: rows.groupBy("k").count())
+    assert_same_rows(counts.groupBy("k").sum("count"), df.groupBy("k").count().collect())
+    assert largest_partition_share(counts) < 0.25
+
+
 def test_offsets_sum_the_rows_before_and_spread_the_hot_key(cluster):
     df = skewed(cluster).selectExpr("*", "bigint(v) % 5 AS size")
     laid = with_offsets(df, [F.asc("k"), F.asc("v")], "size", "offset")
